@@ -64,18 +64,18 @@ def is_json_null(v: Column) -> Column:
 
 def field(fields: Column, name: str) -> Column:
     """The variant value of the field named exactly ``name`` (null if absent)."""
-    return F.element_at(fields, F.lit(name))
+    return F.try_element_at(fields, F.lit(name))
 
 
 def has_field(fields: Column, name: str) -> Column:
     return F.coalesce(F.map_contains_key(fields, F.lit(name)), F.lit(False))
 
 
-def field_ci(fields: Column, name: str) -> Column:
-    """The variant value of the first field whose lower-cased name equals ``name``."""
-    lname = name.lower()
-    matches = F.filter(F.map_entries(fields), lambda e: F.lower(e["key"]) == F.lit(lname))
-    return F.element_at(matches, 1)["value"]
+def field_ci(fields: Column, name: str | Column) -> Column:
+    """The variant value of the first field whose lower-cased name equals ``name`` (lower case)."""
+    target = F.lit(name.lower()) if isinstance(name, str) else name
+    matches = F.filter(F.map_entries(fields), lambda e: F.lower(e["key"]) == target)
+    return F.try_element_at(matches, F.lit(1))["value"]
 
 
 def is_envelope(fields: Column) -> Column:

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 
 def interval(delta: dt.timedelta) -> Column:
-    return F.make_dt_interval(secs=F.lit(delta.total_seconds()))
+    """A day-time interval literal (streaming joins need a literal bound to derive state eviction)."""
+    micros = round(delta.total_seconds() * 1_000_000)
+    return F.expr(f"INTERVAL '{micros // 1_000_000}.{micros % 1_000_000:06d}' SECOND")
 
 
 def interval_condition(left_key: Column, right_key: Column, left_time: Column, right_time: Column,

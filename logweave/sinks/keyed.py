@@ -12,8 +12,6 @@ deleted key.  ``compact`` folds all batches into one snapshot batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 from logweave.operators.latest import latest_by_key
 
 BATCH = "batch_id"
@@ -21,17 +19,23 @@ BATCH = "batch_id"
 
 def write_changes(changes: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one batch of keyed changes; writing the same batch again replaces it."""
-    parts = [*(partition_by or []), BATCH]
-    (changes.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(table))
+    writer = changes.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{table}/{BATCH}={int(batch_id)}")
 
 
 def read_documents(spark: SparkSession, table: str, keys: list[str], order: list[str],
                    value: str = "value") -> DataFrame:
-    """Current documents: per key the latest change in ``order``; tombstoned keys are absent."""
-    changes = spark.read.parquet(table).drop(BATCH)
-    return latest_by_key(changes, keys, order, drop_tombstones=value)
+    """Current documents: per key the latest change in ``order``; tombstoned keys are absent.
+
+    ``order`` may name ``batch_id`` to let the latest batch win.
+    """
+    changes = spark.read.parquet(table)
+    if BATCH not in order:
+        changes = changes.drop(BATCH)
+    out = latest_by_key(changes, keys, order, drop_tombstones=value)
+    return out.drop(BATCH) if BATCH in out.columns else out
 
 
 def compact(spark: SparkSession, table: str, keys: list[str], order: list[str], batch_id: int,

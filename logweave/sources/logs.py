@@ -42,12 +42,23 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return as_log(spark.read.parquet(path))
 
 
-def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a log folder as a stream of new files, from the earliest file on."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
+def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files of a folder (or a single file), earliest first, with the files' schema."""
+    from logweave.session import is_file
+
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return as_log(reader.parquet(path))
+    if is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
+def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a log as a stream of new files, from the earliest file on."""
+    return as_log(parquet_stream(spark, path, max_files_per_trigger))
 
 
 def union_logs(*logs: DataFrame) -> DataFrame:

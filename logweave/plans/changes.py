@@ -258,3 +258,51 @@ def telemetry_cdc_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed.write_changes(merged, f"{out_dir}/state", batch_id=0, partition_by=["topic"])
     state = keyed.read_documents(spark, f"{out_dir}/state", ["topic", "row_id"], DOCUMENT_ORDER)
     return state.select("topic", "row_id", "value")
+
+
+# ---- reference SQL (DuckDB over tables registered as views under their names) ------------------
+
+_STATUS_SQL = """CASE WHEN value IS NULL THEN 'tombstone'
+                  WHEN NOT json_valid(value) THEN 'not_json'
+                  WHEN json_type(value::JSON) = 'OBJECT' THEN 'object'
+                  ELSE 'not_object' END"""
+
+CHANGE_QUARANTINE_SQL = f"""
+WITH s AS (SELECT topic, "partition", "offset", {_STATUS_SQL} AS st FROM change_log)
+SELECT topic, "partition", "offset",
+       CASE st WHEN 'object' THEN 'accepted' WHEN 'tombstone' THEN 'tombstone' ELSE 'rejected' END AS status,
+       CASE WHEN st IN ('not_json', 'not_object') THEN st END AS reason
+FROM s"""
+
+TOPIC_HOURLY_VOLUME_SQL = f"""
+WITH s AS (SELECT topic, date_trunc('hour', "timestamp") AS hour, value, {_STATUS_SQL} AS st FROM change_log),
+     d AS (SELECT *, CASE WHEN st = 'object'
+                          THEN coalesce(json_type(value, '$.op') = 'VARCHAR' AND json_exists(value, '$.after')
+                                        AND value->>'$.op' = 'd', false)
+                          ELSE false END AS is_delete
+           FROM s)
+SELECT topic, hour, count(*) AS records,
+       count(*) FILTER (WHERE st = 'tombstone') AS tombstones,
+       count(*) FILTER (WHERE st IN ('not_json', 'not_object')) AS unparseable,
+       count(*) FILTER (WHERE is_delete) AS deletes
+FROM d GROUP BY topic, hour"""
+
+KEYLESS_SINK_SQL = f"""
+SELECT DISTINCT topic || '+' || "partition" || '+' || "offset" AS doc_id, topic, "partition", "offset", value
+FROM change_log WHERE {_STATUS_SQL} = 'object'"""
+
+UPSERT_SINK_SQL = f"""
+SELECT topic, key, value, "partition", "offset" FROM change_log
+WHERE key IS NOT NULL AND {_STATUS_SQL} = 'object'
+QUALIFY row_number() OVER (PARTITION BY topic, key ORDER BY "offset" DESC, "timestamp" DESC, "partition" DESC) = 1"""
+
+DELETE_ON_NULL_SINK_SQL = f"""
+SELECT topic, key, value, "partition", "offset" FROM change_log
+WHERE key IS NOT NULL AND {_STATUS_SQL} IN ('object', 'tombstone')
+QUALIFY row_number() OVER (PARTITION BY topic, key ORDER BY "offset" DESC, "timestamp" DESC, "partition" DESC) = 1
+    AND value IS NOT NULL"""
+
+ROUTE_TOPICS_SQL = """
+SELECT key, value, regexp_replace(topic, '^(.*)$', 'postgres_debezium_\\1') AS topic, "partition", "offset",
+       "timestamp"
+FROM change_log"""

@@ -87,3 +87,41 @@ def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text-log records more than the 15-minute grace behind their partition's watermark."""
     late = late_against_watermark(read_log(spark, f"{data_dir}/text_log.parquet"))
     return late.select("partition", "offset", "timestamp", "behind_ms")
+
+
+# ---- reference SQL (DuckDB over tables registered as views under their names) ------------------
+
+LOG_SCAN_FROM_TIME_SQL = """
+WITH starts AS (SELECT topic, "partition", min("offset") AS s FROM text_log
+                WHERE "timestamp" >= TIMESTAMPTZ '2025-03-15 00:00:00+00' GROUP BY ALL)
+SELECT l.key, l.value, l.topic, l."partition", l."offset", l."timestamp"
+FROM text_log l JOIN starts USING (topic, "partition") WHERE l."offset" >= starts.s
+"""
+
+UNION_LOGS_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp" FROM text_log
+UNION ALL
+SELECT key, value, topic, "partition", "offset", "timestamp" FROM order_log
+"""
+
+PARTITION_OFFSET_RANGES_SQL = """
+WITH logs AS (SELECT topic, "partition", "offset", "timestamp" FROM text_log
+              UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM order_log
+              UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM change_log)
+SELECT topic, "partition", count(*) AS records, count(DISTINCT "offset") AS distinct_offsets,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS gaps,
+       count(*) - count(DISTINCT "offset") AS duplicates, max("timestamp") AS max_timestamp
+FROM logs GROUP BY topic, "partition"
+"""
+
+LATE_RECORDS_SQL = """
+WITH w AS (SELECT "partition", "offset", "timestamp",
+                  max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                         RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                  - INTERVAL 15 MINUTE AS wm
+           FROM text_log)
+SELECT "partition", "offset", "timestamp",
+       CAST(floor((epoch_us(wm) - epoch_us("timestamp")) / 1000) AS BIGINT) AS behind_ms
+FROM w WHERE "timestamp" < wm
+"""

@@ -164,3 +164,51 @@ def order_log_repartition(spark: SparkSession, data_dir: str, partitions: int =
     path = job_dir(spark, "order_log_repartition")
     write_log(out.repartition("partition"), path, partition_by=["partition"], mode="errorifexists")
     return spark.read.parquet(path).select("key", "value", "partition", "offset", "timestamp")
+
+
+# ---- reference SQL (DuckDB over tables registered as views under their names) ------------------
+
+_CLASSIFIED_SQL = """
+classified AS (
+  SELECT *, coalesce(contains(value, 'orderNumber-'), false) AS has_marker,
+         substr(value, instr(value, '-') + 1) AS txt,
+         CASE WHEN regexp_full_match(substr(value, instr(value, '-') + 1), '[+-]?[0-9]+')
+              THEN TRY_CAST(substr(value, instr(value, '-') + 1) AS BIGINT) END AS num
+  FROM order_log),
+judged AS (
+  SELECT *, CASE WHEN value IS NULL THEN 'null_value'
+                 WHEN has_marker AND NOT regexp_full_match(txt, '[+-]?[0-9]+') THEN 'not_a_number'
+                 WHEN has_marker AND num IS NULL THEN 'out_of_range' END AS reason,
+            has_marker AND coalesce(num > 1000, false) AS emit
+  FROM classified)"""
+
+ORDER_REJECTS_SQL = f"""WITH {_CLASSIFIED_SQL}
+SELECT key, value, "partition", "offset", reason FROM judged WHERE reason IS NOT NULL"""
+
+ORDER_NUMBER_STREAM_SQL = f"""WITH {_CLASSIFIED_SQL}
+SELECT key, txt AS value, "partition", "offset", "timestamp" FROM judged WHERE emit"""
+
+ORDER_NUMBER_CHANGES_SQL = f"""WITH {_CLASSIFIED_SQL}
+SELECT key, CASE WHEN emit THEN txt END AS value, "partition", "offset", "timestamp"
+FROM judged WHERE key IS NOT NULL AND (value IS NULL OR reason IS NULL)"""
+
+ORDER_NUMBER_TABLE_SQL = f"""WITH {_CLASSIFIED_SQL},
+changes AS (SELECT key, CASE WHEN emit THEN txt END AS value, "partition", "offset", "timestamp"
+            FROM judged WHERE key IS NOT NULL AND (value IS NULL OR reason IS NULL))
+SELECT key, value FROM changes
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+   AND value IS NOT NULL"""
+
+ORDER_LATEST_BY_KEY_SQL = """
+SELECT key, value, "partition", "offset", "timestamp" FROM order_log WHERE key IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+   AND value IS NOT NULL"""
+
+ORDER_STAGE_COUNTS_SQL = f"""WITH {_CLASSIFIED_SQL}
+SELECT 'input' AS stage, count(*) AS records FROM judged
+UNION ALL SELECT 'has_marker', count(*) FILTER (WHERE has_marker) FROM judged
+UNION ALL SELECT 'rejected', count(*) FILTER (WHERE reason IS NOT NULL) FROM judged
+UNION ALL SELECT 'emitted', count(*) FILTER (WHERE emit) FROM judged"""
+
+ORDER_LOG_DEDUP_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" FROM order_log"""

@@ -318,3 +318,88 @@ def telemetry_table_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed.write_changes(docs, f"{out_dir}/documents", batch_id=0, partition_by=["topic"])
     current = keyed.read_documents(spark, f"{out_dir}/documents", ["topic", "key"], ["value"])
     return current.select("topic", "key", "created_at", "value")
+
+
+def late_measure_drops(spark: SparkSession, data_dir: str, grace: dt.timedelta = dt.timedelta(minutes=15)) -> DataFrame:
+    """Measurements a streaming join with a 15-minute grace period drops as late.
+
+    Measurements arrive in id order (ids are assigned at insert).  Before each
+    one, event time has reached the latest ``created_at`` of the measurements
+    that arrived earlier; a measurement stamped more than ``grace`` behind that
+    is dropped by the join instead of being matched.  Reports measure_id,
+    created_at, the watermark it missed and how far behind it was.
+    """
+    from logweave.plans.logs import late_against_watermark
+    m = table(spark, data_dir, "measure").select(
+        "measure_id", "created_at", F.timestamp_micros(ntz_epoch_micros(F.col("created_at"))).alias("_time"))
+    late = late_against_watermark(m, grace, keys=(), order="measure_id", time="_time")
+    return late.select("measure_id", "created_at", F.col("watermark"), "behind_ms")
+
+
+# ---- reference SQL (DuckDB over tables registered as views under their names) ------------------
+
+_MEASURE_COLUMNS = ["measure_id", *MEASURE_VALUES, "created_at"]
+
+DEVICE_MEASURE_JOIN_SQL = f"""
+SELECT d.device_id, d.device_name, d.measure_id AS d_measure_id,
+       {", ".join(f"m.{c} AS m_{c}" for c in _MEASURE_COLUMNS)}
+FROM device d LEFT JOIN measure m
+  ON d.measure_id = m.measure_id
+ AND m.created_at BETWEEN d.created_at - INTERVAL 1 HOUR AND d.created_at + INTERVAL 1 HOUR"""
+
+DEVICE_JOIN_COVERAGE_SQL = f"""
+WITH pairs AS ({DEVICE_MEASURE_JOIN_SQL})
+SELECT device_id, count(*) AS reports, count(m_measure_id) AS matched,
+       count(*) - count(m_measure_id) AS unmatched
+FROM pairs GROUP BY device_id"""
+
+MEASURE_HOURLY_AVERAGES_SQL = f"""
+SELECT date_trunc('hour', created_at) AS hour, count(*) AS rows,
+       {", ".join(f"avg(CASE WHEN {c} <> {FAULT} THEN {c} END) AS avg_{c}" for c in ("ppeak", "rr", "fio2", "etco2"))}
+FROM measure WHERE created_at IS NOT NULL GROUP BY 1"""
+
+DUPLICATE_ID_CHECK_SQL = " UNION ALL ".join(f"""
+SELECT '{name}' AS table_name, CAST({TELEMETRY_TABLES[name][0]} AS BIGINT) AS id,
+       CASE WHEN {TELEMETRY_TABLES[name][0]} IS NULL THEN 'null' ELSE 'duplicate' END AS reason, count(*) AS rows
+FROM {name} GROUP BY {TELEMETRY_TABLES[name][0]}
+HAVING {TELEMETRY_TABLES[name][0]} IS NULL OR count(*) > 1"""
+    for name in ("measure", "device_status", "ventilationsettings", "alarmssettings"))
+
+DEVICE_VARCHAR_CHECK_SQL = f"""
+SELECT device_id, device_name, created_at,
+       CASE WHEN length(device_id) > {TEXT_LIMIT} THEN 'device_id_too_long' ELSE 'device_name_too_long' END AS reason
+FROM device WHERE length(device_id) > {TEXT_LIMIT} OR length(device_name) > {TEXT_LIMIT}"""
+
+DEVICE_SETTING_CHANGES_SQL = """
+WITH seq AS (
+  SELECT device_id, created_at, ventilation_settings_id AS vs, alarm_settings_id AS al,
+         lag(ventilation_settings_id) OVER w AS pvs, lag(alarm_settings_id) OVER w AS pal,
+         row_number() OVER w AS pos
+  FROM device WHERE device_id IS NOT NULL AND created_at IS NOT NULL
+  WINDOW w AS (PARTITION BY device_id ORDER BY created_at, ventilation_settings_id NULLS FIRST,
+                                                alarm_settings_id NULLS FIRST))
+SELECT device_id, created_at, pvs AS old_ventilation_settings_id, vs AS new_ventilation_settings_id,
+       pal AS old_alarm_settings_id, al AS new_alarm_settings_id
+FROM seq WHERE pos > 1 AND (pvs IS DISTINCT FROM vs OR pal IS DISTINCT FROM al)"""
+
+MEASURE_ALARM_CHECK_SQL = "WITH rows AS (" + f"""
+  SELECT d.device_id, d.measure_id, d.created_at, m.*, {", ".join(f"a.{c} AS lim_{c}" for c, _, _ in ALARM_CHECKS)}
+  FROM device d JOIN measure m ON d.measure_id = m.measure_id
+  JOIN (SELECT * FROM alarmssettings WHERE alarm_settings_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY alarm_settings_id ORDER BY created_at DESC NULLS LAST) = 1) a
+    ON d.alarm_settings_id = a.alarm_settings_id)
+""" + " UNION ALL ".join(f"""
+SELECT device_id, measure_id, created_at, '{limit}' AS alarm, {value} AS value, lim_{limit} AS limit_value
+FROM rows WHERE {value} IS NOT NULL AND lim_{limit} IS NOT NULL AND {value} <> {FAULT}
+  AND {value} {'<' if side == 'below' else '>'} lim_{limit}""" for limit, value, side in ALARM_CHECKS)
+
+INGEST_INCREMENTING_POLL_SQL = """
+SELECT *, max(measure_id) OVER () AS new_mark FROM measure WHERE measure_id > 5000"""
+
+INGEST_POLL_SEQUENCE_SQL = " UNION ALL ".join(f"""
+SELECT CAST(greatest(1, floor(epoch(created_at - TIMESTAMP '2025-03-01') / 86400) + 1) AS INTEGER) AS poll,
+       '{TOPIC_PREFIX}{name}' AS topic, timezone('UTC', created_at) AS created_at
+FROM {name} WHERE created_at < TIMESTAMP '2025-04-01'""" for name in TABLE_NAMES)
+
+JSON_LOG_ROUND_TRIP_SQL = f"""
+SELECT {", ".join(["measure_id", *MEASURE_VALUES])}, date_trunc('millisecond', created_at) AS created_at FROM measure"""

@@ -103,3 +103,40 @@ def text_log_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
                      utf8_bytes(F.col("value")).alias("value_bytes"))
     return raw.select("partition", "offset", "key_bytes", "value_bytes",
                       utf8_text(F.col("key_bytes")).alias("key"), utf8_text(F.col("value_bytes")).alias("value"))
+
+
+# ---- reference SQL (DuckDB over tables registered as views under their names) ------------------
+# Java's split("\\W+") rules in SQL: RE2's \W is ASCII-only like Java's; "İ" is expanded to "i" plus
+# a combining dot before lower(), as Java's full Unicode lower-casing does.
+
+_TOKENS_SQL = r"""
+    CASE WHEN v IS NULL THEN NULL
+         WHEN v = '' THEN ['']
+         WHEN regexp_replace(v, '\W+$', '') = '' THEN []::VARCHAR[]
+         ELSE string_split_regex(regexp_replace(v, '\W+$', ''), '\W+') END"""
+
+WORD_COUNT_TOTALS_SQL = f"""
+WITH lines AS (SELECT lower(replace(value, 'İ', 'i' || chr(775))) AS v FROM text_log),
+     words AS (SELECT unnest({_TOKENS_SQL}) AS word FROM lines)
+SELECT word, count(*) AS count FROM words GROUP BY word
+"""
+
+LINE_SPLIT_SQL = f"""
+WITH lines AS (SELECT key, value AS v, "partition", "offset" FROM text_log),
+     toks AS (SELECT key, "partition", "offset", {_TOKENS_SQL} AS t FROM lines)
+SELECT key, t[i] AS word, "partition", "offset", CAST(i - 1 AS INTEGER) AS position
+FROM toks, range(1, len(t) + 1) AS r(i)
+"""
+
+WORD_COUNT_UPDATES_SQL = f"""
+WITH lines AS (SELECT lower(replace(value, 'İ', 'i' || chr(775))) AS v, "timestamp", "partition", "offset"
+               FROM text_log),
+     toks AS (SELECT "timestamp", "partition", "offset", {_TOKENS_SQL} AS t FROM lines),
+     occ AS (SELECT t[i] AS word, "timestamp", "partition", "offset", CAST(i - 1 AS INTEGER) AS position
+             FROM toks, range(1, len(t) + 1) AS r(i))
+SELECT word, row_number() OVER (PARTITION BY word ORDER BY "timestamp", "partition", "offset", position) AS count,
+       "partition", "offset", position
+FROM occ
+"""
+
+LOG_SCAN_SQL = """SELECT key, value, topic, "partition", "offset", "timestamp" FROM text_log"""

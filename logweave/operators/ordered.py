@@ -60,9 +60,11 @@ def with_chunks(df: DataFrame, keys: list[str], order_value: Column,
     joined = staged.join(side, keys, "left")
     span = (F.col("_hi") - F.col("_lo") + 1).cast("double")
     raw = F.floor((F.col(_ORDER_VALUE) - F.col("_lo")).cast("double") / span * F.col("_splits"))
-    chunk = F.when(F.col("_splits").isNull() | F.col(_ORDER_VALUE).isNull(), F.lit(0)).otherwise(
-        F.least(F.greatest(raw, F.lit(0)), F.col("_splits") - 1) + 1
-    ).cast("long")
+    # Ordinary keys keep chunk 0.  A hot key's chunks start at 1; null order values sort
+    # first in ascending order, so they join the first chunk.
+    chunk = (F.when(F.col("_splits").isNull(), F.lit(0))
+             .when(F.col(_ORDER_VALUE).isNull(), F.lit(1))
+             .otherwise(F.least(F.greatest(raw, F.lit(0)), F.col("_splits") - 1) + 1)).cast("long")
     return joined.withColumn(CHUNK, chunk).drop("_lo", "_hi", "_splits", _ORDER_VALUE), hot
 
 

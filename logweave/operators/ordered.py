@@ -27,6 +27,18 @@ def _partition_cols(keys: list[str]) -> list[str]:
     return [*keys, CHUNK]
 
 
+def _layout(chunked: DataFrame, keys: list[str], hot: DataFrame | None) -> tuple[DataFrame, list[str]]:
+    """Rows and window partition columns.
+
+    Without hot keys every chunk is 0 and the window partitions by the keys alone
+    (one exchange).  With hot keys the rows are hash-partitioned once by
+    (keys, chunk); the window and the per-chunk summary both read that exchange.
+    """
+    if hot is None:
+        return chunked, keys
+    return chunked.repartition(*_partition_cols(keys)), _partition_cols(keys)
+
+
 def _keyed(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
     """A global order (no keys) is treated as one key holding every row."""
     if keys:
@@ -78,9 +90,8 @@ def running_count(df: DataFrame, keys: list[str], order: list[Column], order_val
     keys_in = keys
     df, keys = _keyed(df, keys)
     chunked, hot = with_chunks(df, keys, order_value, rows_per_chunk)
-    parts = chunked.repartition(*_partition_cols(keys))
-    numbered = parts.withColumn("_rn", F.row_number().over(
-        Window.partitionBy(*_partition_cols(keys)).orderBy(*order)))
+    parts, window_cols = _layout(chunked, keys, hot)
+    numbered = parts.withColumn("_rn", F.row_number().over(Window.partitionBy(*window_cols).orderBy(*order)))
     if hot is None:
         return numbered.withColumn(name, F.col("_rn").cast("long")).drop("_rn", CHUNK, *_extra(keys, keys_in))
     sizes = parts.where(F.col(CHUNK) > 0).groupBy(*_partition_cols(keys)).agg(F.count(F.lit(1)).alias("_size"))
@@ -103,8 +114,8 @@ def running_max_before(df: DataFrame, keys: list[str], order_value: Column, valu
     df, keys = _keyed(df, keys)
     staged = df.withColumn("_ov", order_value.cast("long")).withColumn("_val", value)
     chunked, hot = with_chunks(staged, keys, F.col("_ov"), rows_per_chunk)
-    parts = chunked.repartition(*_partition_cols(keys))
-    w = Window.partitionBy(*_partition_cols(keys)).orderBy("_ov").rangeBetween(Window.unboundedPreceding, -1)
+    parts, window_cols = _layout(chunked, keys, hot)
+    w = Window.partitionBy(*window_cols).orderBy("_ov").rangeBetween(Window.unboundedPreceding, -1)
     inner = parts.withColumn("_inner", F.max("_val").over(w))
     if hot is None:
         return inner.withColumnRenamed("_inner", name).drop("_ov", "_val", CHUNK, *_extra(keys, keys_in))
@@ -127,8 +138,8 @@ def previous_values(df: DataFrame, keys: list[str], order: list[Column], order_v
     keys_in = keys
     df, keys = _keyed(df, keys)
     chunked, hot = with_chunks(df, keys, order_value, rows_per_chunk)
-    parts = chunked.repartition(*_partition_cols(keys))
-    w = Window.partitionBy(*_partition_cols(keys)).orderBy(*[F.col(o).asc_nulls_first() for o in order])
+    parts, window_cols = _layout(chunked, keys, hot)
+    w = Window.partitionBy(*window_cols).orderBy(*[F.col(o).asc_nulls_first() for o in order])
     out = parts.withColumn("_pos", F.row_number().over(w))
     for c in columns:
         out = out.withColumn(prefix + c, F.lag(c).over(w))

@@ -41,3 +41,20 @@ def utf8_bytes(text: Column) -> Column:
 def utf8_text(b: Column) -> Column:
     """UTF-8 decoding of bytes."""
     return b.cast("string")
+
+
+def with_schema_header(payload: Column, schema_id: int) -> Column:
+    """Prefix a serialized value with the 5-byte registry header: magic byte 0, then a 4-byte schema id."""
+    header = F.unhex(F.lit("00" + format(schema_id & 0xFFFFFFFF, "08x")))
+    return F.concat(header, payload)
+
+
+def header_schema_id(value: Column) -> Column:
+    """The schema id of a value with a registry header (null when the magic byte is not 0)."""
+    return F.when(F.substring(value, 1, 1) == F.unhex(F.lit("00")),
+                  F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("long"))
+
+
+def strip_schema_header(value: Column) -> Column:
+    """The payload after the 5-byte registry header."""
+    return F.substring(value, 6, 2147483647)

@@ -18,6 +18,7 @@ without a stamp and commits that land behind the mark are not seen; the
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -77,9 +78,15 @@ class TimestampPoller:
     """Polls tables by insert time, keeping marks and poll bounds under ``state_dir``."""
 
     def __init__(self, spark: SparkSession, data_dir: str, tables: list[str], prefix: str,
-                 log_dir: str, state_dir: str):
+                 log_dir: str, state_dir: str, reader: Callable[[str], DataFrame] | None = None):
+        """``reader`` maps a table name to its DataFrame; by default ``{data_dir}/{table}.parquet``.
+
+        Pass e.g. ``lambda t: spark.read.jdbc(url, t, properties=props)`` to poll a database;
+        the ``created_at`` bounds are pushed into the database query.
+        """
         self.spark, self.data_dir, self.tables, self.prefix = spark, data_dir, tables, prefix
         self.log_dir, self.state_dir = log_dir, state_dir
+        self.reader = reader or (lambda t: read_table(spark, data_dir, t))
         self.marks = self._load_marks()
 
     def _load_marks(self) -> dict[str, dt.datetime]:
@@ -108,7 +115,7 @@ class TimestampPoller:
         self._record("bounds", poll, [(poll, *b) for b in bounds])
         observations, parts = {}, []
         for t, mark, _ in bounds:
-            rows = created_between(read_table(self.spark, self.data_dir, t), mark, upper)
+            rows = created_between(self.reader(t), mark, upper)
             obs = Observation(f"poll_{poll}_{t}")
             rows = rows.observe(obs, F.max("created_at").alias("mark"))
             observations[t] = obs
@@ -139,7 +146,7 @@ class TimestampPoller:
                      [(k, t, _ntz(self.marks[t]), upper) for k, upper in zip(polls, uppers) for t in self.tables])
         parts = []
         for t in self.tables:
-            rows = created_between(read_table(self.spark, self.data_dir, t), _ntz(self.marks[t]), uppers[-1])
+            rows = created_between(self.reader(t), _ntz(self.marks[t]), uppers[-1])
             poll = F.lit(None)
             for k, upper in reversed(list(zip(polls, uppers))):
                 poll = F.when(F.col("created_at") < F.lit(upper).cast("timestamp_ntz"), F.lit(k)).otherwise(poll)

@@ -61,6 +61,19 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return as_log(parquet_stream(spark, path, max_files_per_trigger))
 
 
+def read_kafka(spark: SparkSession, servers: str, topics: str, starting_offsets: str = "earliest",
+               streaming: bool = False) -> DataFrame:
+    """Read Kafka topics (comma-separated) from their earliest records into the log layout.
+
+    Needs Spark's Kafka connector on the classpath; keys and values arrive as
+    bytes and are decoded as UTF-8 text.
+    """
+    reader = spark.readStream if streaming else spark.read
+    raw = (reader.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topics)
+           .option("startingOffsets", starting_offsets).load())
+    return as_log(raw)
+
+
 def union_logs(*logs: DataFrame) -> DataFrame:
     """Consume several logs as one input; each record keeps its own topic."""
     out = as_log(logs[0])

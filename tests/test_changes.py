@@ -69,3 +69,25 @@ def test_quarantine_keeps_one_row_per_input(spark):
     q = quarantine(log).collect()
     assert len(q) == len(ENVELOPES)
     assert [(r["status"], r["reason"]) for r in q][3:5] == [("tombstone", None), ("rejected", "not_json")]
+
+
+def test_schema_header_round_trip(spark):
+    from logweave.functions.numbers import header_schema_id, strip_schema_header, with_schema_header
+
+    df = spark.createDataFrame([('{"a":1}',), ("",)], "v string")
+    framed = df.select(with_schema_header(F.col("v").cast("binary"), 258).alias("value"))
+    back = framed.select(header_schema_id(F.col("value")).alias("id"),
+                         strip_schema_header(F.col("value")).cast("string").alias("v")).collect()
+    assert [(r["id"], r["v"]) for r in back] == [(258, '{"a":1}'), (258, "")]
+    assert bytes(framed.first()["value"][:5]) == b"\x00\x00\x00\x01\x02"
+
+
+def test_filtered_changelog_snapshot_equals_filtered_snapshot(spark):
+    from logweave.operators.latest import latest_by_key, table_filter
+
+    rows = [("a", "1", 0), ("a", "20", 1), ("b", "30", 2), ("b", "2", 3), ("c", None, 4), ("c", "40", 5)]
+    log = spark.createDataFrame(rows, "key string, value string, offset long")
+    keep = F.col("value").cast("int") > 10
+    via_changelog = latest_by_key(table_filter(log, keep), ["key"], ["offset"], drop_tombstones="value")
+    snapshot = latest_by_key(log, ["key"], ["offset"], drop_tombstones="value")
+    assert sorted(map(tuple, via_changelog.collect())) == sorted(map(tuple, snapshot.where(keep).collect()))

@@ -125,3 +125,47 @@ SELECT "partition", "offset", "timestamp",
        CAST(floor((epoch_us(wm) - epoch_us("timestamp")) / 1000) AS BIGINT) AS behind_ms
 FROM w WHERE "timestamp" < wm
 """
+
+
+def key_skew(log: DataFrame) -> DataFrame:
+    """Per topic: records, null-key records, distinct keys, and the most frequent key with its share.
+
+    Counts per (topic, key) are combined on each task before the shuffle, so a
+    hot key costs one row per task; the top key per topic is a ``max_by`` over
+    those counts.
+    """
+    per_key = log.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("_n"))
+    keyed = per_key.where(F.col("key").isNotNull())
+    totals = per_key.groupBy("topic").agg(
+        F.sum("_n").cast("long").alias("records"),
+        F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_key_records"))
+    top = keyed.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("distinct_keys"),
+        F.max_by("key", F.struct("_n", "key")).alias("top_key"),
+        F.max("_n").alias("top_key_records"))
+    out = totals.join(top, "topic", "left")
+    return out.select("topic", "records", "null_key_records", F.coalesce("distinct_keys", F.lit(0)).alias(
+        "distinct_keys"), "top_key", F.coalesce("top_key_records", F.lit(0)).alias("top_key_records"),
+        (F.coalesce("top_key_records", F.lit(0)) / F.col("records")).alias("top_key_share"))
+
+
+def key_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How concentrated the keys of the three logs are, to spot keys that need splitting."""
+    logs = union_logs(*[read_log(spark, f"{data_dir}/{name}.parquet")
+                        for name in ("text_log", "order_log", "change_log")])
+    return key_skew(logs)
+
+
+KEY_SKEW_REPORT_SQL = """
+WITH logs AS (SELECT topic, key FROM text_log UNION ALL SELECT topic, key FROM order_log
+              UNION ALL SELECT topic, key FROM change_log),
+     per_key AS (SELECT topic, key, count(*) AS n FROM logs GROUP BY ALL),
+     totals AS (SELECT topic, sum(n) AS records, coalesce(sum(n) FILTER (WHERE key IS NULL), 0) AS null_key_records
+                FROM per_key GROUP BY topic),
+     ranked AS (SELECT topic, key, n, count(*) OVER (PARTITION BY topic) AS distinct_keys,
+                       row_number() OVER (PARTITION BY topic ORDER BY n DESC, key DESC) AS r
+                FROM per_key WHERE key IS NOT NULL)
+SELECT t.topic, t.records, t.null_key_records, coalesce(r.distinct_keys, 0) AS distinct_keys, r.key AS top_key,
+       coalesce(r.n, 0) AS top_key_records, coalesce(r.n, 0) / t.records AS top_key_share
+FROM totals t LEFT JOIN (SELECT * FROM ranked WHERE r = 1) r USING (topic)
+"""

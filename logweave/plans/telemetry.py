@@ -403,3 +403,43 @@ FROM {name} WHERE created_at < TIMESTAMP '2025-04-01'""" for name in TABLE_NAMES
 
 JSON_LOG_ROUND_TRIP_SQL = f"""
 SELECT {", ".join(["measure_id", *MEASURE_VALUES])}, date_trunc('millisecond', created_at) AS created_at FROM measure"""
+
+
+def join_gap_histogram(spark: SparkSession, data_dir: str, bucket_minutes: int = 15) -> DataFrame:
+    """How far apart device reports and the measurement they name are stamped.
+
+    Every device report whose measure id exists is paired with that measurement
+    (ids are unique in ``measure``, so the equi-join has no fan-out).  The signed
+    gap ``measure.created_at - device.created_at`` is counted in
+    ``bucket_minutes``-wide bins; ``within_window`` marks bins that lie entirely
+    inside the one-hour join window.  The counts show how many matches a
+    different window would gain or lose.
+    """
+    device = table(spark, data_dir, "device").where(
+        F.col("measure_id").isNotNull() & F.col("created_at").isNotNull()).select(
+        "measure_id", F.col("created_at").alias("d_at"))
+    measure = table(spark, data_dir, "measure").where(F.col("created_at").isNotNull()).select(
+        "measure_id", F.col("created_at").alias("m_at"))
+    gap_us = ntz_epoch_micros(F.col("m_at")) - ntz_epoch_micros(F.col("d_at"))
+    width_us = bucket_minutes * 60 * 1_000_000
+    bins = device.join(measure, "measure_id", "inner").select(F.floor(gap_us / width_us).cast("long").alias("bin"))
+    counts = bins.groupBy("bin").agg(F.count(F.lit(1)).alias("pairs"))
+    window_us = int(JOIN_WINDOW.total_seconds() * 1_000_000)
+    return counts.select(
+        (F.col("bin") * bucket_minutes).alias("gap_from_minutes"),
+        ((F.col("bin") + 1) * bucket_minutes).alias("gap_to_minutes"),
+        "pairs",
+        ((F.col("bin") * width_us >= -window_us) & ((F.col("bin") + 1) * width_us <= window_us)).alias(
+            "within_window"),
+    )
+
+
+JOIN_GAP_HISTOGRAM_SQL = """
+WITH pairs AS (
+  SELECT floor((epoch_us(m.created_at) - epoch_us(d.created_at)) / (15 * 60 * 1000000)) AS bin
+  FROM device d JOIN measure m ON d.measure_id = m.measure_id
+  WHERE d.created_at IS NOT NULL AND m.created_at IS NOT NULL)
+SELECT CAST(bin * 15 AS BIGINT) AS gap_from_minutes, CAST((bin + 1) * 15 AS BIGINT) AS gap_to_minutes,
+       count(*) AS pairs, bin * 15 >= -60 AND (bin + 1) * 15 <= 60 AS within_window
+FROM pairs GROUP BY bin
+"""

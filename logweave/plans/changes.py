@@ -260,7 +260,7 @@ def telemetry_cdc_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.select("topic", "row_id", "value")
 
 
-# ---- reference SQL (DuckDB over tables registered as views under their names) ------------------
+# ---- equivalent SQL (DuckDB over tables registered as views under their names) -----------------
 
 _STATUS_SQL = """CASE WHEN value IS NULL THEN 'tombstone'
                   WHEN NOT json_valid(value) THEN 'not_json'

@@ -89,7 +89,7 @@ def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.select("partition", "offset", "timestamp", "behind_ms")
 
 
-# ---- reference SQL (DuckDB over tables registered as views under their names) ------------------
+# ---- equivalent SQL (DuckDB over tables registered as views under their names) -----------------
 
 LOG_SCAN_FROM_TIME_SQL = """
 WITH starts AS (SELECT topic, "partition", min("offset") AS s FROM text_log

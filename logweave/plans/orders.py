@@ -166,7 +166,7 @@ def order_log_repartition(spark: SparkSession, data_dir: str, partitions: int =
     return spark.read.parquet(path).select("key", "value", "partition", "offset", "timestamp")
 
 
-# ---- reference SQL (DuckDB over tables registered as views under their names) ------------------
+# ---- equivalent SQL (DuckDB over tables registered as views under their names) -----------------
 
 _CLASSIFIED_SQL = """
 classified AS (

@@ -336,7 +336,7 @@ def late_measure_drops(spark: SparkSession, data_dir: str, grace: dt.timedelta =
     return late.select("measure_id", "created_at", F.col("watermark"), "behind_ms")
 
 
-# ---- reference SQL (DuckDB over tables registered as views under their names) ------------------
+# ---- equivalent SQL (DuckDB over tables registered as views under their names) -----------------
 
 _MEASURE_COLUMNS = ["measure_id", *MEASURE_VALUES, "created_at"]
 

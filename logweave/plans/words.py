@@ -105,7 +105,7 @@ def text_log_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
                       utf8_text(F.col("key_bytes")).alias("key"), utf8_text(F.col("value_bytes")).alias("value"))
 
 
-# ---- reference SQL (DuckDB over tables registered as views under their names) ------------------
+# ---- equivalent SQL (DuckDB over tables registered as views under their names) -----------------
 # Java's split("\\W+") rules in SQL: RE2's \W is ASCII-only like Java's; "İ" is expanded to "i" plus
 # a combining dot before lower(), as Java's full Unicode lower-casing does.
 

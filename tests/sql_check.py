@@ -1,4 +1,4 @@
-"""Comparing Spark results with reference SQL run by DuckDB over the same Parquet tables."""
+"""Comparing Spark results with equivalent SQL run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 

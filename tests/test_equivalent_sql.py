@@ -1,11 +1,11 @@
-"""Every query with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every query with equivalent SQL returns the same rows as DuckDB running that SQL."""
 
 import os
 
 import pytest
 
 from logweave.plans import changes, logs, orders, telemetry, words
-from tests.reference import assert_same_rows, duckdb_rows
+from tests.sql_check import assert_same_rows, duckdb_rows
 
 CASES = [
     ("log_scan", words.log_scan, words.LOG_SCAN_SQL),
@@ -46,7 +46,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, name, job, sql):
+def test_matches_equivalent_sql(spark, data_root, folder, name, job, sql):
     data_dir = os.path.join(data_root, folder)
     if not os.path.isdir(data_dir):
         data_dir = os.path.join(os.path.dirname(data_root.rstrip("/")), folder)

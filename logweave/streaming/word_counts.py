@@ -2,30 +2,25 @@
 
 Totals use Spark's stateful aggregation (one count per word in the state
 store); each micro-batch's changed totals are written as a batch of a keyed
-table, so a replayed batch overwrites itself.  The per-occurrence count keeps
-one long per word with ``applyInPandasWithState``: within a micro-batch a
-word's occurrences are sorted by (timestamp, partition, offset, position) and
-numbered on from the stored count, so every occurrence yields one update.
-Micro-batch size is bounded with ``max_files_per_trigger``.
+table, so a replayed batch overwrites itself.  The per-occurrence count numbers
+each micro-batch's occurrences by (timestamp, partition, offset, position) with
+the batch operator and continues every word from the total stored by earlier
+batches, so every occurrence yields one update and counts carry across
+restarts.  Micro-batch size is bounded with ``max_files_per_trigger``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logweave.functions.text import explode_words
-from logweave.session import job_dir
+from logweave.plans.words import running_word_counts
+from logweave.session import job_dir, path_exists
 from logweave.sinks import keyed
 from logweave.sources.logs import read_log_stream
 from logweave.streaming.runs import run_available, use_rocksdb_state
 
-UPDATE_SCHEMA = "word string, count long, partition int, offset long, position int"
-OCCURRENCE_ORDER = ["timestamp", "partition", "offset", "position"]
 
 
 def count_totals(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -49,25 +44,32 @@ def read_totals(spark: SparkSession, table: str) -> DataFrame:
 
 def count_updates(spark: SparkSession, source: str, output: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> None:
-    """One run of the per-occurrence running count stream, appending updates to ``output``."""
-    use_rocksdb_state(spark)
-    order = list(OCCURRENCE_ORDER)
-
-    def number_occurrences(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Number one word's occurrences in this micro-batch on from its stored count."""
-        seen = state.get[0] if state.exists else 0
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(order, kind="mergesort", ignore_index=True)
-        counts = seen + pd.Series(range(1, len(rows) + 1), dtype="int64")
-        state.update((int(seen + len(rows)),))
-        yield pd.DataFrame({"word": rows["word"], "count": counts, "partition": rows["partition"].astype("int32"),
-                            "offset": rows["offset"].astype("int64"), "position": rows["position"].astype("int32")})
-
-    log = read_log_stream(spark, source, max_files_per_trigger)
-    occ = explode_words(log, "value", ["timestamp", "partition", "offset"], lower=True)
-    updates = occ.groupBy("word").applyInPandasWithState(
-        number_occurrences, UPDATE_SCHEMA, "count long", "append", GroupStateTimeout.NoTimeout)
-    run_available(updates.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
+    """One run of the per-occurrence running count stream, appending updates to ``output``.
+
+    Each micro-batch is numbered with the batch running count (frequent words
+    are split into chunks, all in the JVM) and continued from the totals that
+    earlier batches stored under ``output + "_totals"``.  Batch ``n`` reads only
+    totals of batches before ``n`` and overwrites its own folders, so a batch
+    replayed after a failure writes the same rows again.
+    """
+    totals = output + "_totals"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        counted = running_word_counts(batch)
+        if path_exists(spark, totals):
+            prior = spark.read.parquet(totals).where(F.col(keyed.BATCH) < batch_id)
+            base = prior.groupBy("word").agg(F.max("count").alias("_base"))
+            counted = counted.join(base, "word", "left").withColumn(
+                "count", F.col("count") + F.coalesce(F.col("_base"), F.lit(0))).drop("_base")
+        written = f"{output}/{keyed.BATCH}={batch_id}"
+        counted.select("word", "count", "partition", "offset", "position").write.mode("overwrite").parquet(written)
+        latest = spark.read.parquet(written).groupBy("word").agg(F.max("count").alias("count"))
+        latest.write.mode("overwrite").parquet(f"{totals}/{keyed.BATCH}={batch_id}")
+        batch.unpersist()
+
+    run_available(read_log_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(process),
+                  checkpoint)
 
 
 def word_count_restartable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,4 +85,8 @@ def word_count_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = job_dir(spark, "word_count_updates_stream")
     for _ in range(2):
         count_updates(spark, f"{data_dir}/text_log.parquet", f"{out_dir}/updates", f"{out_dir}/checkpoint")
-    return spark.read.parquet(f"{out_dir}/updates").select("word", "count", "partition", "offset", "position")
+    return read_updates(spark, f"{out_dir}/updates")
+
+
+def read_updates(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.parquet(output).select("word", "count", "partition", "offset", "position")

@@ -306,3 +306,30 @@ ROUTE_TOPICS_SQL = """
 SELECT key, value, regexp_replace(topic, '^(.*)$', 'postgres_debezium_\\1') AS topic, "partition", "offset",
        "timestamp"
 FROM change_log"""
+
+# Change rows unwrapped, one per log position: envelopes replaced by "after", deletes dropped.
+_UNWRAPPED_SQL = f"""
+d AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp", value
+      FROM change_log),
+s AS (SELECT *, {_STATUS_SQL} AS st FROM d),
+o AS (SELECT *, CASE WHEN st = 'object' THEN value::JSON END AS j FROM s WHERE st = 'object'),
+e AS (SELECT *, coalesce(json_type(j, '$.op') = 'VARCHAR' AND json_exists(j, '$.after'), false) AS env FROM o),
+u AS (SELECT topic, "partition", "offset", "timestamp", CASE WHEN env THEN j->'$.after' ELSE j END AS r
+      FROM e WHERE NOT env OR j->>'$.op' <> 'd'),
+rows AS (SELECT * FROM u WHERE json_type(r) = 'OBJECT')"""
+
+SYNC_LAG_BY_TOPIC_SQL = f"""
+WITH {_UNWRAPPED_SQL},
+lags AS (SELECT topic, CAST(floor((epoch_us("timestamp") - CAST(r->>'$.created_at' AS DOUBLE) * 1000) / 1000)
+                            AS BIGINT) AS lag_ms
+         FROM rows WHERE json_type(r, '$.created_at') IN ('BIGINT', 'UBIGINT', 'DOUBLE'))
+SELECT topic, count(*) AS records, min(lag_ms) AS min_lag_ms, max(lag_ms) AS max_lag_ms, avg(lag_ms) AS avg_lag_ms
+FROM lags GROUP BY topic"""
+
+CREATED_AT_KEY_COLLISIONS_SQL = f"""
+WITH {_UNWRAPPED_SQL},
+keyed AS (SELECT topic, CAST(TRY_CAST(r->>'$.created_at' AS DOUBLE) AS BIGINT) AS k FROM rows
+          WHERE json_exists(r, '$.created_at')),
+per_key AS (SELECT topic, k, count(*) AS n FROM keyed WHERE k IS NOT NULL GROUP BY ALL)
+SELECT topic, sum(n) AS records, count(*) AS distinct_keys, sum(n) - count(*) AS collapsed, max(n) AS largest_group
+FROM per_key GROUP BY topic"""

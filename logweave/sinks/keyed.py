@@ -6,7 +6,7 @@ in place, each batch of changes is written to its own ``batch_id`` partition
 unchanged) and readers take, per key, the change that is latest in the
 records' own order (offset, then timestamp, then partition).  Tombstones are
 stored like any change, so an older record replayed later cannot revive a
-deleted key.  ``compact`` folds all batches into one snapshot batch.
+deleted key.
 """
 
 from __future__ import annotations
@@ -36,11 +36,3 @@ def read_documents(spark: SparkSession, table: str, keys: list[str], order: list
         changes = changes.drop(BATCH)
     out = latest_by_key(changes, keys, order, drop_tombstones=value)
     return out.drop(BATCH) if BATCH in out.columns else out
-
-
-def compact(spark: SparkSession, table: str, keys: list[str], order: list[str], batch_id: int,
-            partition_by: list[str] | None = None, value: str = "value") -> None:
-    """Fold every batch into one snapshot written as ``batch_id`` (tombstones kept)."""
-    changes = spark.read.parquet(table).drop(BATCH)
-    snapshot = latest_by_key(changes, keys, order)
-    write_changes(snapshot, table + ".compacted", batch_id, partition_by)

@@ -29,6 +29,8 @@ CASES = [
     ("upsert_sink", changes.upsert_sink, changes.UPSERT_SINK_SQL),
     ("delete_on_null_sink", changes.delete_on_null_sink, changes.DELETE_ON_NULL_SINK_SQL),
     ("route_topics", changes.route_topics, changes.ROUTE_TOPICS_SQL),
+    ("sync_lag_by_topic", changes.sync_lag_by_topic, changes.SYNC_LAG_BY_TOPIC_SQL),
+    ("created_at_key_collisions", changes.created_at_key_collisions, changes.CREATED_AT_KEY_COLLISIONS_SQL),
     ("device_measure_join", telemetry.device_measure_join, telemetry.DEVICE_MEASURE_JOIN_SQL),
     ("device_join_coverage", telemetry.device_join_coverage, telemetry.DEVICE_JOIN_COVERAGE_SQL),
     ("measure_hourly_averages", telemetry.measure_hourly_averages, telemetry.MEASURE_HOURLY_AVERAGES_SQL),

@@ -34,3 +34,27 @@ def test_table_deletes_keys_that_stop_qualifying(spark):
     assert sorted(map(tuple, order_table(changes).collect())) == [("d", "02000")]
     tombstones = sorted(r["key"] for r in changes.collect() if r["value"] is None)
     assert tombstones == ["a", "b", "c", "e", "f"]
+
+
+def test_repartitioned_log_keeps_keys_together_with_dense_offsets(spark, data_root):
+    import os
+
+    from logweave.plans.orders import repartition_log
+    from logweave.sources.logs import read_log
+
+    log = read_log(spark, os.path.join(data_root, "odd", "order_log.parquet"))
+    rows = repartition_log(log, 6).collect()
+    assert len(rows) == log.count()
+    partitions_of = {}
+    for r in rows:
+        if r["key"] is not None:
+            partitions_of.setdefault(r["key"], set()).add(r["partition"])
+    assert all(len(p) == 1 for p in partitions_of.values())
+    by_partition = {}
+    for r in rows:
+        by_partition.setdefault(r["partition"], []).append(r)
+    for part in by_partition.values():
+        part.sort(key=lambda r: r["offset"])
+        assert [r["offset"] for r in part] == list(range(len(part)))
+        times = [r["timestamp"] for r in part]
+        assert times == sorted(times)

@@ -12,6 +12,7 @@ deleted key.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+
 from logweave.operators.latest import latest_by_key
 
 BATCH = "batch_id"

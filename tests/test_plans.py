@@ -37,11 +37,21 @@ def test_batch_jobs_run_no_python_and_no_global_window(spark, data_root):
     for job in jobs:
         text = plan(job(spark, data_dir))
         assert "EvalPython" not in text and "PythonUDF" not in text, job.__name__
-        for line in text.splitlines():
-            if line.lstrip(" +-:").startswith("Window ["):
-                # Window [functions], [partition columns], [order]: an empty partition list
-                # would put every row in one task.
-                assert "], [], [" not in line, job.__name__
+        assert not has_global_window(text), job.__name__
+
+
+def has_global_window(text: str) -> bool:
+    """A Window printed as ``Window [functions], [order]`` has no partition columns: one task."""
+    return any(line.lstrip(" +-:").startswith("Window [") and line.count("], [") < 2 for line in text.splitlines())
+
+
+def test_global_window_check_detects_one(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    global_rank = spark.range(5).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    keyed_rank = spark.range(5).withColumn("r", F.row_number().over(Window.partitionBy("id").orderBy("id")))
+    assert has_global_window(plan(global_rank)) and not has_global_window(plan(keyed_rank))
 
 
 def test_left_join_keeps_null_keys_out_of_the_shuffle(spark, data_root):

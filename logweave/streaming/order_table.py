@@ -16,6 +16,7 @@ from logweave.session import job_dir
 from logweave.sinks import keyed
 from logweave.sources.logs import ORDER_COLUMNS, read_log_stream
 from logweave.streaming.runs import run_available, use_rocksdb_state
+from logweave.streaming.word_counts import COMPACT_EVERY
 
 
 def maintain_order_table(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -29,6 +30,8 @@ def maintain_order_table(spark: SparkSession, source: str, table: str, checkpoin
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         keyed.write_changes(batch, table, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            keyed.compact(spark, table, ["key"], ORDER_COLUMNS, batch_id)
 
     run_available(rows.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 

@@ -23,6 +23,9 @@ from logweave.streaming.runs import run_available, use_rocksdb_state
 
 
 
+COMPACT_EVERY = 16   # micro-batches between snapshots of a keyed table
+
+
 def count_totals(spark: SparkSession, source: str, table: str, checkpoint: str,
                  max_files_per_trigger: int | None = None) -> None:
     """One run of the restartable word-total stream into the keyed table ``table``."""
@@ -32,6 +35,8 @@ def count_totals(spark: SparkSession, source: str, table: str, checkpoint: str,
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         keyed.write_changes(batch.withColumnRenamed("count", "value"), table, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            keyed.compact(spark, table, ["word"], [keyed.BATCH], batch_id)
 
     run_available(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
@@ -57,15 +62,16 @@ def count_updates(spark: SparkSession, source: str, output: str, checkpoint: str
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         counted = running_word_counts(batch)
-        if path_exists(spark, totals):
-            prior = spark.read.parquet(totals).where(F.col(keyed.BATCH) < batch_id)
-            base = prior.groupBy("word").agg(F.max("count").alias("_base"))
-            counted = counted.join(base, "word", "left").withColumn(
+        if batch_id > 0 and path_exists(spark, totals):
+            base = keyed.read_documents(spark, totals, ["word"], ["value"], upto=batch_id - 1)
+            counted = counted.join(base.withColumnRenamed("value", "_base"), "word", "left").withColumn(
                 "count", F.col("count") + F.coalesce(F.col("_base"), F.lit(0))).drop("_base")
         written = f"{output}/{keyed.BATCH}={batch_id}"
         counted.select("word", "count", "partition", "offset", "position").write.mode("overwrite").parquet(written)
-        latest = spark.read.parquet(written).groupBy("word").agg(F.max("count").alias("count"))
-        latest.write.mode("overwrite").parquet(f"{totals}/{keyed.BATCH}={batch_id}")
+        latest = spark.read.parquet(written).groupBy("word").agg(F.max("count").alias("value"))
+        keyed.write_changes(latest, totals, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            keyed.compact(spark, totals, ["word"], ["value"], batch_id)
         batch.unpersist()
 
     run_available(read_log_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(process),

@@ -91,3 +91,22 @@ def test_filtered_changelog_snapshot_equals_filtered_snapshot(spark):
     via_changelog = latest_by_key(table_filter(log, keep), ["key"], ["offset"], drop_tombstones="value")
     snapshot = latest_by_key(log, ["key"], ["offset"], drop_tombstones="value")
     assert sorted(map(tuple, via_changelog.collect())) == sorted(map(tuple, snapshot.where(keep).collect()))
+
+
+def test_compaction_keeps_documents_and_tombstones(spark, tmp_path):
+    rows = [("a", "1", 0), ("b", "2", 1), ("a", None, 2), ("c", "3", 3), ("b", "5", 4), ("a", "7", 5)]
+    table = str(tmp_path / "docs")
+    schema = "key string, value string, offset long"
+    for i, row in enumerate(rows):
+        keyed.write_changes(spark.createDataFrame([row], schema), table, i)
+        if i == 2:
+            keyed.compact(spark, table, ["key"], ["offset"], 2)
+
+    def docs(upto=None):
+        return sorted(map(tuple, keyed.read_documents(spark, table, ["key"], ["offset"], upto=upto).collect()))
+
+    assert docs(upto=2) == [("b", "2", 1)]
+    assert docs() == [("a", "7", 5), ("b", "5", 4), ("c", "3", 3)]
+    # A replayed older record after the snapshot cannot revive or replace anything.
+    keyed.write_changes(spark.createDataFrame([("a", "1", 0)], schema), table, 9)
+    assert docs() == [("a", "7", 5), ("b", "5", 4), ("c", "3", 3)]

@@ -82,3 +82,18 @@ def test_join_stream_equals_batch_join(spark, data_root, tmp_path):
     got = sorted(map(tuple, read_joined(spark, str(tmp_path / "out")).collect()), key=str)
     batch = device_measure_pairs(spark.read.parquet(device_path), spark.read.parquet(measure_path))
     assert got == sorted(map(tuple, batch.collect()), key=str)
+
+
+def test_running_count_stream_with_frequent_compaction(spark, data_root, tmp_path, monkeypatch):
+    from logweave.streaming import word_counts
+
+    monkeypatch.setattr(word_counts, "COMPACT_EVERY", 2)
+    path = os.path.join(data_root, "sf0.001", "text_log.parquet")
+    folders = _split_by_time(spark, path, str(tmp_path / "parts"), parts=5)
+    source, out = str(tmp_path / "source"), str(tmp_path / "updates")
+    _feed(spark, folders, source, lambda: count_updates(spark, source, out, str(tmp_path / "cp")))
+    got = sorted(map(tuple, spark.read.parquet(out).select("word", "count", "partition", "offset", "position")
+                     .collect()), key=str)
+    want = sorted(map(tuple, running_word_counts(read_log(spark, path)).collect()), key=str)
+    assert got == want
+    assert os.path.isdir(out + "_totals" + "_snapshots")

@@ -86,7 +86,7 @@ def device_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     device = table(spark, data_dir, "device").where(F.col("device_id").isNotNull() & F.col("created_at").isNotNull())
     latest = latest_by_key(
         device, ["device_id"],
-        ["created_at", "measure_id", "status_id", "ventilation_settings_id", "alarm_settings_id"],
+        ["created_at", "measure_id", "status_id", "ventilation_settings_id", "alarm_settings_id", "device_name"],
         ["device_name", "created_at", "measure_id", "status_id", "ventilation_settings_id", "alarm_settings_id"])
     status = latest_per_id(table(spark, data_dir, "device_status"), "status_id").select(
         "status_id", "ventilatormode", "ventilatorstate")
@@ -443,3 +443,27 @@ SELECT CAST(bin * 15 AS BIGINT) AS gap_from_minutes, CAST((bin + 1) * 15 AS BIGI
        count(*) AS pairs, bin * 15 >= -60 AND (bin + 1) * 15 <= 60 AS within_window
 FROM pairs GROUP BY bin
 """
+
+_LATEST_SQL = "QUALIFY row_number() OVER (PARTITION BY {id} ORDER BY created_at DESC NULLS LAST, {rest}) = 1"
+
+
+def _latest_sql(name: str) -> str:
+    id_col, columns = TELEMETRY_TABLES[name]
+    rest = ", ".join(f"{c} DESC NULLS LAST" for c in columns if c not in (id_col, "created_at"))
+    return f"SELECT * FROM {name} WHERE {id_col} IS NOT NULL " + _LATEST_SQL.format(id=id_col, rest=rest)
+
+
+DEVICE_SNAPSHOT_SQL = f"""
+WITH latest AS (
+  SELECT * FROM device WHERE device_id IS NOT NULL AND created_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY created_at DESC, measure_id DESC NULLS LAST,
+                             status_id DESC NULLS LAST, ventilation_settings_id DESC NULLS LAST,
+                             alarm_settings_id DESC NULLS LAST, device_name DESC NULLS LAST) = 1),
+     s AS ({_latest_sql("device_status")}),
+     v AS ({_latest_sql("ventilationsettings")}),
+     a AS ({_latest_sql("alarmssettings")})
+SELECT l.device_id, l.device_name, l.created_at, l.measure_id, s.ventilatormode, s.ventilatorstate,
+       v.vt, v.peep, v.fio2, a.ppeak AS ppeak_limit
+FROM latest l LEFT JOIN s ON l.status_id = s.status_id
+LEFT JOIN v ON l.ventilation_settings_id = v.ventilation_settings_id
+LEFT JOIN a ON l.alarm_settings_id = a.alarm_settings_id"""

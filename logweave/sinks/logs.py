@@ -22,3 +22,20 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     write_log(df, path, partition_by, mode="errorifexists")
     out = df.sparkSession.read.parquet(path)
     return out.select(*df.columns)
+
+
+def write_kafka(df: DataFrame, servers: str, topic: str | None = None) -> None:
+    """Append records to Kafka (key and value as UTF-8); without ``topic`` each row's own topic is used.
+
+    Needs Spark's Kafka connector on the classpath.  Equal keys land in the same
+    Kafka partition through the producer's key hashing.
+    """
+    from pyspark.sql import functions as F
+
+    cols = [F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")]
+    if topic is None:
+        cols.append(F.col("topic"))
+    writer = df.select(*cols).write.format("kafka").option("kafka.bootstrap.servers", servers)
+    if topic is not None:
+        writer = writer.option("topic", topic)
+    writer.save()

@@ -42,6 +42,7 @@ CASES = [
     ("ingest_poll_sequence", telemetry.ingest_poll_sequence, telemetry.INGEST_POLL_SEQUENCE_SQL),
     ("json_log_round_trip", telemetry.json_log_round_trip, telemetry.JSON_LOG_ROUND_TRIP_SQL),
     ("key_skew_report", logs.key_skew_report, logs.KEY_SKEW_REPORT_SQL),
+    ("device_snapshot", telemetry.device_snapshot, telemetry.DEVICE_SNAPSHOT_SQL),
     ("join_gap_histogram", telemetry.join_gap_histogram, telemetry.JOIN_GAP_HISTOGRAM_SQL),
 ]
 

@@ -11,12 +11,12 @@ failing updates into tombstones.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.numbers import is_signed_digits
 from logweave.operators.latest import latest_by_key
-from logweave.operators.ordered import running_count
+from logweave.operators.partitioning import repartition_log
 from logweave.operators.records import observe_count, text_after_first
 from logweave.session import job_dir
 from logweave.sinks import keyed
@@ -142,22 +142,6 @@ def order_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_log(spark, data_dir).dropDuplicates(["topic", "partition", "offset"]).select(*LOG_COLUMNS)
 
 
-def key_partition(key: Column, partitions: int, fallback: list[Column]) -> Column:
-    """Partition of a record: a hash of its key, or of ``fallback`` columns when the key is null."""
-    return F.when(key.isNotNull(), F.pmod(F.xxhash64(key), F.lit(partitions))).otherwise(
-        F.pmod(F.xxhash64(*fallback), F.lit(partitions))).cast("int")
-
-
-def repartition_log(log: DataFrame, partitions: int) -> DataFrame:
-    """Re-key a log into ``partitions`` partitions; offsets renumbered 0, 1, ... per partition."""
-    staged = log.withColumn("_new_partition", key_partition(F.col("key"), partitions,
-                                                             [F.col("partition"), F.col("offset")]))
-    numbered = running_count(staged, ["_new_partition"], [F.col(c) for c in ORDER_COLUMNS],
-                             F.unix_micros("timestamp"), name="_n")
-    return numbered.select("key", "value", F.col("_new_partition").alias("partition"),
-                           (F.col("_n") - 1).alias("offset"), "timestamp")
-
-
 def order_log_repartition(spark: SparkSession, data_dir: str, partitions: int = 6) -> DataFrame:
     """The order log written into six partitions, equal keys sharing one."""
     out = repartition_log(order_log(spark, data_dir), partitions)

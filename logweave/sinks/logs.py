@@ -8,6 +8,11 @@ what follows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from logweave.operators.partitioning import repartition_log
+from logweave.operators.sizing import checked_join
+from logweave.session import path_exists
 
 
 def write_log(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "append") -> None:
@@ -30,8 +35,6 @@ def write_kafka(df: DataFrame, servers: str, topic: str | None = None) -> None:
     Needs Spark's Kafka connector on the classpath.  Equal keys land in the same
     Kafka partition through the producer's key hashing.
     """
-    from pyspark.sql import functions as F
-
     cols = [F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")]
     if topic is None:
         cols.append(F.col("topic"))
@@ -39,3 +42,19 @@ def write_kafka(df: DataFrame, servers: str, topic: str | None = None) -> None:
     if topic is not None:
         writer = writer.option("topic", topic)
     writer.save()
+
+
+def append_keyed(df: DataFrame, path: str, partitions: int) -> None:
+    """Append records to a partitioned file log, equal keys sharing a partition.
+
+    Offsets continue each partition's last offset, in the order of the records'
+    (timestamp, partition, offset).  The existing log contributes one number per
+    partition (its largest offset).
+    """
+    spark = df.sparkSession
+    fresh = repartition_log(df, partitions)
+    if path_exists(spark, path):
+        last = spark.read.parquet(path).groupBy("partition").agg((F.max("offset") + 1).alias("_base"))
+        fresh = checked_join(fresh, last, "partition", "left", max_rows=100_000).withColumn(
+            "offset", F.col("offset") + F.coalesce(F.col("_base"), F.lit(0))).drop("_base")
+    fresh.repartition("partition").write.mode("append").partitionBy("partition").parquet(path)

@@ -11,8 +11,8 @@ its slice is written, the slice goes to the log folder ``batch=<n>`` of its
 poll number (a retry overwrites it with the same rows), and the new marks are
 recorded only after the write.  The filter on ``created_at`` reaches the Parquet or
 JDBC scan, so a poll reads only the new slice.  Rows updated in place, rows
-without a stamp and commits that land behind the mark are not seen; the
-``lag`` argument keeps the upper bound behind the present to narrow the last.
+without a stamp and commits that land behind the mark are not seen;
+``poll_until_now(lag=...)`` keeps the upper bound behind the present to narrow the last.
 """
 
 from __future__ import annotations
@@ -168,6 +168,11 @@ class TimestampPoller:
         self._record("marks", first_poll, rows)
         return dict(self.marks)
 
+    def poll_until_now(self, poll: int, lag: dt.timedelta = dt.timedelta(0)) -> dict[str, dt.datetime]:
+        """Poll up to the present minus ``lag``, leaving room for commits that land late."""
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        return self.poll(poll, now - lag)
+
     def read_log(self) -> DataFrame:
         """Every record written so far (repeats of a retried poll replaced, not added)."""
         return self.spark.read.parquet(self.log_dir).drop("batch")

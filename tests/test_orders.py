@@ -58,3 +58,24 @@ def test_repartitioned_log_keeps_keys_together_with_dense_offsets(spark, data_ro
         assert [r["offset"] for r in part] == list(range(len(part)))
         times = [r["timestamp"] for r in part]
         assert times == sorted(times)
+
+
+def test_appending_to_a_keyed_log_continues_offsets(spark, tmp_path):
+    from logweave.sinks.logs import append_keyed
+
+    path = str(tmp_path / "log")
+    first, second = _log(spark).where("offset < 6"), _log(spark).where("offset >= 6")
+    append_keyed(first, path, 3)
+    append_keyed(second, path, 3)
+    rows = spark.read.parquet(path).collect()
+    assert len(rows) == len(ROWS)
+    by_partition = {}
+    for r in rows:
+        by_partition.setdefault(r["partition"], []).append(r["offset"])
+    for offsets in by_partition.values():
+        assert sorted(offsets) == list(range(len(offsets)))
+    keys = {}
+    for r in rows:
+        if r["key"] is not None:
+            keys.setdefault(r["key"], set()).add(r["partition"])
+    assert all(len(p) == 1 for p in keys.values())

@@ -15,7 +15,6 @@ from logweave.functions.json_values import (
     as_type, field, has_field, is_json_null, is_json_number, json_status, object_fields,
 )
 from logweave.operators.changes import classify, decode_columns, row_changes, unwrap
-from logweave.operators.latest import latest_by_key
 from logweave.operators.records import route_by_regex
 from logweave.session import job_dir
 from logweave.sinks import keyed

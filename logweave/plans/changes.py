@@ -16,7 +16,7 @@ from logweave.functions.json_values import (
 )
 from logweave.operators.changes import classify, decode_columns, row_changes, unwrap
 from logweave.operators.records import route_by_regex
-from logweave.session import job_dir
+from logweave.session import job_dir, path_exists
 from logweave.sinks import keyed
 from logweave.sinks.logs import write_log
 from logweave.sources.logs import LOG_COLUMNS, read_log
@@ -66,14 +66,28 @@ def usable_documents(log: DataFrame, allow_tombstones: bool = False) -> DataFram
     return log.where(ok)
 
 
+def read_outcome(spark: SparkSession, folder: str, outcome: str, written: DataFrame) -> DataFrame:
+    """The rows written under ``outcome=<outcome>`` (empty when no row had that outcome)."""
+    path = f"{folder}/outcome={outcome}"
+    if path_exists(spark, path):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], written.drop("outcome").schema)
+
+
 def index_documents(spark: SparkSession, log: DataFrame, job: str, allow_tombstones: bool) -> DataFrame:
-    """Write usable records to a keyed table per topic (rejects to a quarantine log) and read documents."""
+    """Index usable records into a keyed table per topic; rejected records form a quarantine log.
+
+    Values are parsed once: every record is written once, split by outcome
+    (``outcome=accepted`` / ``outcome=rejected``), and the keyed table is built
+    from the accepted part without parsing again.
+    """
     out_dir = job_dir(spark, job)
     status = json_status(F.col("value"))
-    rejected = log.where(F.col("key").isNull() | ~(
-        (status == "object") | (F.lit(allow_tombstones) & (status == "tombstone"))))
-    write_log(rejected, f"{out_dir}/rejected")
-    docs = usable_documents(log, allow_tombstones).select("topic", "key", "value", "partition", "offset", "timestamp")
+    usable = F.col("key").isNotNull() & ((status == "object") | (F.lit(allow_tombstones) & (status == "tombstone")))
+    split = log.withColumn("outcome", F.when(usable, "accepted").otherwise("rejected"))
+    split.write.partitionBy("outcome").parquet(f"{out_dir}/records")
+    accepted = read_outcome(spark, f"{out_dir}/records", "accepted", split)
+    docs = accepted.select("topic", "key", "value", "partition", "offset", "timestamp")
     keyed.write_changes(docs, f"{out_dir}/documents", batch_id=0, partition_by=["topic"])
     current = keyed.read_documents(spark, f"{out_dir}/documents", ["topic", "key"], DOCUMENT_ORDER)
     return current.select("topic", "key", "value", "partition", "offset")
@@ -251,8 +265,11 @@ def telemetry_cdc_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of every telemetry row after applying inserts, updates and deletes by id."""
     out_dir = job_dir(spark, "telemetry_cdc_merge")
     changes = row_changes(change_log(spark, data_dir), id_field_by_topic())
-    write_log(changes.where(F.col("change").isNull()).select(*LOG_COLUMNS), f"{out_dir}/skipped")
-    merged = changes.where(F.col("change").isNotNull()).select(
+    # One parse: skipped records and row changes are written once, split by outcome.
+    split = changes.withColumn("outcome", F.when(F.col("change").isNull(), "skipped").otherwise("merged"))
+    split = split.select(*LOG_COLUMNS, "row_id", "change", "doc", "outcome")
+    split.write.partitionBy("outcome").parquet(f"{out_dir}/records")
+    merged = read_outcome(spark, f"{out_dir}/records", "merged", split).select(
         "topic", "row_id", F.col("doc").alias("value"), "partition", "offset", "timestamp")
     keyed.write_changes(merged, f"{out_dir}/state", batch_id=0, partition_by=["topic"])
     state = keyed.read_documents(spark, f"{out_dir}/state", ["topic", "row_id"], DOCUMENT_ORDER)

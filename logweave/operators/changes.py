@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from logweave.functions.json_values import (
     as_type, envelope_op, field, field_ci, is_envelope, is_json_null, json_status, object_fields,
-    variant_json,
 )
 
 ROW = "row"          # map<string, variant> of the record's row state
@@ -30,14 +29,14 @@ def unwrap(log: DataFrame, value: str = "value") -> DataFrame:
     """Replace envelopes by their ``after`` row; drop deletes, tombstones and non-objects.
 
     Adds ``row`` (the row state as a variant map); ``value`` becomes the row's JSON text
-    (the original text for plain rows).
+    (the original text for plain rows, the ``after`` object's text as written for envelopes).
     """
     staged = with_fields(log, value)
     after = field(F.col("_fields"), "after")
     after_map = F.try_variant_get(after, "$", ROW_MAP)
     env = F.col("_op").isNotNull()
     row = F.when(env, after_map).otherwise(F.col("_fields"))
-    text = F.when(env, variant_json(after)).otherwise(F.col(value))
+    text = F.when(env, F.get_json_object(F.col(value), "$.after")).otherwise(F.col(value))
     kept = staged.where(F.col("_fields").isNotNull() & (~env | ((F.col("_op") != "d") & after_map.isNotNull())))
     return kept.withColumn(ROW, row).withColumn(value, text).drop("_fields", "_op")
 
@@ -92,7 +91,7 @@ def row_changes(log: DataFrame, id_field: Column) -> DataFrame:
               .when(fields.isNull(), F.lit(None))
               .when(is_delete_env, F.lit("delete"))
               .when(upsert_row.isNotNull(), F.lit("upsert")))
-    doc = F.when(change == "upsert", F.when(env, variant_json(after_v)).otherwise(F.col("value")))
+    doc = F.when(change == "upsert", F.when(env, F.get_json_object(F.col("value"), "$.after")).otherwise(F.col("value")))
     return (staged.withColumn("row_id", F.when(change.isNotNull(), row_id))
             .withColumn("change", F.when(row_id.isNotNull(), change))
             .withColumn("doc", doc)

@@ -167,3 +167,24 @@ def test_schemaless_ppeak_model(spark, data_dir):
     got = {r["key"]: r["ppeak"] for r in changes.schemaless_field_query(spark, data_dir).collect()}
     assert got.keys() == want.keys()
     assert all(close(got[k], want[k]) for k in want)
+
+
+def test_inferred_status_columns_model(spark, data_dir):
+    names, rows = [], []
+    for r in load(data_dir):
+        if r["topic"] != "pg_topic_device_status" or (obj := unwrapped(r)) is None:
+            continue
+        lowered = {}
+        for k, v in obj.items():
+            lowered.setdefault(k.lower(), v)
+            if k.lower() not in names:
+                names.append(k.lower())
+        rows.append(((r["partition"], r["offset"]), lowered))
+    df = changes.inferred_status_stream(spark, data_dir)
+    assert sorted(df.columns[2:]) == sorted(names)
+    got = {(r["partition"], r["offset"]): r for r in df.collect()}
+    for key, obj in rows:
+        for name in names:
+            v = obj.get(name)
+            want = None if v is None else int(float(v))
+            assert got[key][name] == want, (key, name)

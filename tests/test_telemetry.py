@@ -37,3 +37,28 @@ def test_serial_ids_cover_one_to_n_over_many_partitions(spark):
     df = spark.createDataFrame([(i % 7, "x") for i in range(200)], "a int, b string").repartition(5)
     ids = sorted(r["id"] for r in assign_serial_ids(df, "id").collect())
     assert ids == list(range(1, 201))
+
+
+def test_quantiles_within_rank_bound(spark, data_root):
+    import bisect
+
+    import pyarrow.parquet as pq
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    measure = pq.read_table(os.path.join(data_dir, "measure.parquet")).to_pydict()
+    for r in telemetry.measure_quantiles(spark, data_dir).collect():
+        values = sorted(v for v in measure[r["column_name"]] if v is not None and v != -999.0)
+        n = len(values)
+        assert r["n"] == n
+        for q, got in ((0.5, r["q50"]), (0.95, r["q95"]), (0.99, r["q99"])):
+            lo, hi = bisect.bisect_left(values, got), bisect.bisect_right(values, got)
+            # Some rank among the value's copies lies within 0.01 n of q n.
+            assert lo < hi and lo - 0.01 * n <= q * n <= hi + 0.01 * n, (r["column_name"], q)
+
+
+def test_avro_copy_equals_the_table(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    copy = telemetry.avro_transcode(spark, data_dir)
+    device = spark.read.parquet(os.path.join(data_dir, "device.parquet"))
+    assert copy.schema == device.schema
+    assert copy.exceptAll(device).count() == 0 and device.exceptAll(copy).count() == 0

@@ -61,13 +61,15 @@ def with_chunks(df: DataFrame, keys: list[str], order_value: Column,
         F.max(_ORDER_VALUE).alias("_hi"),
     ).where(F.col("_n") > rows_per_chunk)
     # At most (rows / rows_per_chunk) keys can be hot, so this table is small by construction.
-    hot = freeze(stats.select(
+    # Counting first keeps the common case (no hot key) to one aggregation job.
+    candidates = stats.select(
         *keys, "_lo", "_hi",
         (F.ceil(F.col("_n") / F.lit(rows_per_chunk)) * 4).cast("long").alias("_splits"),
-    ))
-    n_hot = hot.count()
-    if n_hot == 0:
+    )
+    if candidates.count() == 0:
         return staged.withColumn(CHUNK, F.lit(0).cast("long")).drop(_ORDER_VALUE), None
+    hot = freeze(candidates)
+    n_hot = hot.count()
     side = F.broadcast(hot) if n_hot <= broadcast_rows else hot
     joined = staged.join(side, keys, "left")
     span = (F.col("_hi") - F.col("_lo") + 1).cast("double")

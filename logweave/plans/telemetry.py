@@ -467,3 +467,59 @@ SELECT l.device_id, l.device_name, l.created_at, l.measure_id, s.ventilatormode,
 FROM latest l LEFT JOIN s ON l.status_id = s.status_id
 LEFT JOIN v ON l.ventilation_settings_id = v.ventilation_settings_id
 LEFT JOIN a ON l.alarm_settings_id = a.alarm_settings_id"""
+
+
+def measure_fault_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly sensor health: per measurement column, rows, fault sentinels (-999.0) and nulls.
+
+    One aggregation per hour computes every column's counts at once; the wide
+    row is then unfolded into one row per column without another shuffle.
+    """
+    m = table(spark, data_dir, "measure").where(F.col("created_at").isNotNull())
+    aggs = []
+    for c in MEASURE_VALUES:
+        aggs += [F.count(F.when(F.col(c) == F.lit(FAULT), 1)).alias(f"f_{c}"),
+                 F.count(F.when(F.col(c).isNull(), 1)).alias(f"n_{c}")]
+    hourly = m.groupBy(F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("hour")).agg(
+        F.count(F.lit(1)).alias("rows"), *aggs)
+    per_column = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"f_{c}").alias("faults"),
+                                    F.col(f"n_{c}").alias("nulls")) for c in MEASURE_VALUES])
+    out = hourly.select("hour", "rows", F.explode(per_column).alias("c"))
+    return out.select("hour", "c.column_name", "rows", "c.faults", "c.nulls")
+
+
+def device_report_gaps(spark: SparkSession, data_dir: str, silence: dt.timedelta = JOIN_WINDOW) -> DataFrame:
+    """Per device, how regularly it reports: report count, first and last time, longest silence.
+
+    Consecutive reports are taken in ``created_at`` order (rows without id or
+    time are ignored).  ``silences`` counts gaps longer than ``silence`` (by
+    default the one-hour join window, beyond which reports lose their
+    measurements).  A device with one report has null ``max_gap_seconds``.
+    """
+    device = table(spark, data_dir, "device").where(F.col("device_id").isNotNull() & F.col("created_at").isNotNull())
+    seq = previous_values(device.select("device_id", "created_at"), ["device_id"], ["created_at"],
+                          ntz_epoch_micros(F.col("created_at")), ["created_at"])
+    gap = F.when(F.col("_has_prev"), (ntz_epoch_micros(F.col("created_at"))
+                                      - ntz_epoch_micros(F.col("prev_created_at"))) / 1_000_000)
+    return seq.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.min("created_at").alias("first_report"),
+        F.max("created_at").alias("last_report"),
+        F.max(gap).alias("max_gap_seconds"),
+        F.count(F.when(gap > silence.total_seconds(), 1)).alias("silences"))
+
+
+MEASURE_FAULT_COUNTS_SQL = " UNION ALL ".join(f"""
+SELECT date_trunc('hour', created_at) AS hour, '{c}' AS column_name, count(*) AS rows,
+       count(*) FILTER (WHERE {c} = {FAULT}) AS faults, count(*) FILTER (WHERE {c} IS NULL) AS nulls
+FROM measure WHERE created_at IS NOT NULL GROUP BY 1""" for c in MEASURE_VALUES)
+
+DEVICE_REPORT_GAPS_SQL = """
+WITH seq AS (
+  SELECT device_id, created_at,
+         (epoch_us(created_at) - epoch_us(lag(created_at) OVER (PARTITION BY device_id ORDER BY created_at)))
+           / 1000000 AS gap
+  FROM device WHERE device_id IS NOT NULL AND created_at IS NOT NULL)
+SELECT device_id, count(*) AS reports, min(created_at) AS first_report, max(created_at) AS last_report,
+       max(gap) AS max_gap_seconds, count(*) FILTER (WHERE gap > 3600) AS silences
+FROM seq GROUP BY device_id"""

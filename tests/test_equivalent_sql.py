@@ -43,6 +43,8 @@ CASES = [
     ("json_log_round_trip", telemetry.json_log_round_trip, telemetry.JSON_LOG_ROUND_TRIP_SQL),
     ("key_skew_report", logs.key_skew_report, logs.KEY_SKEW_REPORT_SQL),
     ("device_snapshot", telemetry.device_snapshot, telemetry.DEVICE_SNAPSHOT_SQL),
+    ("measure_fault_counts", telemetry.measure_fault_counts, telemetry.MEASURE_FAULT_COUNTS_SQL),
+    ("device_report_gaps", telemetry.device_report_gaps, telemetry.DEVICE_REPORT_GAPS_SQL),
     ("join_gap_histogram", telemetry.join_gap_histogram, telemetry.JOIN_GAP_HISTOGRAM_SQL),
 ]
 

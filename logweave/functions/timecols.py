@@ -43,3 +43,18 @@ def millis_to_ntz(ms: Column) -> Column:
 def as_instant(ts: Column, data_type: str) -> Column:
     """Any timestamp column as an instant; zoneless values are read as UTC."""
     return ntz_to_instant(ts) if data_type == "timestamp_ntz" else ts
+
+
+def ntz_literal(value) -> Column:
+    """A zoneless timestamp literal from a naive ``datetime`` (no time-zone conversion on the way)."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def ntz_hour(ts: Column) -> Column:
+    """A zoneless time truncated to the hour."""
+    return F.timestamp_add("HOUR", F.floor(ntz_epoch_micros(ts) / 3_600_000_000), F.expr(_EPOCH_NTZ))
+
+
+def instant_hour(ts: Column) -> Column:
+    """An instant truncated to the hour in UTC, whatever the session time zone."""
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / 3_600_000_000) * 3_600_000_000)

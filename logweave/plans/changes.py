@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from logweave.functions.json_values import (
     as_type, field, has_field, is_json_null, is_json_number, json_status, object_fields,
 )
+from logweave.functions.timecols import instant_hour
 from logweave.operators.changes import classify, decode_columns, row_changes, unwrap
 from logweave.operators.records import route_by_regex
 from logweave.session import job_dir, path_exists
@@ -144,7 +145,7 @@ def created_at_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly records per topic, split into tombstones, unparseable values and deletes."""
     c = classify(change_log(spark, data_dir))
-    agg = c.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+    agg = c.groupBy("topic", instant_hour(F.col("timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("status") == "tombstone", 1)).alias("tombstones"),
         F.count(F.when(F.col("status").isin("not_json", "not_object"), 1)).alias("unparseable"),

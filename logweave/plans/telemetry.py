@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.functions.timecols import millis_to_ntz, ntz_epoch_micros
+from logweave.functions.timecols import millis_to_ntz, ntz_epoch_micros, ntz_hour
 from logweave.operators.joins import interval_left_join, prefixed
 from logweave.operators.latest import latest_by_key
 from logweave.operators.ordered import previous_values
@@ -149,7 +149,7 @@ def _valid(column: str):
 def measure_hourly_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts and averages of key measurements, ignoring nulls and sensor faults."""
     m = table(spark, data_dir, "measure").where(F.col("created_at").isNotNull())
-    return m.groupBy(F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("hour")).agg(
+    return m.groupBy(ntz_hour(F.col("created_at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.avg(_valid(c)).alias(f"avg_{c}") for c in ("ppeak", "rr", "fio2", "etco2")])
 
@@ -480,7 +480,7 @@ def measure_fault_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in MEASURE_VALUES:
         aggs += [F.count(F.when(F.col(c) == F.lit(FAULT), 1)).alias(f"f_{c}"),
                  F.count(F.when(F.col(c).isNull(), 1)).alias(f"n_{c}")]
-    hourly = m.groupBy(F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("hour")).agg(
+    hourly = m.groupBy(ntz_hour(F.col("created_at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("rows"), *aggs)
     per_column = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"f_{c}").alias("faults"),
                                     F.col(f"n_{c}").alias("nulls")) for c in MEASURE_VALUES])

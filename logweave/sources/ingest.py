@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from logweave.functions.timecols import ntz_epoch_millis, ntz_to_instant
+from logweave.functions.timecols import ntz_epoch_millis, ntz_literal, ntz_to_instant
 from logweave.session import path_exists
 from logweave.sources.tables import TELEMETRY_TABLES, read_table
 
@@ -43,21 +43,22 @@ def row_json(df: DataFrame, columns: list[str]) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def encode_table(df: DataFrame, table: str, prefix: str) -> DataFrame:
-    """Rows of ``table`` as records: topic, created_at (UTC instant), JSON value."""
+def encode_table(df: DataFrame, table: str, prefix: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of ``table`` as records: topic, created_at (UTC instant), JSON value, plus ``keep`` columns."""
     _, columns = TELEMETRY_TABLES[table]
     return df.select(
         F.lit(prefix + table).alias("topic"),
         ntz_to_instant(F.col("created_at")).alias("created_at"),
         row_json(df, columns).alias("value"),
+        *keep,
     )
 
 
 def created_between(df: DataFrame, mark: dt.datetime, upper: dt.datetime | None) -> DataFrame:
     """Rows stamped strictly after ``mark`` and strictly before ``upper`` (zoneless, UTC)."""
-    cond = F.col("created_at") > F.lit(mark).cast("timestamp_ntz")
+    cond = F.col("created_at") > ntz_literal(_ntz(mark))
     if upper is not None:
-        cond = cond & (F.col("created_at") < F.lit(upper).cast("timestamp_ntz"))
+        cond = cond & (F.col("created_at") < ntz_literal(_ntz(upper)))
     return df.where(cond)
 
 
@@ -71,6 +72,9 @@ def bulk_copy(spark: SparkSession, data_dir: str, tables: list[str], prefix: str
 
 
 def _ntz(value: dt.datetime) -> dt.datetime:
+    """A naive UTC datetime (aware values are converted to UTC first)."""
+    if value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc)
     return value.replace(tzinfo=None)
 
 
@@ -149,21 +153,23 @@ class TimestampPoller:
             rows = created_between(self.reader(t), _ntz(self.marks[t]), uppers[-1])
             poll = F.lit(None)
             for k, upper in reversed(list(zip(polls, uppers))):
-                poll = F.when(F.col("created_at") < F.lit(upper).cast("timestamp_ntz"), F.lit(k)).otherwise(poll)
-            parts.append(encode_table(rows, t, self.prefix).withColumn("poll", poll.cast("int")))
+                poll = F.when(F.col("created_at") < ntz_literal(upper), F.lit(k)).otherwise(poll)
+            # The poll number is decided on the zoneless stamp, before it becomes an instant.
+            rows = rows.withColumn("poll", poll.cast("int"))
+            parts.append(encode_table(rows, t, self.prefix, keep=("poll",)))
         slices = parts[0]
         for p in parts[1:]:
             slices = slices.unionByName(p)
         self._write_slice(slices, first_poll)
         taken = (self.spark.read.parquet(f"{self.log_dir}/batch={first_poll}")
-                 .groupBy("topic", "poll").agg(F.max("created_at").alias("mark")).collect())
-        newest = {(r["topic"], r["poll"]): r["mark"] for r in taken}
+                 .groupBy("topic", "poll").agg(F.max(F.unix_micros("created_at")).alias("mark")).collect())
+        newest = {(r["topic"], r["poll"]): EPOCH + dt.timedelta(microseconds=r["mark"]) for r in taken}
         rows = []
         for k, upper in zip(polls, uppers):
             for t in self.tables:
                 seen = newest.get((self.prefix + t, k))
                 if seen is not None:
-                    self.marks[t] = seen.astimezone(dt.timezone.utc).replace(tzinfo=None) if seen.tzinfo else seen
+                    self.marks[t] = seen
                 rows.append((k, t, _ntz(self.marks[t]), upper))
         self._record("marks", first_poll, rows)
         return dict(self.marks)

@@ -3,8 +3,8 @@
 Rows are numbered inside each partition; the partition sizes (one number per
 partition, like the counts ``zipWithIndex`` gathers) are summed into offsets,
 and each row's id is its partition's offset plus its place in the partition.
-The input is first frozen with a reliable checkpoint so that a retried task
-sees the same rows in the same partitions.
+Unless the input is a deterministic scan, it is first frozen with a reliable
+checkpoint so that a retried task sees the same rows in the same partitions.
 """
 
 from __future__ import annotations
@@ -19,10 +19,17 @@ from logweave.operators.sizing import freeze
 _LOCAL_MASK = (1 << 33) - 1
 
 
-def assign_serial_ids(df: DataFrame, name: str) -> DataFrame:
-    """Add ``name`` (long): ids 1..n, each used once; which row gets which is unspecified."""
-    staged = freeze(df.select(*df.columns, F.spark_partition_id().alias("_pid"),
-                              F.monotonically_increasing_id().alias("_mid")))
+def assign_serial_ids(df: DataFrame, name: str, stable: bool = False) -> DataFrame:
+    """Add ``name`` (long): ids 1..n, each used once; which row gets which is unspecified.
+
+    ``stable=True`` says the input is a deterministic file scan (no shuffle), so
+    a recomputed partition holds the same rows in the same order and the
+    checkpoint of the whole input can be skipped.
+    """
+    staged = df.select(*df.columns, F.spark_partition_id().alias("_pid"),
+                       F.monotonically_increasing_id().alias("_mid"))
+    if not stable:
+        staged = freeze(staged)
     sizes = sorted((r["_pid"], r["_size"]) for r in
                    staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size")).collect())
     starts = [0, *accumulate(size for _, size in sizes)][:-1]

@@ -146,7 +146,9 @@ def order_log_repartition(spark: SparkSession, data_dir: str, partitions: int =
     """The order log written into six partitions, equal keys sharing one."""
     out = repartition_log(order_log(spark, data_dir), partitions)
     path = job_dir(spark, "order_log_repartition")
-    write_log(out.repartition("partition"), path, partition_by=["partition"], mode="errorifexists")
+    # Every task writes its rows into the partition folders in parallel; files are sorted by offset.
+    write_log(out.sortWithinPartitions("partition", "offset"), path, partition_by=["partition"],
+              mode="errorifexists")
     return spark.read.parquet(path).select("key", "value", "partition", "offset", "timestamp")
 
 

@@ -57,4 +57,4 @@ def append_keyed(df: DataFrame, path: str, partitions: int) -> None:
         last = spark.read.parquet(path).groupBy("partition").agg((F.max("offset") + 1).alias("_base"))
         fresh = checked_join(fresh, last, "partition", "left", max_rows=100_000).withColumn(
             "offset", F.col("offset") + F.coalesce(F.col("_base"), F.lit(0))).drop("_base")
-    fresh.repartition("partition").write.mode("append").partitionBy("partition").parquet(path)
+    fresh.sortWithinPartitions("partition", "offset").write.mode("append").partitionBy("partition").parquet(path)

@@ -62,3 +62,9 @@ def test_avro_copy_equals_the_table(spark, data_root):
     device = spark.read.parquet(os.path.join(data_dir, "device.parquet"))
     assert copy.schema == device.schema
     assert copy.exceptAll(device).count() == 0 and device.exceptAll(copy).count() == 0
+
+
+def test_serial_ids_of_a_stable_scan(spark, data_root):
+    measure = spark.read.parquet(os.path.join(data_root, "sf0.01", "measure.parquet")).drop("measure_id")
+    ids = sorted(r["id"] for r in assign_serial_ids(measure, "id", stable=True).select("id").collect())
+    assert ids == list(range(1, measure.count() + 1))

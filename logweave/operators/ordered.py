@@ -48,15 +48,22 @@ def _keyed(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
 
 def with_chunks(df: DataFrame, keys: list[str], order_value: Column,
                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-                broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, DataFrame | None]:
+                broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                sample: tuple[DataFrame, float] | None = None) -> tuple[DataFrame, DataFrame | None]:
     """Add ``_chunk``: 0 for ordinary keys, an order-contiguous range number for hot keys.
 
     ``order_value`` is a numeric column that never decreases along the order.
+    ``sample`` optionally gives a random sample of the same rows and its
+    fraction; key sizes and ranges are then estimated from it, which only
+    decides how the work is split (every row is still placed, and values
+    outside an estimated range are clamped into the first or last chunk).
     Returns the chunked rows and the hot-key table (``None`` when no key is hot).
     """
     staged = df.withColumn(_ORDER_VALUE, order_value.cast("long"))
-    stats = staged.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
+    source, fraction = (staged, 1.0) if sample is None else (
+        sample[0].withColumn(_ORDER_VALUE, order_value.cast("long")), sample[1])
+    stats = source.groupBy(*keys).agg(
+        (F.count(F.lit(1)) / F.lit(fraction)).alias("_n"),
         F.min(_ORDER_VALUE).alias("_lo"),
         F.max(_ORDER_VALUE).alias("_hi"),
     ).where(F.col("_n") > rows_per_chunk)
@@ -83,15 +90,19 @@ def with_chunks(df: DataFrame, keys: list[str], order_value: Column,
 
 
 def running_count(df: DataFrame, keys: list[str], order: list[Column], order_value: Column,
-                  name: str = "count", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                  name: str = "count", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                  sample: tuple[DataFrame, float] | None = None) -> DataFrame:
     """Add ``name``: the 1-based number of each row within its key, in ``order``.
 
     Equal rows take consecutive numbers in either order.  With no keys the
-    numbering runs over all rows.
+    numbering runs over all rows.  ``sample`` (rows, fraction) lets hot keys be
+    found from a sample; see :func:`with_chunks`.
     """
     keys_in = keys
     df, keys = _keyed(df, keys)
-    chunked, hot = with_chunks(df, keys, order_value, rows_per_chunk)
+    if sample is not None and not keys_in:
+        sample = (_keyed(sample[0], [])[0], sample[1])
+    chunked, hot = with_chunks(df, keys, order_value, rows_per_chunk, sample=sample)
     parts, window_cols = _layout(chunked, keys, hot)
     numbered = parts.withColumn("_rn", F.row_number().over(Window.partitionBy(*window_cols).orderBy(*order)))
     if hot is None:

@@ -38,12 +38,24 @@ def word_totals(log: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def running_word_counts(log: DataFrame, rows_per_chunk: int = 2_000_000) -> DataFrame:
-    """For every occurrence, the word's count so far: word, count, partition, offset, position."""
+HOT_WORD_SAMPLE = 0.02  # share of lines tokenized to find frequent words before numbering
+
+
+def running_word_counts(log: DataFrame, rows_per_chunk: int = 2_000_000,
+                        sample_fraction: float | None = HOT_WORD_SAMPLE) -> DataFrame:
+    """For every occurrence, the word's count so far: word, count, partition, offset, position.
+
+    Frequent words are found from a sample of lines (tokenizing 2% instead of
+    everything twice); the sample only decides how the numbering is split, and
+    every occurrence is counted.
+    """
     occ = word_occurrences(log, lower=True)
+    sample = None
+    if sample_fraction is not None and sample_fraction < 1.0:
+        sample = (word_occurrences(log.sample(fraction=sample_fraction, seed=17), lower=True), sample_fraction)
     counted = running_count(
         occ, ["word"], [F.col(c) for c in OCCURRENCE_ORDER], F.unix_micros("timestamp"),
-        name="count", rows_per_chunk=rows_per_chunk)
+        name="count", rows_per_chunk=rows_per_chunk, sample=sample)
     return counted.select("word", "count", "partition", "offset", "position")
 
 

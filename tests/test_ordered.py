@@ -48,3 +48,25 @@ def test_previous_values_with_chunks_matches_lag(spark):
     key = ["k", "t", "v", "prev_v", "_has_prev"]
     assert sorted(map(tuple, chunked.select(key).collect()), key=str) == \
         sorted(map(tuple, plain.select(key).collect()), key=str)
+
+
+def test_running_count_with_sampled_hot_keys_matches_window(spark):
+    df = _rows(spark)
+    sample = (df.sample(fraction=0.3, seed=3), 0.3)
+    chunked = running_count(df, ["k"], [F.col("t"), F.col("s")], F.col("t"), "n", rows_per_chunk=4, sample=sample)
+    plain = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy("t", "s")).cast("long"))
+    key = ["k", "t", "s", "n"]
+    assert sorted(map(tuple, chunked.select(key).collect()), key=str) == \
+        sorted(map(tuple, plain.select(key).collect()), key=str)
+
+
+def test_running_word_counts_with_forced_chunks_match_plain(spark, data_root):
+    import os
+
+    from logweave.plans.words import running_word_counts
+    from logweave.sources.logs import read_log
+
+    log = read_log(spark, os.path.join(data_root, "odd", "text_log.parquet"))
+    chunked = running_word_counts(log, rows_per_chunk=500)
+    plain = running_word_counts(log, rows_per_chunk=10 ** 12, sample_fraction=None)
+    assert chunked.exceptAll(plain).count() == 0 and plain.exceptAll(chunked).count() == 0

@@ -50,7 +50,9 @@ def decode_columns(df: DataFrame, columns: list[tuple[str, str]], row: str = ROW
     for name, data_type in columns:
         v = field_ci(F.col(row), name)
         if data_type == "epoch_millis":
-            out.append(F.timestamp_millis(as_type(v, "long")).alias(name))
+            ms = as_type(v, "long")
+            # Beyond +-2^53 ms the microsecond value would overflow; such stamps decode to null.
+            out.append(F.when(F.abs(ms) < F.lit(2 ** 53), F.timestamp_millis(ms)).alias(name))
         else:
             out.append(as_type(v, data_type).alias(name))
     return out

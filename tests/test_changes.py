@@ -110,3 +110,12 @@ def test_compaction_keeps_documents_and_tombstones(spark, tmp_path):
     # A replayed older record after the snapshot cannot revive or replace anything.
     keyed.write_changes(spark.createDataFrame([("a", "1", 0)], schema), table, 9)
     assert docs() == [("a", "7", 5), ("b", "5", 4), ("c", "3", 3)]
+
+
+def test_absurd_stamps_decode_to_null(spark):
+    # Made-up values: a stamp far beyond the representable range, and one written as text.
+    log = _log(spark, [("pg_topic_measure", "1", '{"measure_id":1,"created_at":1e300}'),
+                       ("pg_topic_measure", "2", '{"measure_id":2,"created_at":"1704067200000"}')])
+    rows = unwrap(log)
+    got = [r["created_at"] for r in rows.select(*decode_columns(rows, [("created_at", "epoch_millis")])).collect()]
+    assert got == [None, dt.datetime(2024, 1, 1)]

@@ -350,3 +350,24 @@ keyed AS (SELECT topic, CAST(TRY_CAST(r->>'$.created_at' AS DOUBLE) AS BIGINT) A
 per_key AS (SELECT topic, k, count(*) AS n FROM keyed WHERE k IS NOT NULL GROUP BY ALL)
 SELECT topic, sum(n) AS records, count(*) AS distinct_keys, sum(n) - count(*) AS collapsed, max(n) AS largest_group
 FROM per_key GROUP BY topic"""
+
+
+# Jobs of this module that take (spark, data_dir).
+JOBS = (
+    "change_quarantine",
+    "unwrap_changes",
+    "route_topics",
+    "key_from_value_field",
+    "created_at_key_collisions",
+    "topic_hourly_volume",
+    "sync_lag_by_topic",
+    "approx_distinct_keys_per_topic",
+    "upsert_sink",
+    "delete_on_null_sink",
+    "keyless_sink",
+    "schemaless_field_query",
+    "declared_measure_stream",
+    "declared_device_stream",
+    "inferred_status_stream",
+    "telemetry_cdc_merge",
+)

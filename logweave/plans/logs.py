@@ -169,3 +169,12 @@ SELECT t.topic, t.records, t.null_key_records, coalesce(r.distinct_keys, 0) AS d
        coalesce(r.n, 0) AS top_key_records, coalesce(r.n, 0) / t.records AS top_key_share
 FROM totals t LEFT JOIN (SELECT * FROM ranked WHERE r = 1) r USING (topic)
 """
+
+
+# Jobs of this module that take (spark, data_dir).
+JOBS = (
+    "log_scan_from_time",
+    "partition_offset_ranges",
+    "late_records",
+    "key_skew_report",
+)

@@ -198,3 +198,16 @@ UNION ALL SELECT 'emitted', count(*) FILTER (WHERE emit) FROM judged"""
 
 ORDER_LOG_DEDUP_SQL = """
 SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" FROM order_log"""
+
+
+# Jobs of this module that take (spark, data_dir).
+JOBS = (
+    "order_number_stream",
+    "order_rejects",
+    "order_number_changes",
+    "order_number_table",
+    "order_latest_by_key",
+    "order_stage_counts",
+    "order_log_dedup",
+    "order_log_repartition",
+)

@@ -523,3 +523,30 @@ WITH seq AS (
 SELECT device_id, count(*) AS reports, min(created_at) AS first_report, max(created_at) AS last_report,
        max(gap) AS max_gap_seconds, count(*) FILTER (WHERE gap > 3600) AS silences
 FROM seq GROUP BY device_id"""
+
+
+# Jobs of this module that take (spark, data_dir).
+JOBS = (
+    "device_measure_join",
+    "device_join_coverage",
+    "device_snapshot",
+    "measure_alarm_check",
+    "device_setting_changes",
+    "measure_hourly_averages",
+    "measure_quantiles",
+    "duplicate_id_check",
+    "load_device_defaults",
+    "device_varchar_check",
+    "json_log_encode",
+    "json_log_round_trip",
+    "avro_transcode",
+    "telemetry_ingest_poll",
+    "ingest_poll_sequence",
+    "ingest_incrementing_poll",
+    "ingest_bulk_copy",
+    "telemetry_table_sync",
+    "late_measure_drops",
+    "join_gap_histogram",
+    "measure_fault_counts",
+    "device_report_gaps",
+)

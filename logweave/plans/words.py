@@ -152,3 +152,16 @@ FROM occ
 """
 
 LOG_SCAN_SQL = """SELECT key, value, topic, "partition", "offset", "timestamp" FROM text_log"""
+
+
+# Jobs of this module that take (spark, data_dir).
+JOBS = (
+    "log_scan",
+    "line_split",
+    "word_count_totals",
+    "word_count_updates",
+    "approx_distinct_words",
+    "approx_top_words",
+    "word_count_long_encoding",
+    "text_log_bytes",
+)

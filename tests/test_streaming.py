@@ -97,3 +97,13 @@ def test_running_count_stream_with_frequent_compaction(spark, data_root, tmp_pat
     want = sorted(map(tuple, running_word_counts(read_log(spark, path)).collect()), key=str)
     assert got == want
     assert os.path.isdir(out + "_totals" + "_snapshots")
+
+
+def test_sync_stream_equals_batch_sync(spark, data_root):
+    from logweave.plans.telemetry import telemetry_table_sync
+    from logweave.streaming.table_sync import telemetry_sync_stream
+
+    data_dir = os.path.join(data_root, "odd")
+    streamed = sorted(map(tuple, telemetry_sync_stream(spark, data_dir).collect()), key=str)
+    batch = sorted(map(tuple, telemetry_table_sync(spark, data_dir).collect()), key=str)
+    assert streamed == batch

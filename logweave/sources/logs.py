@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StructType
 
 from logweave.session import is_file
 
@@ -44,9 +44,10 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return as_log(spark.read.parquet(path))
 
 
-def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                   schema: StructType | None = None) -> DataFrame:
     """Stream the Parquet files of a folder (or a single file), earliest first, with the files' schema."""
-    schema = spark.read.parquet(path).schema
+    schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

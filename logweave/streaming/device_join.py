@@ -42,17 +42,18 @@ def _heartbeat(spark: SparkSession, schema, key: str, folder: str) -> None:
 
 
 def _source(spark: SparkSession, path: str, heartbeat: str, schema) -> DataFrame:
-    data = parquet_stream(spark, path)
+    data = parquet_stream(spark, path, schema=schema)
     beats = spark.readStream.schema(schema).parquet(heartbeat)
     return data.unionByName(beats)
 
 
 def join_stream(spark: SparkSession, device_path: str, measure_path: str, output: str, checkpoint: str,
-                heartbeat_dir: str, grace: str = GRACE, within: dt.timedelta = WINDOW) -> None:
+                heartbeat_dir: str, grace: str = GRACE, within: dt.timedelta = WINDOW,
+                schemas: tuple | None = None) -> None:
     """One run of the streaming join, appending result rows to ``output``."""
     use_rocksdb_state(spark)
-    device_schema = spark.read.parquet(device_path).schema
-    measure_schema = spark.read.parquet(measure_path).schema
+    device_schema, measure_schema = schemas or (spark.read.parquet(device_path).schema,
+                                                spark.read.parquet(measure_path).schema)
     device = _source(spark, device_path, f"{heartbeat_dir}/device", device_schema)
     measure = _source(spark, measure_path, f"{heartbeat_dir}/measure", measure_schema)
 
@@ -91,8 +92,9 @@ def device_measure_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     spark.createDataFrame([], device_schema).write.parquet(f"{beats}/device")
     spark.createDataFrame([], measure_schema).write.parquet(f"{beats}/measure")
     args = (spark, device_path, measure_path, f"{out_dir}/output", f"{out_dir}/checkpoint", beats)
-    join_stream(*args)
+    schemas = (device_schema, measure_schema)
+    join_stream(*args, schemas=schemas)
     _heartbeat(spark, device_schema, "measure_id", f"{beats}/device/end")
     _heartbeat(spark, measure_schema, "measure_id", f"{beats}/measure/end")
-    join_stream(*args)
+    join_stream(*args, schemas=schemas)
     return read_joined(spark, f"{out_dir}/output")

@@ -8,10 +8,10 @@ null-padded, when its window and the grace period have passed.  Reports that
 can never match (null id or time) bypass the join and are emitted at once.
 
 A bounded replay ends before event time has moved past its last windows.
-``close_windows`` appends an end-of-input heartbeat to both inputs in a
-second run: one row per side with a reserved key and a far-future time,
-which advances the watermarks; it matches nothing, and the result is read
-without it.
+``close_windows`` appends an end-of-input heartbeat to both inputs in a later
+run: one row per side with a reserved key and a far-future time, which
+advances the watermarks; it matches only the other heartbeat row, and the
+result is read without it.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.timecols import ntz_to_instant
 from logweave.operators.joins import interval_condition, prefixed
-from logweave.session import job_dir
+from logweave.session import job_dir, make_dirs
 from logweave.sources.logs import parquet_stream
 from logweave.streaming.runs import run_available, use_rocksdb_state
 
@@ -34,19 +34,26 @@ HEARTBEAT_TIME = dt.datetime(9999, 1, 1)
 OUTPUT_COLUMNS = ["device_id", "device_name", "d_measure_id"]
 
 
-def _heartbeat(spark: SparkSession, schema, key: str, folder: str) -> None:
+def _heartbeat(spark: SparkSession, schema, key: str, folder: str, when: dt.datetime) -> None:
     row = {f.name: None for f in schema.fields}
     row[key] = HEARTBEAT_KEY
-    row["created_at"] = HEARTBEAT_TIME
-    spark.createDataFrame([row], schema).write.mode("overwrite").parquet(folder)
+    row["created_at"] = when
+    spark.createDataFrame([row], schema).coalesce(1).write.mode("overwrite").parquet(folder)
 
 
 def _source(spark: SparkSession, path: str, heartbeat: str, schema) -> DataFrame:
+    """The input stream plus the heartbeat folders written under ``heartbeat``."""
     data = parquet_stream(spark, path, schema=schema)
-    beats = spark.readStream.schema(schema).parquet(heartbeat)
+    beats = spark.readStream.schema(schema).parquet(f"{heartbeat}/*")
     return data.unionByName(beats)
 
 
+def prepare_heartbeats(spark: SparkSession, beats: str, device_schema=None, measure_schema=None) -> None:
+    """Create the (still empty) heartbeat folders the join streams read."""
+    make_dirs(spark, f"{beats}/device")
+    make_dirs(spark, f"{beats}/measure")
+
+
 def join_stream(spark: SparkSession, device_path: str, measure_path: str, output: str, checkpoint: str,
                 heartbeat_dir: str, grace: str = GRACE, within: dt.timedelta = WINDOW,
                 schemas: tuple | None = None) -> None:
@@ -89,12 +96,23 @@ def device_measure_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     beats = f"{out_dir}/heartbeat"
     device_schema = spark.read.parquet(device_path).schema
     measure_schema = spark.read.parquet(measure_path).schema
-    spark.createDataFrame([], device_schema).write.parquet(f"{beats}/device")
-    spark.createDataFrame([], measure_schema).write.parquet(f"{beats}/measure")
+    prepare_heartbeats(spark, beats, device_schema, measure_schema)
     args = (spark, device_path, measure_path, f"{out_dir}/output", f"{out_dir}/checkpoint", beats)
     schemas = (device_schema, measure_schema)
     join_stream(*args, schemas=schemas)
-    _heartbeat(spark, device_schema, "measure_id", f"{beats}/device/end")
-    _heartbeat(spark, measure_schema, "measure_id", f"{beats}/measure/end")
-    join_stream(*args, schemas=schemas)
+    close_windows(spark, beats, device_schema, measure_schema, lambda: join_stream(*args, schemas=schemas))
     return read_joined(spark, f"{out_dir}/output")
+
+
+def close_windows(spark: SparkSession, beats: str, device_schema, measure_schema, run) -> None:
+    """Advance both watermarks past every window and let the join emit what it still holds.
+
+    The heartbeat moves both watermarks in one micro-batch; the run then ends
+    with Spark's no-data batch, which evicts every window the new watermark has
+    passed and emits the unmatched reports, null-padded.  (A restarted query
+    resumes with the watermark its last batch used, so the heartbeat and the
+    eviction must fall in the same run.)
+    """
+    _heartbeat(spark, device_schema, "measure_id", f"{beats}/device/end", HEARTBEAT_TIME)
+    _heartbeat(spark, measure_schema, "measure_id", f"{beats}/measure/end", HEARTBEAT_TIME)
+    run()

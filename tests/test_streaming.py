@@ -72,13 +72,10 @@ def test_join_stream_equals_batch_join(spark, data_root, tmp_path):
     beats = str(tmp_path / "beats")
     dschema = spark.read.parquet(device_path).schema
     mschema = spark.read.parquet(measure_path).schema
-    spark.createDataFrame([], dschema).write.parquet(beats + "/device")
-    spark.createDataFrame([], mschema).write.parquet(beats + "/measure")
+    device_join.prepare_heartbeats(spark, beats, dschema, mschema)
     args = (spark, device_path, measure_path, str(tmp_path / "out"), str(tmp_path / "cp"), beats)
     join_stream(*args)
-    device_join._heartbeat(spark, dschema, "measure_id", beats + "/device/end")
-    device_join._heartbeat(spark, mschema, "measure_id", beats + "/measure/end")
-    join_stream(*args)
+    device_join.close_windows(spark, beats, dschema, mschema, lambda: join_stream(*args))
     got = sorted(map(tuple, read_joined(spark, str(tmp_path / "out")).collect()), key=str)
     batch = device_measure_pairs(spark.read.parquet(device_path), spark.read.parquet(measure_path))
     assert got == sorted(map(tuple, batch.collect()), key=str)
@@ -107,3 +104,26 @@ def test_sync_stream_equals_batch_sync(spark, data_root):
     streamed = sorted(map(tuple, telemetry_sync_stream(spark, data_dir).collect()), key=str)
     batch = sorted(map(tuple, telemetry_table_sync(spark, data_dir).collect()), key=str)
     assert streamed == batch
+
+
+def test_join_stream_emits_unmatched_reports_at_the_end_of_input(spark, tmp_path):
+    import datetime as dt
+
+    # Made-up reports and measurements; the last report has no measurement in its window.
+    t = dt.datetime(2025, 3, 31, 22, 0)
+    device = spark.createDataFrame(
+        [("a", "n", 1, t), ("b", "n", 2, t + dt.timedelta(minutes=50)), ("c", "n", 3, t + dt.timedelta(minutes=59)),
+         ("d", "n", None, t)],
+        "device_id string, device_name string, measure_id long, created_at timestamp_ntz")
+    measure = spark.createDataFrame([(1, t + dt.timedelta(minutes=30)), (2, t - dt.timedelta(hours=3))],
+                                    "measure_id long, created_at timestamp_ntz")
+    device.write.parquet(str(tmp_path / "device"))
+    measure.write.parquet(str(tmp_path / "measure"))
+    beats = str(tmp_path / "beats")
+    device_join.prepare_heartbeats(spark, beats, device.schema, measure.schema)
+    args = (spark, str(tmp_path / "device"), str(tmp_path / "measure"), str(tmp_path / "out"), str(tmp_path / "cp"),
+            beats)
+    join_stream(*args)
+    device_join.close_windows(spark, beats, device.schema, measure.schema, lambda: join_stream(*args))
+    got = sorted((r["device_id"], r["m_measure_id"]) for r in read_joined(spark, str(tmp_path / "out")).collect())
+    assert got == [("a", 1), ("b", None), ("c", None), ("d", None)]

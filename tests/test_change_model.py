@@ -70,7 +70,7 @@ def close(a, b):
     return a == b
 
 
-@pytest.fixture(params=["odd", "sf0.01"])
+@pytest.fixture(params=["odd", "sf0.01", "sf0.1"])
 def data_dir(request, data_root):
     return os.path.join(data_root, request.param)
 

@@ -26,6 +26,7 @@ from logweave.sinks import keyed
 from logweave.sinks.logs import write_log
 from logweave.sources.ingest import TimestampPoller, bulk_copy, poll_increasing_id, row_json
 from logweave.sources.tables import MEASURE_VALUES, TABLE_NAMES, TELEMETRY_TABLES, read_table
+from logweave.streaming.avro_copy import copy_to_avro, read_avro
 
 JOIN_WINDOW = dt.timedelta(hours=1)   # device and measure rows match when this close in time
 FAULT = -999.0                        # sensor-fault sentinel in measurements
@@ -256,15 +257,11 @@ def json_log_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.withColumn("created_at", millis_to_ntz(F.col("created_at")))
 
 
-AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
-
-
 def avro_transcode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Device rows rewritten as Avro files and read back unchanged."""
-    path = job_dir(spark, "avro_transcode")
-    device = table(spark, data_dir, "device")
-    device.write.format(AVRO_FORMAT).mode("errorifexists").save(path)
-    return spark.read.format(AVRO_FORMAT).load(path).select(*device.columns)
+    """Device rows streamed into an Avro copy and read back unchanged."""
+    out_dir = job_dir(spark, "avro_transcode")
+    copy_to_avro(spark, f"{data_dir}/device.parquet", f"{out_dir}/avro", f"{out_dir}/checkpoint")
+    return read_avro(spark, f"{out_dir}/avro", TELEMETRY_TABLES["device"][1])
 
 
 # ---- jobs: ingestion ---------------------------------------------------------------------------

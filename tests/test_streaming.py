@@ -127,3 +127,17 @@ def test_join_stream_emits_unmatched_reports_at_the_end_of_input(spark, tmp_path
     device_join.close_windows(spark, beats, device.schema, measure.schema, lambda: join_stream(*args))
     got = sorted((r["device_id"], r["m_measure_id"]) for r in read_joined(spark, str(tmp_path / "out")).collect())
     assert got == [("a", 1), ("b", None), ("c", None), ("d", None)]
+
+
+def test_avro_copy_across_restarts_equals_input(spark, data_root, tmp_path):
+    from logweave.streaming.avro_copy import copy_to_avro, read_avro
+
+    path = os.path.join(data_root, "odd", "device.parquet")
+    device = spark.read.parquet(path)
+    parts = device.randomSplit([1.0, 1.0, 1.0], seed=5)
+    source, out, cp = str(tmp_path / "source"), str(tmp_path / "avro"), str(tmp_path / "cp")
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(source)
+        copy_to_avro(spark, source, out, cp)
+    copy = read_avro(spark, out, device.columns)
+    assert copy.exceptAll(device).count() == 0 and device.exceptAll(copy).count() == 0

@@ -79,3 +79,27 @@ def test_appending_to_a_keyed_log_continues_offsets(spark, tmp_path):
         if r["key"] is not None:
             keys.setdefault(r["key"], set()).add(r["partition"])
     assert all(len(p) == 1 for p in keys.values())
+
+
+def test_observed_stage_counts_agree_with_the_aggregate(spark, data_root, monkeypatch):
+    import os
+
+    from logweave import session
+    from logweave.plans import orders
+
+    data_dir = os.path.join(data_root, "odd")
+    folders = []
+    real_job_dir = session.job_dir
+
+    def remember(spark_, job):
+        folders.append(real_job_dir(spark_, job))
+        return folders[-1]
+
+    monkeypatch.setattr(orders, "job_dir", remember)
+    emitted = orders.order_number_stream(spark, data_dir)
+    observed = {r["stage"]: r["records"] for r in spark.read.parquet(folders[-1] + "/stage_counts").collect()}
+    counted = {r["stage"]: r["records"] for r in orders.order_stage_counts(spark, data_dir).collect()}
+    assert observed == {"input": counted["input"], "emitted": counted["emitted"]}
+    assert emitted.count() == counted["emitted"]
+    rejects = spark.read.parquet(folders[-1] + "/rejects").count()
+    assert rejects == counted["rejected"]

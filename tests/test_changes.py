@@ -19,6 +19,7 @@ def _log(spark, rows):
 
 
 def test_json_status(spark):
+    # Values made up for the test, including truncated and corrupted JSON.
     values = ['{"a":1}', "{}", " {\n \"a\": [1] }\n", "[]", "null", '{"a":1', "<p>x</p>", '{"a":1} x',
               '{"a":"\u0001"}', None]
     df = spark.createDataFrame([(v,) for v in values], "v string")
@@ -27,6 +28,8 @@ def test_json_status(spark):
                    "not_json", "tombstone"]
 
 
+# Change records made up for the test: a plain row, an insert, a delete, a tombstone, junk, and an
+# object whose "op" is not a string.
 ENVELOPES = [
     ("pg_topic_measure", "1", '{"measure_id":1,"Ppeak":"12.5","created_at":1704067200000}'),
     ("pg_topic_measure", "2", '{"before":null,"after":{"measure_id":2,"ppeak":3},"op":"c","ts_ms":1}'),

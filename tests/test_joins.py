@@ -6,6 +6,7 @@ from logweave.operators.joins import interval_left_join
 
 
 def test_interval_left_join_boundaries(spark):
+    # Keys and times made up for the test: window edges, a late row, a null key and a null time.
     def t(h, m=0, s=0):
         return dt.datetime(2024, 1, 1, h, m, s)
 

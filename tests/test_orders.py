@@ -4,6 +4,7 @@ import datetime as dt
 
 from logweave.plans.orders import emitted_orders, order_changes, order_table, rejected_orders
 
+# Order events made up for the test, covering every branch of the rule.
 ROWS = [
     (0, "a", "orderNumber-1001"), (1, "b", "orderNumber-1000"), (2, "c", "ordernumber-5000"),
     (3, "a", "orderNumber-999"), (4, "d", "my orderNumber-02000"), (5, "e", "orderNumber--5000"),

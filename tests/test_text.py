@@ -50,6 +50,7 @@ def _log(spark, rows):
 
 
 def test_running_count_golden_output(spark):
+    # Two typed console lines, made up for the test.
     log = _log(spark, [(None, "Hello kafka streams", 0, 0, 0), (None, "Hello world", 0, 1, 1)])
     rows = running_word_counts(log).orderBy("offset", "position").collect()
     assert [(r["word"], r["count"]) for r in rows] == [

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.operators.sizing import DEFAULT_BROADCAST_ROWS, freeze
+from logweave.operators.sizing import DEFAULT_BROADCAST_ROWS, checked_join, freeze
 
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
 CHUNK = "_chunk"
@@ -111,7 +111,7 @@ def running_count(df: DataFrame, keys: list[str], order: list[Column], order_val
     before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     base = freeze(sizes.select(*_partition_cols(keys),
                                F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_base")))
-    out = numbered.join(F.broadcast(base), _partition_cols(keys), "left")
+    out = checked_join(numbered, base, _partition_cols(keys), "left")
     return out.withColumn(name, (F.col("_rn") + F.coalesce(F.col("_base"), F.lit(0))).cast("long")).drop(
         "_rn", "_base", CHUNK, *_extra(keys, keys_in))
 
@@ -135,7 +135,7 @@ def running_max_before(df: DataFrame, keys: list[str], order_value: Column, valu
     maxima = parts.where(F.col(CHUNK) > 0).groupBy(*_partition_cols(keys)).agg(F.max("_val").alias("_cmax"))
     before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     base = freeze(maxima.select(*_partition_cols(keys), F.max("_cmax").over(before).alias("_base")))
-    out = inner.join(F.broadcast(base), _partition_cols(keys), "left")
+    out = checked_join(inner, base, _partition_cols(keys), "left")
     return out.withColumn(name, F.greatest("_inner", "_base")).drop(
         "_inner", "_base", "_ov", "_val", CHUNK, *_extra(keys, keys_in))
 
@@ -165,7 +165,7 @@ def previous_values(df: DataFrame, keys: list[str], order: list[Column], order_v
         F.max_by(F.struct(*columns), order_struct).alias("_last"))
     before = Window.partitionBy(*keys).orderBy(CHUNK)
     carry = freeze(last.select(*_partition_cols(keys), F.lag("_last").over(before).alias("_carry")))
-    out = out.join(F.broadcast(carry), _partition_cols(keys), "left")
+    out = checked_join(out, carry, _partition_cols(keys), "left")
     first = (F.col("_pos") == 1) & F.col("_carry").isNotNull()
     for c in columns:
         out = out.withColumn(prefix + c, F.when(first, F.col("_carry")[c]).otherwise(F.col(prefix + c)))

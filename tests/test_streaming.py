@@ -141,3 +141,19 @@ def test_avro_copy_across_restarts_equals_input(spark, data_root, tmp_path):
         copy_to_avro(spark, source, out, cp)
     copy = read_avro(spark, out, device.columns)
     assert copy.exceptAll(device).count() == 0 and device.exceptAll(copy).count() == 0
+
+
+def test_declared_stream_decodes_a_streaming_log_like_the_batch_job(spark, data_root, tmp_path):
+    from logweave.operators.changes import decode_columns, unwrap
+    from logweave.plans.changes import DEVICE_COLUMNS, declared_device_stream
+    from logweave.sources.logs import read_log_stream
+    from logweave.streaming.runs import run_available
+
+    data_dir = os.path.join(data_root, "odd")
+    log = read_log_stream(spark, os.path.join(data_dir, "change_log.parquet"))
+    rows = unwrap(log.where(F.col("topic") == "pg_topic_device"))
+    typed = rows.select("partition", "offset", "timestamp", *decode_columns(rows, DEVICE_COLUMNS))
+    out = str(tmp_path / "typed")
+    run_available(typed.writeStream.format("parquet").option("path", out), str(tmp_path / "cp"))
+    streamed = sorted(map(tuple, spark.read.parquet(out).collect()), key=str)
+    assert streamed == sorted(map(tuple, declared_device_stream(spark, data_dir).collect()), key=str)

@@ -157,3 +157,19 @@ def test_declared_stream_decodes_a_streaming_log_like_the_batch_job(spark, data_
     run_available(typed.writeStream.format("parquet").option("path", out), str(tmp_path / "cp"))
     streamed = sorted(map(tuple, spark.read.parquet(out).collect()), key=str)
     assert streamed == sorted(map(tuple, declared_device_stream(spark, data_dir).collect()), key=str)
+
+
+def test_order_filter_stream_equals_batch_across_restarts(spark, data_root, tmp_path):
+    from logweave.plans.orders import emitted_orders, rejected_orders
+    from logweave.streaming.order_stream import filter_orders, read_output
+
+    path = os.path.join(data_root, "odd", "order_log.parquet")
+    folders = _split_by_time(spark, path, str(tmp_path / "parts"))
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    _feed(spark, folders, source, lambda: filter_orders(spark, source, out, str(tmp_path / "cp")))
+    log = read_log(spark, path)
+    for kind, batch in (("emitted", emitted_orders(log)), ("rejects", rejected_orders(log))):
+        streamed = read_output(spark, out, kind)
+        assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0, kind
+    totals = read_output(spark, out, "stage_counts").agg(F.sum("input"), F.sum("emitted")).first()
+    assert totals[0] == log.count() and totals[1] == emitted_orders(log).count()

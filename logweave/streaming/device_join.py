@@ -27,8 +27,8 @@ from logweave.session import job_dir, make_dirs
 from logweave.sources.logs import parquet_stream
 from logweave.streaming.runs import run_available, use_rocksdb_state
 
-WINDOW = dt.timedelta(hours=1)
-GRACE = "15 minutes"
+WINDOW = dt.timedelta(hours=1)   # reports and measurements match when this close in time
+GRACE = "15 minutes"             # lateness allowed before windows close
 HEARTBEAT_KEY = -(2 ** 63)              # reserved measure id of end-of-input heartbeat rows
 HEARTBEAT_TIME = dt.datetime(9999, 1, 1)
 OUTPUT_COLUMNS = ["device_id", "device_name", "d_measure_id"]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.plans.orders import classify_orders
+from logweave.session import job_dir
 from logweave.sources.logs import read_log_stream
 from logweave.streaming.runs import run_available
 
@@ -43,3 +44,11 @@ def filter_orders(spark: SparkSession, source: str, output: str, checkpoint: str
 def read_output(spark: SparkSession, output: str, kind: str) -> DataFrame:
     """All batches of one output log (``emitted``, ``rejects`` or ``stage_counts``)."""
     return spark.read.parquet(f"{output}/{kind}").drop("batch_id")
+
+
+def order_number_stream_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order log filtered by a restartable stream; a second run finds nothing new."""
+    out_dir = job_dir(spark, "order_number_stream_live")
+    for _ in range(2):
+        filter_orders(spark, f"{data_dir}/order_log.parquet", f"{out_dir}/output", f"{out_dir}/checkpoint")
+    return read_output(spark, f"{out_dir}/output", "emitted")

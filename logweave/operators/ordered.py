@@ -79,6 +79,13 @@ def with_chunks(df: DataFrame, keys: list[str], order_value: Column,
     n_hot = hot.count()
     side = F.broadcast(hot) if n_hot <= broadcast_rows else hot
     joined = staged.join(side, keys, "left")
+    if sample is not None:
+        cell_map = _cell_map(source, hot, keys)
+        with_cell = joined.withColumn("_cell", _cell_of(F.col(_ORDER_VALUE), GRID_CELLS))
+        mapped = checked_join(with_cell, cell_map, [*keys, "_cell"], "left", max_rows=broadcast_rows)
+        chunk = F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(F.col("_mapped")).cast("long")
+        return mapped.withColumn(CHUNK, chunk).drop("_lo", "_hi", "_splits", "_cell", "_mapped",
+                                                   _ORDER_VALUE), hot
     span = (F.col("_hi") - F.col("_lo") + 1).cast("double")
     raw = F.floor((F.col(_ORDER_VALUE) - F.col("_lo")).cast("double") / span * F.col("_splits"))
     # Ordinary keys keep chunk 0.  A hot key's chunks start at 1; null order values sort
@@ -89,6 +96,36 @@ def with_chunks(df: DataFrame, keys: list[str], order_value: Column,
     return joined.withColumn(CHUNK, chunk).drop("_lo", "_hi", "_splits", _ORDER_VALUE), hot
 
 
+GRID_CELLS = 16_384  # cells per hot key when chunk bounds come from a sample's histogram
+
+
+def _cell_of(value: Column, cells: int) -> Column:
+    """The grid cell of an order value within its key's [lo, hi] (null values in cell 0)."""
+    span = (F.col("_hi") - F.col("_lo") + 1).cast("double")
+    raw = F.floor((value - F.col("_lo")).cast("double") / span * cells)
+    return F.when(value.isNull(), F.lit(0)).otherwise(F.least(F.greatest(raw, F.lit(0)), F.lit(cells - 1))).cast(
+        "long")
+
+
+def _cell_map(sample: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+    """Per hot key and grid cell, the chunk it belongs to, so chunks hold equal shares of the sample.
+
+    Chunk numbers never decrease along the cells, so chunks stay contiguous in
+    the order; a burst inside one cell still lands in one chunk.
+    """
+    counted = (sample.join(F.broadcast(hot), keys, "inner")
+               .select(*keys, _cell_of(F.col(_ORDER_VALUE), GRID_CELLS).alias("_cell"))
+               .groupBy(*keys, "_cell").agg(F.count(F.lit(1)).alias("_c")))
+    grid = hot.select(*keys, "_splits", F.explode(F.sequence(F.lit(0), F.lit(GRID_CELLS - 1))).alias("_cell"))
+    grid = grid.withColumn("_cell", F.col("_cell").cast("long"))
+    dense = grid.join(counted, [*keys, "_cell"], "left").fillna(0, subset=["_c"])
+    before = Window.partitionBy(*keys).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
+    share = F.coalesce(F.sum("_c").over(before), F.lit(0)) / F.greatest(F.sum("_c").over(whole), F.lit(1))
+    mapped = F.least(F.floor(share * F.col("_splits")), F.col("_splits") - 1) + 1
+    return freeze(dense.select(*keys, "_cell", mapped.cast("long").alias("_mapped")))
+
+
 def running_count(df: DataFrame, keys: list[str], order: list[Column], order_value: Column,
                   name: str = "count", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
                   sample: tuple[DataFrame, float] | None = None) -> DataFrame:

@@ -39,6 +39,13 @@ def _layout(chunked: DataFrame, keys: list[str], hot: DataFrame | None) -> tuple
     return chunked.repartition(*_partition_cols(keys)), _partition_cols(keys)
 
 
+def _sample_of(df: DataFrame, fraction: float | None) -> tuple[DataFrame, float] | None:
+    """A random sample of the rows for planning the chunks (``None`` keeps the exact pass)."""
+    if fraction is None or fraction >= 1.0:
+        return None
+    return df.sample(fraction=fraction, seed=29), fraction
+
+
 def _keyed(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
     """A global order (no keys) is treated as one key holding every row."""
     if keys:
@@ -154,7 +161,8 @@ def running_count(df: DataFrame, keys: list[str], order: list[Column], order_val
 
 
 def running_max_before(df: DataFrame, keys: list[str], order_value: Column, value: Column,
-                       name: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                       name: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                       sample_fraction: float | None = None) -> DataFrame:
     """Add ``name``: the largest ``value`` among rows of the same key with a strictly smaller order value.
 
     Rows sharing an order value (copies at one offset) do not see each other.
@@ -163,7 +171,8 @@ def running_max_before(df: DataFrame, keys: list[str], order_value: Column, valu
     keys_in = keys
     df, keys = _keyed(df, keys)
     staged = df.withColumn("_ov", order_value.cast("long")).withColumn("_val", value)
-    chunked, hot = with_chunks(staged, keys, F.col("_ov"), rows_per_chunk)
+    chunked, hot = with_chunks(staged, keys, F.col("_ov"), rows_per_chunk,
+                               sample=_sample_of(staged, sample_fraction))
     parts, window_cols = _layout(chunked, keys, hot)
     w = Window.partitionBy(*window_cols).orderBy("_ov").rangeBetween(Window.unboundedPreceding, -1)
     inner = parts.withColumn("_inner", F.max("_val").over(w))
@@ -177,9 +186,10 @@ def running_max_before(df: DataFrame, keys: list[str], order_value: Column, valu
         "_inner", "_base", "_ov", "_val", CHUNK, *_extra(keys, keys_in))
 
 
-def previous_values(df: DataFrame, keys: list[str], order: list[Column], order_value: Column,
+def previous_values(df: DataFrame, keys: list[str], order: list[str], order_value: Column,
                     columns: list[str], prefix: str = "prev_",
-                    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                    sample_fraction: float | None = None) -> DataFrame:
     """Add ``prefix + c`` for each column: its value on the previous row of the key in ``order``.
 
     ``order`` holds column names, ascending with nulls first.  ``_has_prev``
@@ -187,7 +197,7 @@ def previous_values(df: DataFrame, keys: list[str], order: list[Column], order_v
     """
     keys_in = keys
     df, keys = _keyed(df, keys)
-    chunked, hot = with_chunks(df, keys, order_value, rows_per_chunk)
+    chunked, hot = with_chunks(df, keys, order_value, rows_per_chunk, sample=_sample_of(df, sample_fraction))
     parts, window_cols = _layout(chunked, keys, hot)
     w = Window.partitionBy(*window_cols).orderBy(*[F.col(o).asc_nulls_first() for o in order])
     out = parts.withColumn("_pos", F.row_number().over(w))

@@ -22,11 +22,12 @@ def key_partition(key: Column, partitions: int, fallback: list[Column]) -> Colum
         F.pmod(F.xxhash64(*fallback), F.lit(partitions))).cast("int")
 
 
-def repartition_log(log: DataFrame, partitions: int) -> DataFrame:
+def repartition_log(log: DataFrame, partitions: int, sample_fraction: float = 0.05) -> DataFrame:
     """Re-key a log into ``partitions`` partitions; offsets renumbered 0, 1, ... per partition."""
     staged = log.withColumn("_new_partition", key_partition(F.col("key"), partitions,
                                                              [F.col("partition"), F.col("offset")]))
     numbered = running_count(staged, ["_new_partition"], [F.col(c) for c in ORDER_COLUMNS],
-                             F.unix_micros("timestamp"), name="_n")
+                             F.unix_micros("timestamp"), name="_n",
+                             sample=(staged.sample(fraction=sample_fraction, seed=31), sample_fraction))
     return numbered.select("key", "value", F.col("_new_partition").alias("partition"),
                            (F.col("_n") - 1).alias("offset"), "timestamp")

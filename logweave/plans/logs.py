@@ -12,6 +12,7 @@ from logweave.operators.sizing import checked_join, freeze
 from logweave.sources.logs import LOG_COLUMNS, read_log, union_logs
 
 GRACE = dt.timedelta(minutes=15)  # allowed lateness of the telemetry join
+PLANNING_SAMPLE = 0.05             # share of rows used to find and split hot keys (every row is processed)
 REPLAY_FROM = dt.datetime(2025, 3, 15, tzinfo=dt.timezone.utc)
 
 
@@ -54,7 +55,8 @@ def late_against_watermark(log: DataFrame, grace: dt.timedelta = GRACE,
     Adds ``watermark`` and ``behind_ms`` (whole milliseconds, rounded down).
     """
     grace_us = int(grace.total_seconds() * 1_000_000)
-    seen = running_max_before(log, list(keys), F.col(order), F.unix_micros(time), "_max_before")
+    seen = running_max_before(log, list(keys), F.col(order), F.unix_micros(time), "_max_before",
+                              sample_fraction=PLANNING_SAMPLE)
     late = seen.where(F.col(time) < F.timestamp_micros(F.col("_max_before") - grace_us))
     return late.select(
         *log.columns,

@@ -20,7 +20,7 @@ from logweave.operators.latest import latest_by_key
 from logweave.operators.ordered import previous_values
 from logweave.operators.records import extract_key_field, route_by_regex, value_to_key
 from logweave.operators.sizing import checked_join
-from logweave.plans.logs import late_against_watermark
+from logweave.plans.logs import PLANNING_SAMPLE, late_against_watermark
 from logweave.session import job_dir
 from logweave.sinks import keyed
 from logweave.sinks.logs import write_log
@@ -130,7 +130,8 @@ def device_setting_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     device = table(spark, data_dir, "device").where(F.col("device_id").isNotNull() & F.col("created_at").isNotNull())
     cols = ["ventilation_settings_id", "alarm_settings_id"]
     seq = previous_values(device.select("device_id", "created_at", *cols), ["device_id"],
-                          ["created_at", *cols], ntz_epoch_micros(F.col("created_at")), cols)
+                          ["created_at", *cols], ntz_epoch_micros(F.col("created_at")), cols,
+                          sample_fraction=PLANNING_SAMPLE)
     changed = F.col("_has_prev") & (
         ~F.col("prev_ventilation_settings_id").eqNullSafe(F.col("ventilation_settings_id"))
         | ~F.col("prev_alarm_settings_id").eqNullSafe(F.col("alarm_settings_id")))
@@ -391,7 +392,7 @@ def device_report_gaps(spark: SparkSession, data_dir: str, silence: dt.timedelta
     """
     device = table(spark, data_dir, "device").where(F.col("device_id").isNotNull() & F.col("created_at").isNotNull())
     seq = previous_values(device.select("device_id", "created_at"), ["device_id"], ["created_at"],
-                          ntz_epoch_micros(F.col("created_at")), ["created_at"])
+                          ntz_epoch_micros(F.col("created_at")), ["created_at"], sample_fraction=PLANNING_SAMPLE)
     gap = F.when(F.col("_has_prev"), (ntz_epoch_micros(F.col("created_at"))
                                       - ntz_epoch_micros(F.col("prev_created_at"))) / 1_000_000)
     return seq.groupBy("device_id").agg(

@@ -70,3 +70,19 @@ def test_running_word_counts_with_forced_chunks_match_plain(spark, data_root):
     chunked = running_word_counts(log, rows_per_chunk=500)
     plain = running_word_counts(log, rows_per_chunk=10 ** 12, sample_fraction=None)
     assert chunked.exceptAll(plain).count() == 0 and plain.exceptAll(chunked).count() == 0
+
+
+def test_sampled_running_max_and_previous_values_match_windows(spark):
+    df = _rows(spark).where(F.col("t").isNotNull())
+    chunked = running_max_before(df, ["k"], F.col("t"), F.col("v"), "m", rows_per_chunk=4, sample_fraction=0.5)
+    w = Window.partitionBy("k").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
+    plain = df.withColumn("m", F.max("v").over(w))
+    key = ["k", "t", "s", "v", "m"]
+    assert sorted(map(tuple, chunked.select(key).collect()), key=str) == \
+        sorted(map(tuple, plain.select(key).collect()), key=str)
+    data = [("d", i, i % 4 if i % 5 else None) for i in range(50)]
+    seq = spark.createDataFrame(data, "k string, t long, v long")
+    got = previous_values(seq, ["k"], ["t", "v"], F.col("t"), ["v"], rows_per_chunk=3, sample_fraction=0.5)
+    lag = seq.withColumn("prev_v", F.lag("v").over(Window.partitionBy("k").orderBy("t", "v")))
+    assert sorted(map(tuple, got.select("k", "t", "v", "prev_v").collect()), key=str) == \
+        sorted(map(tuple, lag.select("k", "t", "v", "prev_v").collect()), key=str)

@@ -88,7 +88,7 @@ def with_chunks(df: DataFrame, keys: list[str], order_value: Column,
     joined = staged.join(side, keys, "left")
     if sample is not None:
         cell_map = _cell_map(source, hot, keys)
-        with_cell = joined.withColumn("_cell", _cell_of(F.col(_ORDER_VALUE), GRID_CELLS))
+        with_cell = joined.withColumn("_cell", _cell_of(F.col(_ORDER_VALUE), _cells_per_key()))
         mapped = checked_join(with_cell, cell_map, [*keys, "_cell"], "left", max_rows=broadcast_rows)
         chunk = F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(F.col("_mapped")).cast("long")
         return mapped.withColumn(CHUNK, chunk).drop("_lo", "_hi", "_splits", "_cell", "_mapped",
@@ -103,15 +103,19 @@ def with_chunks(df: DataFrame, keys: list[str], order_value: Column,
     return joined.withColumn(CHUNK, chunk).drop("_lo", "_hi", "_splits", _ORDER_VALUE), hot
 
 
-GRID_CELLS = 16_384  # cells per hot key when chunk bounds come from a sample's histogram
+GRID_CELLS = 16_384    # most histogram cells per hot key when chunk bounds come from a sample
+CELLS_PER_CHUNK = 64   # histogram cells per chunk, the resolution of chunk bounds
 
 
-def _cell_of(value: Column, cells: int) -> Column:
+def _cells_per_key() -> Column:
+    return F.least(F.col("_splits") * CELLS_PER_CHUNK, F.lit(GRID_CELLS))
+
+
+def _cell_of(value: Column, cells: Column) -> Column:
     """The grid cell of an order value within its key's [lo, hi] (null values in cell 0)."""
     span = (F.col("_hi") - F.col("_lo") + 1).cast("double")
     raw = F.floor((value - F.col("_lo")).cast("double") / span * cells)
-    return F.when(value.isNull(), F.lit(0)).otherwise(F.least(F.greatest(raw, F.lit(0)), F.lit(cells - 1))).cast(
-        "long")
+    return F.when(value.isNull(), F.lit(0)).otherwise(F.least(F.greatest(raw, F.lit(0)), cells - 1)).cast("long")
 
 
 def _cell_map(sample: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
@@ -121,9 +125,9 @@ def _cell_map(sample: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
     the order; a burst inside one cell still lands in one chunk.
     """
     counted = (sample.join(F.broadcast(hot), keys, "inner")
-               .select(*keys, _cell_of(F.col(_ORDER_VALUE), GRID_CELLS).alias("_cell"))
+               .select(*keys, _cell_of(F.col(_ORDER_VALUE), _cells_per_key()).alias("_cell"))
                .groupBy(*keys, "_cell").agg(F.count(F.lit(1)).alias("_c")))
-    grid = hot.select(*keys, "_splits", F.explode(F.sequence(F.lit(0), F.lit(GRID_CELLS - 1))).alias("_cell"))
+    grid = hot.select(*keys, "_splits", F.explode(F.sequence(F.lit(0), _cells_per_key() - 1)).alias("_cell"))
     grid = grid.withColumn("_cell", F.col("_cell").cast("long"))
     dense = grid.join(counted, [*keys, "_cell"], "left").fillna(0, subset=["_c"])
     before = Window.partitionBy(*keys).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)

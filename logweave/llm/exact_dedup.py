@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.tables import keep
+from logweave.llm.tables import join_groups, keep
 
 _BLOCK_BITS = 32_768  # of one value of bitmap_construct_agg
 _BITS_PER_ROW = 16
@@ -98,7 +98,8 @@ def copy_groups(documents: DataFrame, max_filter_bits: int = 1 << 29) -> DataFra
         F.lit(True).alias("kept"), F.col("digest").alias("text_sha256"),
     )
     possible = flagged.where("may_repeat")
-    grouped = possible.join(_first(possible, "row"), "digest", "left").select(
+    groups = keep(_first(possible, "row"), "copy_groups")
+    grouped = join_groups(possible, groups, "digest", "group_size", "left").select(
         "doc_id", F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
         F.coalesce(F.col("row") == F.col("first.row"), F.lit(True)).alias("kept"),

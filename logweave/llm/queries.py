@@ -5,10 +5,10 @@ Each function takes ``(spark, data_dir)`` and covers its whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import decontamination, exact_dedup
+from logweave.llm import decontamination, exact_dedup, license_rules, mixing, near_duplicates, url_rules
 from logweave.llm.tables import read_table
 
 
@@ -22,3 +22,48 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts and the one that stays."""
     return exact_dedup.copy_groups(read_table(spark, data_dir, "documents"))
+
+
+def similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of texts that share most of their five-word sequences."""
+    return near_duplicates.similarity_classes(read_table(spark, data_dir, "documents"))
+
+
+#: Hosts and paths that the page filter allows or blocks.
+PAGE_RULES = [
+    url_rules.Rule("allow", "org", "/"),
+    url_rules.Rule("block", "example.org", "/es/"),
+    url_rules.Rule("block", "example.org", "/en/1"),
+    url_rules.Rule("allow", "com", "/fr/"),
+    url_rules.Rule("block", "com", "/de/"),
+]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, and by which rule."""
+    return url_rules.judge_pages(read_table(spark, data_dir, "pages"), PAGE_RULES)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states."""
+    return license_rules.find_licenses(read_table(spark, data_dir, "documents"))
+
+
+#: Target weights of the training mixture; values that are not listed weigh 1.
+MIXTURE = {
+    "domain": {"crawl": 0.4, "forums": 0.1, "news": 0.2, "books": 0.3},
+    "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15},
+}
+
+
+def source_tree() -> dict[str, Column]:
+    """Domain, language and source of a document; sources are numbered by domain, five each."""
+    number = F.regexp_extract("source", "(\\d+)$", 1).try_cast("int")
+    domain = F.when(number < 5, "crawl").when(number < 10, "forums").when(number < 15, "news").otherwise("books")
+    return {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
+
+
+def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents of the training mixture, once for each epoch that takes them."""
+    mixed = mixing.mix(read_table(spark, data_dir, "documents"), source_tree(), MIXTURE)
+    return mixed.select("doc_id", "lang", "source", "epoch", mixing.count_tokens(F.col("text")).alias("n_tokens"))

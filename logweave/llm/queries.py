@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import decontamination, exact_dedup, license_rules, mixing, near_duplicates, url_rules
+from logweave.llm import decontamination, exact_dedup, license_rules, mixing, near_duplicates, repeated_passages, url_rules
 from logweave.llm.tables import read_table
 
 
@@ -67,3 +67,9 @@ def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents of the training mixture, once for each epoch that takes them."""
     mixed = mixing.mix(read_table(spark, data_dir, "documents"), source_tree(), MIXTURE)
     return mixed.select("doc_id", "lang", "source", "epoch", mixing.count_tokens(F.col("text")).alias("n_tokens"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document earlier ones hold too, with a digest of the rest."""
+    left = repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import decontamination, exact_dedup, license_rules, mixing, near_duplicates, repeated_passages, url_rules
+from logweave.llm import decontamination, exact_dedup, license_rules, mixing, near_duplicates, quality, repeated_passages, toxicity, url_rules
+from logweave.llm.labels import fold
 from logweave.llm.tables import read_table
 
 
@@ -73,3 +74,19 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document earlier ones hold too, with a digest of the rest."""
     left = repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of each document; a third of them takes no part in the fitting."""
+    documents, held_out = read_table(spark, data_dir, "documents"), fold(F.col("doc_id"), 3) == 1
+    model = quality.fit_quality(documents, read_table(spark, data_dir, "labels"), held_out)
+    scored = documents.select("doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity score of each document; a quarter of them takes no part in the fitting."""
+    documents, held_out = read_table(spark, data_dir, "documents"), fold(F.col("doc_id"), 4) == 2
+    model = toxicity.fit_toxicity(documents, read_table(spark, data_dir, "labels"), held_out)
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import decontamination, exact_dedup, license_rules, mixing, near_duplicates, quality, repeated_passages, toxicity, url_rules
+from logweave.llm import decontamination, exact_dedup, language_model, license_rules, mixing, near_duplicates, quality, repeated_passages, toxicity, url_rules
 from logweave.llm.labels import fold
 from logweave.llm.tables import read_table
 
@@ -90,3 +90,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(documents, read_table(spark, data_dir, "labels"), held_out)
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log-probability of each document; a seventh of them takes no part in the training."""
+    documents, held_out = read_table(spark, data_dir, "documents"), fold(F.col("doc_id"), 7) == 2
+    scored = language_model.score_texts(documents, ~held_out)
+    return scored.select("doc_id", (fold(F.col("doc_id"), 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -33,12 +33,12 @@ def _cells(digest: Column, blocks: int) -> tuple[Column, Column]:
     return F.pmod(F.xxhash64(digest, F.lit("block")), F.lit(blocks)), F.array_distinct(F.array(*cells))
 
 
-def repeated_cells(digests: DataFrame, blocks: int) -> DataFrame:
-    """The Bloom filter: per block, a bitmap of the cells that more than one row hits."""
+def repeated_cells(digests: DataFrame, blocks: int, least: int = 2) -> DataFrame:
+    """The Bloom filter: per block, a bitmap of the cells that at least ``least`` rows hit."""
     block, cells = _cells(F.col("digest"), blocks)
     return (
         digests.select(block.alias("block"), F.explode(cells).alias("cell"))
-        .groupBy("block", "cell").count().where("count > 1")
+        .groupBy("block", "cell").count().where(F.col("count") >= least)
         .groupBy("block").agg(F.bitmap_construct_agg("cell").alias("bits"))
     )
 
@@ -59,7 +59,8 @@ def with_repeat_flag(rows: DataFrame, filter_blocks: DataFrame, blocks: int) ->
     )
 
 
-def _filter_blocks(rows: int, max_filter_bits: int) -> int:
+def filter_size(rows: int, max_filter_bits: int = 1 << 29) -> int:
+    """Blocks of a filter for ``rows`` keys."""
     return max(1, min(rows * _BITS_PER_ROW, max_filter_bits) // _BLOCK_BITS)
 
 
@@ -91,7 +92,7 @@ def copy_groups(documents: DataFrame, max_filter_bits: int = 1 << 29) -> DataFra
         ),
         "text_digests",
     )
-    blocks = _filter_blocks(rows.count(), max_filter_bits)
+    blocks = filter_size(rows.count(), max_filter_bits)
     flagged = with_repeat_flag(rows, keep(repeated_cells(rows, blocks), "repeated_cells"), blocks)
     alone = flagged.where("not may_repeat").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
@@ -118,7 +119,7 @@ def drop_copies(documents: DataFrame, max_filter_bits: int = 1 << 29) -> DataFra
                          F.length(F.coalesce("text", F.lit(""))).alias("n_chars")),
         "text_digests",
     )
-    blocks = _filter_blocks(digests.count(), max_filter_bits)
+    blocks = filter_size(digests.count(), max_filter_bits)
     cells = keep(repeated_cells(digests, blocks), "repeated_cells")
     groups = keep(
         _first(with_repeat_flag(digests, cells, blocks).where("may_repeat"))

@@ -176,6 +176,14 @@ def _feature_sets(characters: CharacterModel):
     return sets
 
 
+def _places(known: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Where those of ``found`` that are in the sorted ``known`` stand in it."""
+    if not len(known):
+        return np.zeros(0, np.int32)
+    place = np.minimum(np.searchsorted(known, found), len(known) - 1)
+    return place[known[place] == found].astype(np.int32)
+
+
 def train(sample: DataFrame, steps: int = 1000, rate: float = 0.5, penalty: float = 1e-3) -> ToxicityModel:
     """Fit the model to ``text, label``, a sample that fits one machine.
 
@@ -186,9 +194,12 @@ def train(sample: DataFrame, steps: int = 1000, rate: float = 0.5, penalty: floa
     rows = sample.select("label", F.arrow_udf(_feature_sets(characters), "binary")(F.coalesce("text", F.lit(""))).alias("found")).toArrow()
     labels = rows["label"].to_numpy().astype(float)
     sets = [np.frombuffer(x, np.uint64) for x in rows["found"].to_pylist()]
-    values, text = np.concatenate([np.zeros(0, np.uint64), *sets]), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    known, index, count = np.unique(values, return_inverse=True, return_counts=True)
-    toxic = np.bincount(index, labels[text], len(known)) if len(known) else np.zeros(0)
+    del rows
+    known = np.unique(np.concatenate([np.zeros(0, np.uint64), *[x for x, label in zip(sets, labels) if label]]))
+    found = [_places(known, x) for x in sets]
+    index, text = np.concatenate([np.zeros(0, np.int32), *found]), np.repeat(np.arange(len(sets), dtype=np.int32), [len(x) for x in found])
+    count, toxic = np.bincount(index, minlength=len(known)), np.bincount(index, labels[text], len(known))
+    del sets, found
     marks = np.flatnonzero((count >= 2) & (toxic > 0.5 * count))
     marks = np.sort(marks[np.argsort(-toxic[marks], kind="stable")[:FEATURES]])
     place = np.full(len(known), -1)

@@ -12,10 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A JSON object must end with "}" followed only by JSON whitespace; the variant
-# parser would otherwise accept trailing text after the first complete value.
-OBJECT_END = r"\}[ \t\n\r]*\z"
-
 NUMBER_TYPES = r"\A(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)\z"
 
 
@@ -24,23 +20,35 @@ def parse_variant(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value.
+
+    The parser ignores what follows the first value, so the text must also fit into an
+    array, as its only element, and into an object.
+    """
+    alone = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.coalesce((F.size(alone) == 1) & inside.isNotNull(), F.lit(False))
+
+
 def object_fields(text: Column) -> Column:
     """The top-level fields of a JSON object as ``map<string, variant>``.
 
     Null when ``text`` is null, is not JSON, or is JSON but not an object.
     """
     parsed = F.try_variant_get(parse_variant(text), "$", "map<string,variant>")
-    return F.when(text.rlike(OBJECT_END), parsed)
+    return F.when(is_json(text), parsed)
 
 
 def json_status(text: Column) -> Column:
     """``tombstone`` (null), ``object``, ``not_object`` (valid JSON of another kind) or ``not_json``."""
     parsed = parse_variant(text)
-    is_obj = F.try_variant_get(parsed, "$", "map<string,variant>").isNotNull() & text.rlike(OBJECT_END)
+    is_obj = F.try_variant_get(parsed, "$", "map<string,variant>").isNotNull()
     return (
         F.when(text.isNull(), F.lit("tombstone"))
+        .when(~is_json(text), F.lit("not_json"))
         .when(is_obj, F.lit("object"))
-        .when(parsed.isNotNull() & ~F.trim(text).startswith("{"), F.lit("not_object"))
+        .when(parsed.isNotNull(), F.lit("not_object"))
         .otherwise(F.lit("not_json"))
     )
 

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Java regular expressions: a run of non-word characters, and such a run at the very end.
+# The second starts only where a run starts and never backtracks, so long runs take linear time.
 SEPARATOR_RUN = r"\W+"
-TRAILING_SEPARATORS = r"\W+\z"
+TRAILING_SEPARATORS = r"(?<!\W)\W++\z"
 
 
 def split_words(text: Column) -> Column:

@@ -19,7 +19,8 @@ def ntz_epoch_micros(ts: Column) -> Column:
 
 def ntz_epoch_millis(ts: Column) -> Column:
     """Epoch milliseconds of a zoneless time read as UTC, rounded down."""
-    return F.floor(ntz_epoch_micros(ts) / 1000).cast("long")
+    micros = ntz_epoch_micros(ts)
+    return F.call_function("div", micros - F.pmod(micros, F.lit(1000)), F.lit(1000))
 
 
 def ntz_to_instant(ts: Column) -> Column:
@@ -47,7 +48,7 @@ def as_instant(ts: Column, data_type: str) -> Column:
 
 def ntz_literal(value) -> Column:
     """A zoneless timestamp literal from a naive ``datetime`` (no time-zone conversion on the way)."""
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ", timespec="microseconds")).cast("timestamp_ntz")
 
 
 def ntz_hour(ts: Column) -> Column:

@@ -19,17 +19,13 @@ from logweave.operators.sizing import freeze
 _LOCAL_MASK = (1 << 33) - 1
 
 
-def assign_serial_ids(df: DataFrame, name: str, stable: bool = False) -> DataFrame:
+def assign_serial_ids(df: DataFrame, name: str) -> DataFrame:
     """Add ``name`` (long): ids 1..n, each used once; which row gets which is unspecified.
 
-    ``stable=True`` says the input is a deterministic file scan (no shuffle), so
-    a recomputed partition holds the same rows in the same order and the
-    checkpoint of the whole input can be skipped.
+    The input is checkpointed first, so that the ids hold however a later scan is split.
     """
-    staged = df.select(*df.columns, F.spark_partition_id().alias("_pid"),
-                       F.monotonically_increasing_id().alias("_mid"))
-    if not stable:
-        staged = freeze(staged)
+    staged = freeze(df.select(*df.columns, F.spark_partition_id().alias("_pid"),
+                       F.monotonically_increasing_id().alias("_mid")))
     sizes = sorted((r["_pid"], r["_size"]) for r in
                    staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size")).collect())
     starts = [0, *accumulate(size for _, size in sizes)][:-1]

@@ -308,7 +308,8 @@ def telemetry_table_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """One keyed document table per telemetry table, keyed by insert time (epoch ms)."""
     out_dir = job_dir(spark, "telemetry_table_sync")
     poller = TimestampPoller(spark, data_dir, TABLE_NAMES, TOPIC_PREFIX, f"{out_dir}/log", f"{out_dir}/state")
-    poller.poll(1, dt.datetime(9999, 1, 1))
+    poller.marks = dict.fromkeys(TABLE_NAMES, dt.datetime(1, 1, 1))
+    poller.poll(1, dt.datetime(9999, 12, 31, 23, 59, 59, 999999))
     records = poller.read_log().drop("poll")
     routed = route_by_regex(records, "(.*)", SYNC_PREFIX + "$1")
     keyed_rows = extract_key_field(value_to_key(routed, [F.unix_millis("created_at").alias("created_at")]),

@@ -113,10 +113,20 @@ class TimestampPoller:
         df.write.mode("overwrite").parquet(f"{self.log_dir}/batch={batch}")
 
     def poll(self, poll: int, upper: dt.datetime) -> dict[str, dt.datetime]:
-        """Run poll number ``poll`` up to ``upper``; returns the new marks."""
-        upper = _ntz(upper)
-        bounds = [(t, _ntz(self.marks[t]), upper) for t in self.tables]
-        self._record("bounds", poll, [(poll, *b) for b in bounds])
+        """Run poll number ``poll`` up to ``upper``; returns the new marks.
+
+        A poll that is run again takes the bounds recorded for it, and so rewrites the same slice.
+        """
+        recorded = f"{self.state_dir}/bounds/batch={poll}"
+        if path_exists(self.spark, f"{recorded}/_SUCCESS"):
+            rows = self.spark.read.parquet(recorded).where(F.col("poll") == poll).collect()
+            bounds = [(r["table"], r["mark"], r["upper"]) for r in rows]
+            upper = bounds[0][2]
+            self.marks |= {t: mark for t, mark, _ in bounds}
+        else:
+            upper = _ntz(upper)
+            bounds = [(t, _ntz(self.marks[t]), upper) for t in self.tables]
+            self._record("bounds", poll, [(poll, *b) for b in bounds])
         observations, parts = {}, []
         for t, mark, _ in bounds:
             rows = created_between(self.reader(t), mark, upper)

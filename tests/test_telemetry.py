@@ -66,5 +66,5 @@ def test_avro_copy_equals_the_table(spark, data_root):
 
 def test_serial_ids_of_a_stable_scan(spark, data_root):
     measure = spark.read.parquet(os.path.join(data_root, "sf0.01", "measure.parquet")).drop("measure_id")
-    ids = sorted(r["id"] for r in assign_serial_ids(measure, "id", stable=True).select("id").collect())
+    ids = sorted(r["id"] for r in assign_serial_ids(measure, "id").select("id").collect())
     assert ids == list(range(1, measure.count() + 1))

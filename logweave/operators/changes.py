@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.json_values import (
-    as_type, envelope_op, field, field_ci, is_envelope, is_json_null, json_status, object_fields,
+    as_type, envelope_op, field, field_ci, is_envelope, json_status, object_fields,
 )
 
 ROW = "row"          # map<string, variant> of the record's row state
@@ -98,7 +98,3 @@ def row_changes(log: DataFrame, id_field: Column) -> DataFrame:
             .withColumn("change", F.when(row_id.isNotNull(), change))
             .withColumn("doc", doc)
             .drop("_fields", "_op"))
-
-
-def is_null_field(fields: Column, name: str) -> Column:
-    return is_json_null(field(fields, name))

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from logweave.functions.timecols import millis_to_ntz, ntz_epoch_micros, ntz_hour
 from logweave.operators.joins import interval_left_join, prefixed
 from logweave.operators.latest import latest_by_key
-from logweave.operators.ordered import previous_values
+from logweave.operators.ordered import previous_values, running_max_before
 from logweave.operators.records import extract_key_field, route_by_regex, value_to_key
 from logweave.operators.sizing import checked_join
-from logweave.plans.logs import PLANNING_SAMPLE, late_against_watermark
+from logweave.plans.logs import PLANNING_SAMPLE
 from logweave.session import job_dir
 from logweave.sinks import keyed
 from logweave.sinks.logs import write_log
@@ -321,18 +321,22 @@ def telemetry_table_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_measure_drops(spark: SparkSession, data_dir: str, grace: dt.timedelta = dt.timedelta(minutes=15)) -> DataFrame:
-    """Measurements a streaming join with a 15-minute grace period drops as late.
+    """Measurements that reach the device join after their window and its grace period have closed.
 
-    Measurements arrive in id order (ids are assigned at insert).  Before each
-    one, event time has reached the latest ``created_at`` of the measurements
-    that arrived earlier; a measurement stamped more than ``grace`` behind that
-    is dropped by the join instead of being matched.  Reports measure_id,
-    created_at, the watermark it missed and how far behind it was.
+    Time in a log partition has come as far as the latest stamp among the device and measurement
+    records that arrived there before.  A measurement's window closes one hour after its own stamp,
+    plus ``grace``; ``behind_ms`` tells by how much it missed that.
     """
-    m = table(spark, data_dir, "measure").select(
-        "measure_id", "created_at", F.timestamp_micros(ntz_epoch_micros(F.col("created_at"))).alias("_time"))
-    late = late_against_watermark(m, grace, keys=(), order="measure_id", time="_time")
-    return late.select("measure_id", "created_at", F.col("watermark"), "behind_ms")
+    columns = ["arrival", "partition", "timestamp"]
+    measures = spark.read.parquet(f"{data_dir}/measure_arrivals.parquet").select(*columns, "measure_id", F.lit(True).alias("is_measure"))
+    devices = spark.read.parquet(f"{data_dir}/device_arrivals.parquet").select(
+        *columns, F.lit(None).cast("long").alias("measure_id"), F.lit(False).alias("is_measure"))
+    arrivals = running_max_before(measures.unionByName(devices), ["partition"], F.col("arrival"), F.col("timestamp"),
+                                  "stream_time", sample_fraction=PLANNING_SAMPLE)
+    open_us = (JOIN_WINDOW + grace) // dt.timedelta(microseconds=1)
+    late = arrivals.withColumn("behind_us", F.unix_micros("stream_time") - F.unix_micros("timestamp") - F.lit(open_us))
+    return late.where("is_measure and behind_us > 0").select(
+        "arrival", "partition", "measure_id", "timestamp", F.expr("behind_us div 1000").alias("behind_ms"))
 
 
 def join_gap_histogram(spark: SparkSession, data_dir: str, bucket_minutes: int = 15) -> DataFrame:
@@ -549,3 +553,17 @@ JOBS = (
     "measure_fault_counts",
     "device_report_gaps",
 )
+
+LATE_MEASURE_DROPS_SQL = """
+WITH arrivals AS (
+  SELECT arrival, partition, timestamp, measure_id, true AS is_measure FROM measure_arrivals
+  UNION ALL
+  SELECT arrival, partition, timestamp, NULL, false FROM device_arrivals
+), timed AS (
+  SELECT *, max(timestamp) OVER (PARTITION BY partition ORDER BY arrival
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stream_time
+  FROM arrivals
+)
+SELECT arrival, partition, measure_id, timestamp,
+       (epoch_us(stream_time) - epoch_us(timestamp) - 4500000000) // 1000 AS behind_ms
+FROM timed WHERE is_measure AND stream_time > timestamp + INTERVAL 75 MINUTE"""

@@ -18,14 +18,15 @@ without a stamp and commits that land behind the mark are not seen;
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from logweave.functions.timecols import ntz_epoch_millis, ntz_literal, ntz_to_instant
-from logweave.session import path_exists
+from logweave.session import path_exists, write_text
 from logweave.sources.tables import TELEMETRY_TABLES, read_table
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -94,20 +95,23 @@ class TimestampPoller:
         self.marks = self._load_marks()
 
     def _load_marks(self) -> dict[str, dt.datetime]:
-        marks = {t: EPOCH for t in self.tables}
-        if not path_exists(self.spark, f"{self.state_dir}/marks"):
-            return marks
-        stored = self.spark.read.parquet(f"{self.state_dir}/marks")
-        latest = stored.groupBy("table").agg(F.max_by("mark", "poll").alias("mark")).collect()
-        for r in latest:
-            if r["table"] in marks and r["mark"] is not None:
-                marks[r["table"]] = r["mark"]
-        return marks
-
-    def _record(self, kind: str, batch: int, rows: list[tuple]) -> None:
-        """Write poll bounds or marks, one row per (poll, table), for the run starting at ``batch``."""
-        df = self.spark.createDataFrame(rows, "poll int, table string, mark timestamp_ntz, upper timestamp_ntz")
-        df.coalesce(1).write.mode("overwrite").parquet(f"{self.state_dir}/{kind}/batch={batch}")
+        """The marks that the last finished poll stored."""
+        stored = self._recorded("marks")
+        latest = max((r["poll"] for r in stored), default=None)
+        known = {r["table"]: dt.datetime.fromisoformat(r["mark"]) for r in stored if r["poll"] == latest}
+        return {t: known.get(t, EPOCH) for t in self.tables}
+
+    def _recorded(self, kind: str, name: str = "") -> list[Row]:
+        path = f"{self.state_dir}/{kind}{name}"
+        if not path_exists(self.spark, path):
+            return []
+        return self.spark.read.schema("poll int, table string, mark string, upper string").json(path).collect()
+
+    def _record(self, kind: str, poll: int, marks: dict[str, dt.datetime], upper: dt.datetime) -> None:
+        """Store a poll's bounds or marks, one line per table."""
+        lines = [json.dumps({"poll": poll, "table": t, "mark": _ntz(mark).isoformat(), "upper": upper.isoformat()})
+                 for t, mark in marks.items()]
+        write_text(self.spark, f"{self.state_dir}/{kind}/{poll}.json", "\n".join(lines))
 
     def _write_slice(self, df: DataFrame, batch: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.log_dir}/batch={batch}")
@@ -117,18 +121,15 @@ class TimestampPoller:
 
         A poll that is run again takes the bounds recorded for it, and so rewrites the same slice.
         """
-        recorded = f"{self.state_dir}/bounds/batch={poll}"
-        if path_exists(self.spark, f"{recorded}/_SUCCESS"):
-            rows = self.spark.read.parquet(recorded).where(F.col("poll") == poll).collect()
-            bounds = [(r["table"], r["mark"], r["upper"]) for r in rows]
-            upper = bounds[0][2]
-            self.marks |= {t: mark for t, mark, _ in bounds}
+        recorded = self._recorded("bounds", f"/{poll}.json")
+        if recorded:
+            lower = {r["table"]: dt.datetime.fromisoformat(r["mark"]) for r in recorded}
+            upper = dt.datetime.fromisoformat(recorded[0]["upper"])
         else:
-            upper = _ntz(upper)
-            bounds = [(t, _ntz(self.marks[t]), upper) for t in self.tables]
-            self._record("bounds", poll, [(poll, *b) for b in bounds])
+            lower, upper = dict(self.marks), _ntz(upper)
+            self._record("bounds", poll, lower, upper)
         observations, parts = {}, []
-        for t, mark, _ in bounds:
+        for t, mark in lower.items():
             rows = created_between(self.reader(t), mark, upper)
             obs = Observation(f"poll_{poll}_{t}")
             rows = rows.observe(obs, F.max("created_at").alias("mark"))
@@ -138,50 +139,16 @@ class TimestampPoller:
         for p in parts[1:]:
             slice_ = slice_.unionByName(p)
         self._write_slice(slice_.withColumn("poll", F.lit(poll)), poll)
-        for t, obs in observations.items():
-            seen = obs.get.get("mark")
-            if seen is not None:
-                self.marks[t] = seen
-        self._record("marks", poll, [(poll, t, _ntz(self.marks[t]), upper) for t in self.tables])
+        reached = {t: obs.get.get("mark") or lower[t] for t, obs in observations.items()}
+        self._record("marks", poll, reached, upper)
+        # After repeating an earlier poll, go on from the last one.
+        self.marks = self._load_marks() if recorded else reached
         return dict(self.marks)
 
     def catch_up(self, first_poll: int, uppers: list[dt.datetime]) -> dict[str, dt.datetime]:
-        """Run polls ``first_poll``, ``first_poll + 1``, ... (rising ``uppers``) in one job.
-
-        For polls that are all due, polling one after another takes each row at
-        the first poll whose upper bound is above its stamp (and above the
-        stored mark); that assignment is computed in a single pass, the slices
-        are written as their own ``poll`` partitions, and each poll's marks are
-        recorded from the written log.  A retry rewrites the same partitions.
-        """
-        uppers = [_ntz(u) for u in uppers]
-        polls = list(range(first_poll, first_poll + len(uppers)))
-        self._record("bounds", first_poll,
-                     [(k, t, _ntz(self.marks[t]), upper) for k, upper in zip(polls, uppers) for t in self.tables])
-        parts = []
-        for t in self.tables:
-            rows = created_between(self.reader(t), _ntz(self.marks[t]), uppers[-1])
-            poll = F.lit(None)
-            for k, upper in reversed(list(zip(polls, uppers))):
-                poll = F.when(F.col("created_at") < ntz_literal(upper), F.lit(k)).otherwise(poll)
-            # The poll number is decided on the zoneless stamp, before it becomes an instant.
-            rows = rows.withColumn("poll", poll.cast("int"))
-            parts.append(encode_table(rows, t, self.prefix, keep=("poll",)))
-        slices = parts[0]
-        for p in parts[1:]:
-            slices = slices.unionByName(p)
-        self._write_slice(slices, first_poll)
-        taken = (self.spark.read.parquet(f"{self.log_dir}/batch={first_poll}")
-                 .groupBy("topic", "poll").agg(F.max(F.unix_micros("created_at")).alias("mark")).collect())
-        newest = {(r["topic"], r["poll"]): EPOCH + dt.timedelta(microseconds=r["mark"]) for r in taken}
-        rows = []
-        for k, upper in zip(polls, uppers):
-            for t in self.tables:
-                seen = newest.get((self.prefix + t, k))
-                if seen is not None:
-                    self.marks[t] = seen
-                rows.append((k, t, _ntz(self.marks[t]), upper))
-        self._record("marks", first_poll, rows)
+        """Run the due polls ``first_poll``, ``first_poll + 1``, ... one after another."""
+        for poll, upper in enumerate(uppers, first_poll):
+            self.poll(poll, upper)
         return dict(self.marks)
 
     def poll_until_now(self, poll: int, lag: dt.timedelta = dt.timedelta(0)) -> dict[str, dt.datetime]:

@@ -45,6 +45,7 @@ CASES = [
     ("device_snapshot", telemetry.device_snapshot, telemetry.DEVICE_SNAPSHOT_SQL),
     ("measure_fault_counts", telemetry.measure_fault_counts, telemetry.MEASURE_FAULT_COUNTS_SQL),
     ("device_report_gaps", telemetry.device_report_gaps, telemetry.DEVICE_REPORT_GAPS_SQL),
+    ("late_measure_drops", telemetry.late_measure_drops, telemetry.LATE_MEASURE_DROPS_SQL),
     ("join_gap_histogram", telemetry.join_gap_histogram, telemetry.JOIN_GAP_HISTOGRAM_SQL),
 ]
 

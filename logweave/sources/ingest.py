@@ -23,7 +23,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from logweave.functions.timecols import ntz_epoch_millis, ntz_literal, ntz_to_instant
 from logweave.session import path_exists, write_text
@@ -91,9 +91,16 @@ class TimestampPoller:
         """
         self.spark, self.data_dir, self.tables, self.prefix = spark, data_dir, tables, prefix
         self.log_dir, self.state_dir = log_dir, state_dir
-        self.reader = reader or (lambda t: read_table(spark, data_dir, t))
+        self.reader = reader or self._read_files
+        self._schemas: dict[str, StructType] = {}
         self.marks = self._load_marks()
 
+    def _read_files(self, table: str) -> DataFrame:
+        """The table's present files; its schema is looked up by the first poll only."""
+        if table not in self._schemas:
+            self._schemas[table] = read_table(self.spark, self.data_dir, table).schema
+        return self.spark.read.schema(self._schemas[table]).parquet(f"{self.data_dir}/{table}.parquet")
+
     def _load_marks(self) -> dict[str, dt.datetime]:
         """The marks that the last finished poll stored."""
         stored = self._recorded("marks")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweave.plans import changes, logs, orders, telemetry, words
 from logweave.session import build_session
-from logweave.streaming import device_join, log_copy, order_stream, order_table, table_sync, word_counts
+from logweave.streaming import device_join, log_copy, order_stream, order_table, row_state, table_sync, word_counts
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -32,6 +32,7 @@ def jobs() -> dict[str, Job]:
         "order_table_live": order_table.order_table_live,
         "device_measure_join_stream": device_join.device_measure_join_stream,
         "union_logs": logs.union_text_and_orders,
+        "telemetry_state_stream": row_state.telemetry_state_stream,
         "telemetry_sync_stream": table_sync.telemetry_sync_stream,
         "order_number_stream_live": order_stream.order_number_stream_live,
     })

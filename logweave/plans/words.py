@@ -21,6 +21,7 @@ from logweave.sources.logs import read_log
 
 TEXT_LOG = "text_log"
 OCCURRENCE_ORDER = ["timestamp", "partition", "offset", "position"]
+ARRIVAL_ORDER = ["offset", "partition", "position"]   # never against the offsets of a partition
 
 
 def text_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,19 +43,21 @@ HOT_WORD_SAMPLE = 0.02  # share of lines tokenized to find frequent words before
 
 
 def running_word_counts(log: DataFrame, rows_per_chunk: int = 2_000_000,
-                        sample_fraction: float | None = HOT_WORD_SAMPLE) -> DataFrame:
+                        sample_fraction: float | None = HOT_WORD_SAMPLE, by_arrival: bool = False) -> DataFrame:
     """For every occurrence, the word's count so far: word, count, partition, offset, position.
 
     Frequent words are found from a sample of lines (tokenizing 2% instead of
     everything twice); the sample only decides how the numbering is split, and
-    every occurrence is counted.
+    every occurrence is counted.  Occurrences are numbered by time, or with
+    ``by_arrival`` by their place in the log.
     """
+    order, value = (ARRIVAL_ORDER, F.col("offset")) if by_arrival else (OCCURRENCE_ORDER, F.unix_micros("timestamp"))
     occ = word_occurrences(log, lower=True)
     sample = None
     if sample_fraction is not None and sample_fraction < 1.0:
         sample = (word_occurrences(log.sample(fraction=sample_fraction, seed=17), lower=True), sample_fraction)
     counted = running_count(
-        occ, ["word"], [F.col(c) for c in OCCURRENCE_ORDER], F.unix_micros("timestamp"),
+        occ, ["word"], [F.col(c) for c in order], value,
         name="count", rows_per_chunk=rows_per_chunk, sample=sample)
     return counted.select("word", "count", "partition", "offset", "position")
 
@@ -140,17 +143,20 @@ SELECT key, t[i] AS word, "partition", "offset", CAST(i - 1 AS INTEGER) AS posit
 FROM toks, range(1, len(t) + 1) AS r(i)
 """
 
-WORD_COUNT_UPDATES_SQL = f"""
+_RUNNING_COUNT_SQL = f"""
 WITH lines AS (SELECT lower(replace(value, 'İ', 'i' || chr(775))) AS v, "timestamp", "partition", "offset"
                FROM text_log),
      toks AS (SELECT "timestamp", "partition", "offset", {_TOKENS_SQL} AS t FROM lines),
      occ AS (SELECT t[i] AS word, "timestamp", "partition", "offset", CAST(i - 1 AS INTEGER) AS position
              FROM toks, range(1, len(t) + 1) AS r(i))
-SELECT word, row_number() OVER (PARTITION BY word ORDER BY "timestamp", "partition", "offset", position) AS count,
+SELECT word, row_number() OVER (PARTITION BY word ORDER BY {{order}}) AS count,
        "partition", "offset", position
 FROM occ
 """
 
+WORD_COUNT_UPDATES_SQL = _RUNNING_COUNT_SQL.format(order='"timestamp", "partition", "offset", position')
+WORD_COUNT_ARRIVALS_SQL = _RUNNING_COUNT_SQL.format(order='"offset", "partition", position')
+
 LOG_SCAN_SQL = """SELECT key, value, topic, "partition", "offset", "timestamp" FROM text_log"""
 
 

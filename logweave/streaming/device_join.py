@@ -11,7 +11,8 @@ A bounded replay ends before event time has moved past its last windows.
 ``close_windows`` appends an end-of-input heartbeat to both inputs in a later
 run: one row per side with a reserved key and a far-future time, which
 advances the watermarks; it matches only the other heartbeat row, and the
-result is read without it.
+result is read without it.  Closing is final: every later row would count as late,
+so the closed join refuses to run again.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.timecols import ntz_to_instant
 from logweave.operators.joins import interval_condition, prefixed
-from logweave.session import job_dir, make_dirs
+from logweave.session import job_dir, make_dirs, path_exists
 from logweave.sources.logs import parquet_stream
 from logweave.streaming.runs import run_available, use_rocksdb_state
 
@@ -56,8 +57,13 @@ def prepare_heartbeats(spark: SparkSession, beats: str, device_schema=None, meas
 
 def join_stream(spark: SparkSession, device_path: str, measure_path: str, output: str, checkpoint: str,
                 heartbeat_dir: str, grace: str = GRACE, within: dt.timedelta = WINDOW,
-                schemas: tuple | None = None) -> None:
-    """One run of the streaming join, appending result rows to ``output``."""
+                schemas: tuple | None = None, closing: bool = False) -> None:
+    """One run of the streaming join, appending result rows to ``output``.
+
+    Raises an error when the join's windows were closed; only ``close_windows`` runs it with ``closing``.
+    """
+    if not closing and path_exists(spark, f"{heartbeat_dir}/device/end"):
+        raise RuntimeError("the windows of this join are closed; start a new join with new folders")
     use_rocksdb_state(spark)
     device_schema, measure_schema = schemas or (spark.read.parquet(device_path).schema,
                                                 spark.read.parquet(measure_path).schema)
@@ -100,7 +106,7 @@ def device_measure_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     args = (spark, device_path, measure_path, f"{out_dir}/output", f"{out_dir}/checkpoint", beats)
     schemas = (device_schema, measure_schema)
     join_stream(*args, schemas=schemas)
-    close_windows(spark, beats, device_schema, measure_schema, lambda: join_stream(*args, schemas=schemas))
+    close_windows(spark, beats, device_schema, measure_schema, lambda: join_stream(*args, schemas=schemas, closing=True))
     return read_joined(spark, f"{out_dir}/output")
 
 
@@ -111,7 +117,7 @@ def close_windows(spark: SparkSession, beats: str, device_schema, measure_schema
     with Spark's no-data batch, which evicts every window the new watermark has
     passed and emits the unmatched reports, null-padded.  (A restarted query
     resumes with the watermark its last batch used, so the heartbeat and the
-    eviction must fall in the same run.)
+    eviction must fall in the same run.)  After a failure, close again.
     """
     _heartbeat(spark, device_schema, "measure_id", f"{beats}/device/end", HEARTBEAT_TIME)
     _heartbeat(spark, measure_schema, "measure_id", f"{beats}/measure/end", HEARTBEAT_TIME)

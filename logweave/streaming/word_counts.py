@@ -3,8 +3,7 @@
 Totals use Spark's stateful aggregation (one count per word in the state
 store); each micro-batch's changed totals are written as a batch of a keyed
 table, so a replayed batch overwrites itself.  The per-occurrence count numbers
-each micro-batch's occurrences by (timestamp, partition, offset, position) with
-the batch operator and continues every word from the total stored by earlier
+each micro-batch's occurrences in order of arrival with the batch operator and continues every word from the total stored by earlier
 batches, so every occurrence yields one update and counts carry across
 restarts.  Micro-batch size is bounded with ``max_files_per_trigger``.
 """
@@ -21,8 +20,6 @@ from logweave.sinks import keyed
 from logweave.sources.logs import read_log_stream
 from logweave.streaming.runs import run_available, use_rocksdb_state
 
-
-
 COMPACT_EVERY = 16   # micro-batches between snapshots of a keyed table
 
 
@@ -61,7 +58,7 @@ def count_updates(spark: SparkSession, source: str, output: str, checkpoint: str
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        counted = running_word_counts(batch)
+        counted = running_word_counts(batch, by_arrival=True)
         if batch_id > 0 and path_exists(spark, totals):
             base = keyed.read_documents(spark, totals, ["word"], ["value"], upto=batch_id - 1)
             counted = counted.join(base.withColumnRenamed("value", "_base"), "word", "left").withColumn(
@@ -89,8 +86,7 @@ def word_count_restartable(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-occurrence running word counts from a restartable stream."""
     out_dir = job_dir(spark, "word_count_updates_stream")
-    for _ in range(2):
-        count_updates(spark, f"{data_dir}/text_log.parquet", f"{out_dir}/updates", f"{out_dir}/checkpoint")
+    count_updates(spark, f"{data_dir}/text_log.parquet", f"{out_dir}/updates", f"{out_dir}/checkpoint")
     return read_updates(spark, f"{out_dir}/updates")
 
 

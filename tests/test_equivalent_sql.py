@@ -5,6 +5,7 @@ import os
 import pytest
 
 from logweave.plans import changes, logs, orders, telemetry, words
+from logweave.streaming import word_counts
 from tests.sql_check import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -12,6 +13,7 @@ CASES = [
     ("line_split", words.line_split, words.LINE_SPLIT_SQL),
     ("word_count_totals", words.word_count_totals, words.WORD_COUNT_TOTALS_SQL),
     ("word_count_updates", words.word_count_updates, words.WORD_COUNT_UPDATES_SQL),
+    ("word_count_updates_stream", word_counts.word_count_updates_stream, words.WORD_COUNT_ARRIVALS_SQL),
     ("log_scan_from_time", logs.log_scan_from_time, logs.LOG_SCAN_FROM_TIME_SQL),
     ("union_logs", logs.union_text_and_orders, logs.UNION_LOGS_SQL),
     ("partition_offset_ranges", logs.partition_offset_ranges, logs.PARTITION_OFFSET_RANGES_SQL),

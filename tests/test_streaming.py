@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -14,11 +15,13 @@ from logweave.streaming.device_join import join_stream, read_joined
 from logweave.streaming.order_table import maintain_order_table, read_order_table
 from logweave.streaming.word_counts import count_totals, count_updates, read_totals
 
+ARRIVAL_ORDER = ("offset", "partition")
 
-def _split_by_time(spark, path, out_dir, parts=3):
-    """Write a small log as ``parts`` folders cut in time order, as it would arrive."""
+
+def _split_log(spark, path, out_dir, parts=3, order=("timestamp", "partition", "offset")):
+    """Write a small log as ``parts`` folders cut in ``order``, as it would arrive."""
     log = spark.read.parquet(path)
-    ordered = log.withColumn("_part", F.ntile(parts).over(Window.orderBy("timestamp", "partition", "offset")))
+    ordered = log.withColumn("_part", F.ntile(parts).over(Window.orderBy(*order)))
     folders = []
     for i in range(1, parts + 1):
         folder = os.path.join(out_dir, f"part{i}")
@@ -36,7 +39,7 @@ def _feed(spark, folders, source_dir, run):
 
 def test_word_totals_stream_equals_batch_across_restarts(spark, data_root, tmp_path):
     path = os.path.join(data_root, "sf0.001", "text_log.parquet")
-    folders = _split_by_time(spark, path, str(tmp_path / "parts"))
+    folders = _split_log(spark, path, str(tmp_path / "parts"))
     source = str(tmp_path / "source")
     _feed(spark, folders, source, lambda: count_totals(spark, source, str(tmp_path / "totals"), str(tmp_path / "cp")))
     got = sorted(map(tuple, read_totals(spark, str(tmp_path / "totals")).collect()))
@@ -46,18 +49,18 @@ def test_word_totals_stream_equals_batch_across_restarts(spark, data_root, tmp_p
 
 def test_running_count_stream_equals_batch_across_restarts(spark, data_root, tmp_path):
     path = os.path.join(data_root, "sf0.001", "text_log.parquet")
-    folders = _split_by_time(spark, path, str(tmp_path / "parts"))
+    folders = _split_log(spark, path, str(tmp_path / "parts"), order=ARRIVAL_ORDER)
     source, out = str(tmp_path / "source"), str(tmp_path / "updates")
     _feed(spark, folders, source, lambda: count_updates(spark, source, out, str(tmp_path / "cp")))
     got = sorted(map(tuple, spark.read.parquet(out).select("word", "count", "partition", "offset", "position")
                      .collect()), key=str)
-    want = sorted(map(tuple, running_word_counts(read_log(spark, path)).collect()), key=str)
+    want = sorted(map(tuple, running_word_counts(read_log(spark, path), by_arrival=True).collect()), key=str)
     assert got == want
 
 
 def test_order_table_stream_equals_batch_across_restarts(spark, data_root, tmp_path):
     path = os.path.join(data_root, "sf0.001", "order_log.parquet")
-    folders = _split_by_time(spark, path, str(tmp_path / "parts"))
+    folders = _split_log(spark, path, str(tmp_path / "parts"))
     source = str(tmp_path / "source")
     _feed(spark, folders, source,
           lambda: maintain_order_table(spark, source, str(tmp_path / "table"), str(tmp_path / "cp")))
@@ -75,7 +78,7 @@ def test_join_stream_equals_batch_join(spark, data_root, tmp_path):
     device_join.prepare_heartbeats(spark, beats, dschema, mschema)
     args = (spark, device_path, measure_path, str(tmp_path / "out"), str(tmp_path / "cp"), beats)
     join_stream(*args)
-    device_join.close_windows(spark, beats, dschema, mschema, lambda: join_stream(*args))
+    device_join.close_windows(spark, beats, dschema, mschema, lambda: join_stream(*args, closing=True))
     got = sorted(map(tuple, read_joined(spark, str(tmp_path / "out")).collect()), key=str)
     batch = device_measure_pairs(spark.read.parquet(device_path), spark.read.parquet(measure_path))
     assert got == sorted(map(tuple, batch.collect()), key=str)
@@ -86,12 +89,12 @@ def test_running_count_stream_with_frequent_compaction(spark, data_root, tmp_pat
 
     monkeypatch.setattr(word_counts, "COMPACT_EVERY", 2)
     path = os.path.join(data_root, "sf0.001", "text_log.parquet")
-    folders = _split_by_time(spark, path, str(tmp_path / "parts"), parts=5)
+    folders = _split_log(spark, path, str(tmp_path / "parts"), parts=5, order=ARRIVAL_ORDER)
     source, out = str(tmp_path / "source"), str(tmp_path / "updates")
     _feed(spark, folders, source, lambda: count_updates(spark, source, out, str(tmp_path / "cp")))
     got = sorted(map(tuple, spark.read.parquet(out).select("word", "count", "partition", "offset", "position")
                      .collect()), key=str)
-    want = sorted(map(tuple, running_word_counts(read_log(spark, path)).collect()), key=str)
+    want = sorted(map(tuple, running_word_counts(read_log(spark, path), by_arrival=True).collect()), key=str)
     assert got == want
     assert os.path.isdir(out + "_totals" + "_snapshots")
 
@@ -124,7 +127,7 @@ def test_join_stream_emits_unmatched_reports_at_the_end_of_input(spark, tmp_path
     args = (spark, str(tmp_path / "device"), str(tmp_path / "measure"), str(tmp_path / "out"), str(tmp_path / "cp"),
             beats)
     join_stream(*args)
-    device_join.close_windows(spark, beats, device.schema, measure.schema, lambda: join_stream(*args))
+    device_join.close_windows(spark, beats, device.schema, measure.schema, lambda: join_stream(*args, closing=True))
     got = sorted((r["device_id"], r["m_measure_id"]) for r in read_joined(spark, str(tmp_path / "out")).collect())
     assert got == [("a", 1), ("b", None), ("c", None), ("d", None)]
 
@@ -164,7 +167,7 @@ def test_order_filter_stream_equals_batch_across_restarts(spark, data_root, tmp_
     from logweave.streaming.order_stream import filter_orders, read_output
 
     path = os.path.join(data_root, "odd", "order_log.parquet")
-    folders = _split_by_time(spark, path, str(tmp_path / "parts"))
+    folders = _split_log(spark, path, str(tmp_path / "parts"))
     source, out = str(tmp_path / "source"), str(tmp_path / "out")
     _feed(spark, folders, source, lambda: filter_orders(spark, source, out, str(tmp_path / "cp")))
     log = read_log(spark, path)
@@ -173,3 +176,41 @@ def test_order_filter_stream_equals_batch_across_restarts(spark, data_root, tmp_
         assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0, kind
     totals = read_output(spark, out, "stage_counts").agg(F.sum("input"), F.sum("emitted")).first()
     assert totals[0] == log.count() and totals[1] == emitted_orders(log).count()
+
+
+def test_join_stream_over_several_runs_equals_batch_join_and_stays_closed(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.001")
+    paths, schemas = {}, {}
+    for name in ("device", "measure"):
+        table = os.path.join(data_dir, f"{name}.parquet")
+        schemas[name] = spark.read.parquet(table).schema
+        paths[name] = _split_log(spark, table, str(tmp_path / name), order=("created_at",))
+    beats, sources = str(tmp_path / "beats"), [str(tmp_path / "in" / name) for name in paths]
+    device_join.prepare_heartbeats(spark, beats)
+    args = (spark, *sources, str(tmp_path / "out"), str(tmp_path / "cp"), beats)
+    for parts in zip(*paths.values()):
+        for part, source in zip(parts, sources):
+            spark.read.parquet(part).write.mode("append").parquet(source)
+        join_stream(*args)
+    device_join.close_windows(spark, beats, *schemas.values(), lambda: join_stream(*args, closing=True))
+    got = sorted(map(tuple, read_joined(spark, str(tmp_path / "out")).collect()), key=str)
+    batch = device_measure_pairs(*[spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")) for name in paths])
+    assert got == sorted(map(tuple, batch.collect()), key=str)
+    with pytest.raises(RuntimeError, match="closed"):
+        join_stream(*args)
+
+
+def test_row_state_stream_equals_batch_merge_in_any_cut(spark, data_root, tmp_path, monkeypatch):
+    from logweave.plans.changes import telemetry_cdc_merge
+    from logweave.streaming import row_state
+
+    monkeypatch.setattr(row_state, "COMPACT_EVERY", 2)
+    data_dir = os.path.join(data_root, "sf0.001")
+    path = os.path.join(data_dir, "change_log.parquet")
+    folders = _split_log(spark, path, str(tmp_path / "parts"), order=("offset", "partition"))
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    # Newest records first, then the oldest, and the first part once more.
+    _feed(spark, [*reversed(folders), folders[0]], source,
+          lambda: row_state.merge_changes(spark, source, out, str(tmp_path / "cp")))
+    got = sorted(map(tuple, row_state.read_state(spark, out).drop("offset").collect()))
+    assert got == sorted(map(tuple, telemetry_cdc_merge(spark, data_dir).collect()))

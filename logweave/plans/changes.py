@@ -29,6 +29,8 @@ ROUTE_PATTERN, ROUTE_REPLACEMENT = "(.*)", "postgres_debezium_$1"   # topic rout
 KEY_FIELD = "created_at"                         # row field the sync keys its documents by
 DOCUMENT_ORDER = ["offset", "timestamp", "partition"]  # highest offset wins, then later time, then partition
 
+LOG_POSITION = ["topic", "partition", "offset"]    # names a record; repeated deliveries share it
+
 MEASURE_COLUMNS = [("measure_id", "long")] + [(c, "double") for c in MEASURE_VALUES] + [
     ("created_at", "epoch_millis")]
 DEVICE_COLUMNS = [("device_id", "string"), ("device_name", "string"), ("measure_id", "long"),
@@ -131,8 +133,8 @@ def key_from_value_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def created_at_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many change records collapse per topic when keyed by insert time."""
-    log = change_log(spark, data_dir).dropDuplicates(["topic", "partition", "offset"])
-    rows = key_by_field(log).where(F.col("key").isNotNull())
+    rows = key_by_field(change_log(spark, data_dir)).where(F.col("key").isNotNull())
+    rows = rows.select(*LOG_POSITION, "key").dropDuplicates(LOG_POSITION)
     per_key = rows.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("_n"))
     agg = per_key.groupBy("topic").agg(
         F.sum("_n").cast("long").alias("records"),
@@ -155,12 +157,11 @@ def topic_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_lag_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay from database insert (``created_at``) to the log record's time, per topic."""
-    log = change_log(spark, data_dir).dropDuplicates(["topic", "partition", "offset"])
-    rows = unwrap(log)
+    rows = unwrap(change_log(spark, data_dir))
     v = field(F.col("row"), "created_at")
     rows = rows.where(is_json_number(v))
     lag_us = F.unix_micros("timestamp").cast("double") - as_type(v, "double") * 1000.0
-    lagged = rows.select("topic", F.floor(lag_us / 1000.0).cast("long").alias("lag_ms"))
+    lagged = rows.select(*LOG_POSITION, F.floor(lag_us / 1000.0).cast("long").alias("lag_ms")).dropDuplicates(LOG_POSITION)
     return lagged.groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"), F.min("lag_ms").alias("min_lag_ms"),
         F.max("lag_ms").alias("max_lag_ms"), F.avg("lag_ms").alias("avg_lag_ms"))
@@ -182,10 +183,29 @@ def delete_on_null_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_documents(spark, change_log(spark, data_dir), "delete_on_null_sink", allow_tombstones=True)
 
 
+def change_log_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change log as a search index: one document per routed topic and insert time, the newest winning.
+
+    Rows without a whole number as insert time can't be keyed; they are kept under ``outcome=rejected``.
+    """
+    out_dir = job_dir(spark, "change_log_index")
+    rows = route_by_regex(unwrap(change_log(spark, data_dir)), ROUTE_PATTERN, ROUTE_REPLACEMENT)
+    stamp = field(F.col("row"), KEY_FIELD)
+    whole = is_json_number(stamp) & (as_type(stamp, "double") % 1 == 0)
+    split = rows.select("topic", F.when(whole, as_type(stamp, "long").cast("string")).alias("key"), "value",
+                        "partition", "offset", "timestamp")
+    split = split.withColumn("outcome", F.when(F.col("key").isNull(), "rejected").otherwise("accepted"))
+    split.write.partitionBy("outcome").parquet(f"{out_dir}/records")
+    accepted = read_outcome(spark, f"{out_dir}/records", "accepted", split)
+    keyed.write_changes(accepted, f"{out_dir}/documents", batch_id=0, partition_by=["topic"])
+    documents = keyed.read_documents(spark, f"{out_dir}/documents", ["topic", "key"], DOCUMENT_ORDER)
+    return documents.select("topic", "key", "value", "partition", "offset")
+
+
 def keyless_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change record once, identified by topic + partition + offset."""
     log = change_log(spark, data_dir)
-    docs = log.where(json_status(F.col("value")) == "object").dropDuplicates(["topic", "partition", "offset"])
+    docs = log.where(json_status(F.col("value")) == "object")
     doc_id = F.concat_ws("+", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
     out = docs.select(doc_id.alias("doc_id"), "topic", "partition", "offset", "value")
     path = job_dir(spark, "keyless_sink")
@@ -364,6 +384,7 @@ JOBS = (
     "approx_distinct_keys_per_topic",
     "upsert_sink",
     "delete_on_null_sink",
+    "change_log_index",
     "keyless_sink",
     "schemaless_field_query",
     "declared_measure_stream",

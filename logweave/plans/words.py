@@ -39,6 +39,7 @@ def word_totals(log: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+COUNT_LOG_PARTITIONS = 12   # partitions of the log of running counts
 HOT_WORD_SAMPLE = 0.02  # share of lines tokenized to find frequent words before numbering
 
 
@@ -87,6 +88,23 @@ def word_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(updates, job_dir(spark, "word_count_updates"))
 
 
+def word_count_log(spark: SparkSession, data_dir: str, partitions: int = COUNT_LOG_PARTITIONS) -> DataFrame:
+    """Every running word count as a byte record: the word's UTF-8 text and an 8-byte count.
+
+    Words are hashed to partitions.  Offsets follow the order of arrival, so a word's last
+    record holds its total.
+    """
+    out_dir = job_dir(spark, "word_count_log")
+    counts = write_and_read(running_word_counts(text_log(spark, data_dir), by_arrival=True), f"{out_dir}/counts")
+    placed = running_count(
+        counts.withColumn("slot", F.pmod(F.xxhash64("word"), F.lit(partitions)).cast("int")), ["slot"],
+        [F.col(c) for c in [*ARRIVAL_ORDER, "count"]], F.col("offset"), name="place")
+    records = placed.select(utf8_bytes(F.col("word")).alias("key"), long_to_bytes(F.col("count")).alias("value"),
+                            F.col("slot").alias("partition"), (F.col("place") - 1).alias("offset"))
+    records.write.partitionBy("partition").parquet(f"{out_dir}/log")
+    return spark.read.parquet(f"{out_dir}/log").select("key", "value", "partition", "offset")
+
+
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct lower-cased words (relative std. error 0.5%)."""
     words = explode_words(text_log(spark, data_dir), "value", [], lower=True)
@@ -166,6 +184,7 @@ JOBS = (
     "line_split",
     "word_count_totals",
     "word_count_updates",
+    "word_count_log",
     "approx_distinct_words",
     "approx_top_words",
     "word_count_long_encoding",

@@ -188,3 +188,20 @@ def test_inferred_status_columns_model(spark, data_dir):
             v = obj.get(name)
             want = None if v is None else int(float(v))
             assert got[key][name] == want, (key, name)
+
+
+def test_change_log_index_model(spark, data_dir):
+    best = {}
+    for r in load(data_dir):
+        obj = unwrapped(r)
+        stamp = None if obj is None else obj.get("created_at")
+        if isinstance(stamp, bool) or not isinstance(stamp, (int, float)) or stamp != int(stamp):
+            continue
+        rank = (r["offset"], r["timestamp"], r["partition"])
+        key = ("postgres_debezium_" + r["topic"], str(int(stamp)))
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, obj)
+    want = sorted((*key, rank[2], rank[0], json.dumps(obj, sort_keys=True)) for key, (rank, obj) in best.items())
+    got = sorted((r["topic"], r["key"], r["partition"], r["offset"], json.dumps(json.loads(r["value"]), sort_keys=True))
+                 for r in changes.change_log_index(spark, data_dir).collect())
+    assert got == want

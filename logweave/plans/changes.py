@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.json_values import (
-    as_type, field, has_field, is_json_null, is_json_number, json_status, object_fields,
+    as_type, field, field_ci, has_field, is_json_null, is_json_number, json_status, object_fields,
 )
 from logweave.functions.timecols import instant_hour
 from logweave.operators.changes import classify, decode_columns, row_changes, unwrap
@@ -96,6 +96,17 @@ def index_documents(spark: SparkSession, log: DataFrame, job: str, allow_tombsto
     return current.select("topic", "key", "value", "partition", "offset")
 
 
+def undecodable(log: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """Records that don't convert: not a JSON object, or with a declared field of the wrong kind."""
+    rows = unwrap(log)
+    wrong = F.lit(False)
+    for (name, _), decoded in zip(columns, decode_columns(rows, columns)):
+        given = field_ci(F.col("row"), name)
+        wrong |= given.isNotNull() & ~is_json_null(given) & decoded.isNull()
+    unread = log.where(json_status(F.col("value")).isin("not_json", "not_object"))
+    return unread.unionByName(rows.where(wrong).select(*log.columns))
+
+
 def key_by_field(log: DataFrame, name: str = KEY_FIELD) -> DataFrame:
     """Unwrapped rows keyed by the exactly named field: its integer value as text (null for JSON null)."""
     rows = unwrap(log)
@@ -225,8 +236,7 @@ def schemaless_field_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def declared_measure_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurement changes decoded into declared typed columns; undecodable records reported."""
     log = change_log(spark, data_dir).where(F.col("topic") == topic_of("measure"))
-    status = json_status(F.col("value"))
-    write_log(log.where(status != "object"), job_dir(spark, "declared_measure_stream"))
+    write_log(undecodable(log, MEASURE_COLUMNS), job_dir(spark, "declared_measure_stream"))
     rows = unwrap(log)
     return rows.select("partition", "offset", *decode_columns(rows, MEASURE_COLUMNS))
 

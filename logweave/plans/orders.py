@@ -85,14 +85,15 @@ def order_number_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = job_dir(spark, "order_number_stream")
     write_log(rejected_orders(order_log(spark, data_dir)), f"{out_dir}/rejects")
     log, seen_in = observe_count(order_log(spark, data_dir), "input")
-    classified = classify_orders(log)
+    classified, seen_marker = observe_count(classify_orders(log), "has_marker", F.col("has_marker"))
+    classified, seen_rejected = observe_count(classified, "rejected", F.col("reason").isNotNull())
     emitted, seen_out = observe_count(
         classified.where("emit").select("key", F.col("number_text").alias("value"), "partition", "offset",
                                         "timestamp"), "emitted")
     result = write_and_read(emitted, f"{out_dir}/output")
-    stages = spark.createDataFrame(
-        [("input", int(seen_in.get["records"])), ("emitted", int(seen_out.get["records"]))],
-        "stage string, records long")
+    seen = {"input": seen_in, "has_marker": seen_marker, "rejected": seen_rejected, "emitted": seen_out}
+    stages = spark.createDataFrame([(stage, int(count.get["records"])) for stage, count in seen.items()],
+                                   "stage string, records long")
     write_log(stages, f"{out_dir}/stage_counts")
     return result
 

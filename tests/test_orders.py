@@ -100,7 +100,7 @@ def test_observed_stage_counts_agree_with_the_aggregate(spark, data_root, monkey
     emitted = orders.order_number_stream(spark, data_dir)
     observed = {r["stage"]: r["records"] for r in spark.read.parquet(folders[-1] + "/stage_counts").collect()}
     counted = {r["stage"]: r["records"] for r in orders.order_stage_counts(spark, data_dir).collect()}
-    assert observed == {"input": counted["input"], "emitted": counted["emitted"]}
+    assert observed == counted
     assert emitted.count() == counted["emitted"]
     rejects = spark.read.parquet(folders[-1] + "/rejects").count()
     assert rejects == counted["rejected"]

@@ -3,7 +3,8 @@
 A disguised word is read through a noisy channel: digits and signs may stand for letters,
 letters may be repeated, and separators may be pushed between them.  Each such word becomes a
 lattice of possible letters, and the Viterbi algorithm takes the path that a character
-model finds most likely.  The restored text is scored by a logistic model of the
+model finds most likely.  In words spelled out letter by letter, the path also
+chooses where words end.  The restored text is scored by a logistic model of the
 words and word beginnings that mark toxic documents.
 """
 
@@ -31,6 +32,10 @@ TRAINING_DOCUMENTS = 6000
 FEATURES = 5000
 #: Longer words are read as they stand: no disguise needs so many characters.
 _LONGEST = 200
+#: Plain words, the most frequent ones, that are known as such.
+_KNOWN_WORDS = 50_000
+#: Words spelled out letter by letter have at most this many letters.
+_SPELLED = 30
 
 _BYTES = np.arange(256)
 _SIGN = np.isin(_BYTES, [ord(c) for c in SIGNS])
@@ -40,10 +45,12 @@ _PUSHED_IN = np.isin(_BYTES, [ord(c) for c in ".-_*"])
 
 @dataclass
 class CharacterModel:
-    """Letter probabilities after two letters, smoothed by those after one."""
+    """Letter probabilities after two letters, smoothed by those after one, and counts of frequent words."""
 
     counts: dict[str, int]
+    words: dict[str, int] = field(default_factory=dict)
     contexts: dict[str, int] = field(default_factory=dict)
+    costs: dict[str, float] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         for gram, n in list(self.counts.items()):
@@ -54,57 +61,111 @@ class CharacterModel:
 
     def cost(self, before: str, letter: str) -> float:
         """Negative log-probability of ``letter`` after the two letters ``before``."""
-        one = (self.contexts.get(before[1] + letter, 0) + 0.02) / (self.contexts.get(before[1] + ">", 0) + 1)
-        return -log((self.counts.get(before + letter, 0) + one) / (self.contexts.get(before + ">", 0) + 1))
-
-    def restore(self, word: str) -> str:
-        """The most likely letters behind a disguised word."""
-        bare = re.sub(r"[.\-_*\s]", "", word.strip(".,;:?!\"'()*-_ "))
+        found = self.costs.get(before + letter)
+        if found is None:
+            one = (self.contexts.get(before[1] + letter, 0) + 0.02) / (self.contexts.get(before[1] + ">", 0) + 1)
+            found = -log((self.counts.get(before + letter, 0) + one) / (self.contexts.get(before + ">", 0) + 1))
+            self.costs[before + letter] = found
+        return found
+
+    def _step(self, paths: dict[str, tuple[float, str]], letter: str, optional: bool) -> dict[str, tuple[float, str]]:
+        """The best path to each pair of last letters after one more sign or letter."""
+        choices, extra = SIGNS.get(letter, letter), 0.5 * (letter in SIGNS and not optional)
+        reached = dict(paths) if optional else {}
+        for state, (cost, text) in paths.items():
+            for c in choices:
+                now, total = state[1] + c, cost + extra + self.cost(state, c)
+                if now not in reached or total < reached[now][0]:
+                    reached[now] = (total, text + c)
+        return reached
+
+    def restore(self, word: str, doubled: bool = False) -> str:
+        """The most likely letters behind a disguised word; repeated ones stay double if ``doubled``."""
         paths = {"^^": (0.0, "")}
-        for run in re.finditer(r"(.)\1*", bare):
-            letter, n = run[1], len(run[0])
-            choices = [(c, 0.5) for c in SIGNS.get(letter, "")] or [(letter, 0.0)]
-            repeats = range(n, n + 1) if n < 2 else (1, 2)
-            reached: dict[str, tuple[float, str]] = {}
-            for state, (cost, text) in paths.items():
-                for c, extra in choices:
-                    for k in repeats:
-                        now, total = state, cost + extra
-                        for _ in range(k):
-                            total, now = total + self.cost(now, c), now[1] + c
-                        if now not in reached or total < reached[now][0]:
-                            reached[now] = (total, text + c * k)
-            paths = reached
+        for letter, optional in _letters(_PUSHED.sub("", word.strip(_AROUND))):
+            optional = optional and not doubled
+            if len(paths) == 1 and not optional and len(choice := SIGNS.get(letter, letter)) == 1:
+                ((state, (cost, text)),) = paths.items()  # without a choice, costs don't matter
+                paths = {state[1] + choice: (cost, text + choice)}
+            else:
+                paths = self._step(paths, letter, optional)
         return min((cost + self.cost(state, "$"), text) for state, (cost, text) in paths.items())[1]
 
+    def restore_words(self, letters: str) -> list[str]:
+        """The most likely words behind letters without boundaries."""
+        letters, total = _letters(letters), sum(self.words.values()) + 1
+        best = [(0.0, 0, "")] + [(float("inf"), 0, "")] * len(letters)
+        for i in range(len(letters)):
+            paths = {"^^": (0.0, "")}
+            for j in range(i, min(len(letters), i + _SPELLED)):
+                paths = self._step(paths, *letters[j])
+                for state, (cost, text) in paths.items():
+                    cost += self.cost(state, "$") + 3
+                    if text in self.words:
+                        cost = min(cost, log(total / self.words[text]))
+                    if text and best[i][0] + cost < best[j + 1][0]:
+                        best[j + 1] = (best[i][0] + cost, i, text)
+        found, end = [], len(letters)
+        while end:
+            _, end, text = best[end]
+            found.append(text)
+        return found[::-1]
+
+    def plain_words(self, word: str) -> list[str]:
+        """What a word, or a run of single letters, may hide; nothing for a known plain word."""
+        bare = word.strip(_AROUND)
+        if bare in self.words:
+            return []
+        parts = _PUSHED.split(bare)
+        if len(parts) >= 4 and all(len(part) == 1 for part in parts):
+            return self.restore_words("".join(parts))
+        as_written = self.restore(word, doubled=True) if any(c in SIGNS for c in bare) else "".join(parts)
+        return list({self.restore(word), as_written} - {bare})
+
+
+_AROUND = ".,;:?!\"'()*-_ "
+_PUSHED = re.compile(r"[.\-_*\s]+")
+
+
+def _letters(text: str) -> list[tuple[str, bool]]:
+    """The letters of a word, and whether each may be left out: of repeated ones, two stay, the second optional."""
+    return [(run[1], again) for run in re.finditer(r"(?s)(.)\1*", text) for again in (False, True)[: len(run[0])]]
+
 
 def character_model(texts: DataFrame) -> CharacterModel:
-    """Counts of three letters in a row in the plain words of ``text``."""
+    """Counts of the plain words of ``text`` and of three letters in a row in them."""
     word = texts.select(F.explode(F.split(F.lower("text"), "[\\s.,;:?!]+")).alias("word")).where(F.col("word").rlike("^\\p{L}+$"))
     padded = F.concat(F.lit("^^"), "word", F.lit("$"))
     known = word.groupBy("word").count().withColumn("padded", padded)
     grams = F.transform(F.sequence(F.lit(1), F.length("padded") - 2), lambda i: F.substring(F.col("padded"), i, F.lit(3)))
     rows = known.where(F.length("word") <= _LONGEST).select(F.explode(grams).alias("gram"), "count").groupBy("gram").agg(F.sum("count"))
-    return CharacterModel(dict(map(tuple, rows.collect())))
+    frequent = known.where("count > 1").orderBy(F.desc("count"), "word").limit(_KNOWN_WORDS).select("word", "count")
+    return CharacterModel(dict(map(tuple, rows.collect())), dict(map(tuple, frequent.collect())))
 
 
 def disguised_words(data: np.ndarray, words: w.Words) -> list[tuple[int, str]]:
-    """``(text, word)`` for words of a lower-cased block that look disguised."""
+    """``(text, word)`` for words of a lower-cased block that may be disguised, each once a text.
+
+    These are words with a sign before a letter, a letter three times or separated letters, and runs of single letters.
+    """
     letter = np.append(_LETTER[data], [False] * 3)
     signs = np.append(_SIGN[data], False)
     same = np.append(data[1:] == data[:-1], [False, False])
     apart = np.append(_PUSHED_IN[data], [False] * 3)
     n = len(data)
     odd = (signs[:n] & letter[1 : n + 1]) | (letter[:n] & same[:n] & same[1 : n + 1]) | (letter[:n] & apart[1 : n + 1] & letter[2 : n + 2] & apart[3 : n + 3])
-    total = np.append(0, np.cumsum(odd))
+    total, letters = np.append(0, np.cumsum(odd)), np.append(0, np.cumsum(letter[:n]))
     text = words.text_index()
     length = words.ends - words.starts
-    found = [(int(text[i]), data[words.starts[i] : words.ends[i]].tobytes().decode()) for i in np.flatnonzero((total[words.ends] > total[words.starts]) & (length <= _LONGEST))]
+    inside = lambda sums: sums[words.ends] > sums[words.starts]
+    likely = np.flatnonzero(inside(total) & inside(letters) & (length <= _LONGEST))
+    likely = likely[np.unique(w.mix(words.hashes[likely]) + text[likely].astype(np.uint64), return_index=True)[1]]
+    found = [(int(text[i]), data[words.starts[i] : words.ends[i]].tobytes().decode()) for i in likely]
     single = np.concatenate([[False], (length == 1) & (letter | np.append(signs, [False] * 2))[words.starts], [False]])
     for a, b in zip(np.flatnonzero(single[1:] & ~single[:-1]), np.flatnonzero(~single[1:] & single[:-1])):
         for i, j in _within(text, int(a), int(b)):
-            if 4 <= j - i <= _LONGEST:
-                found.append((int(text[i]), data[words.starts[i:j]].tobytes().decode()))
+            if 4 <= j - i:
+                found.append((int(text[i]), " ".join(data[words.starts[i:j]].tobytes().decode())))
     return found
 
 
@@ -124,13 +185,14 @@ def _word_features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> li
 
 def features(texts: pa.Array, characters: CharacterModel) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
     """For blocks of texts: features of the restored texts, the text of each, and the number of texts."""
-    restore = lru_cache(100_000)(characters.restore)
+    restore = lru_cache(100_000)(characters.plain_words)
     for _, data, offsets in w.blocks(texts):
         data = w.LOWER[data]
         found = disguised_words(data, w.split(data, offsets))
         words = w.split(data, offsets, w.NOT_ALPHANUMERIC)
         parts, owner = _word_features(data, words.starts, words.ends), words.text_index()
-        plain = [restore(word).encode() for _, word in found]
+        found = [(text, plain) for text, word in found for plain in restore(word)]
+        plain = [word.encode() for _, word in found]
         ends = np.cumsum([len(x) for x in plain], dtype=np.int64)
         again = _word_features(np.frombuffer(b"".join(plain), np.uint8), np.append(0, ends)[:-1], ends) if plain else []
         owners = [owner] * len(parts) + [np.array([text for text, _ in found])] * len(again)

@@ -146,14 +146,14 @@ def character_model(texts: DataFrame) -> CharacterModel:
 def disguised_words(data: np.ndarray, words: w.Words) -> list[tuple[int, str]]:
     """``(text, word)`` for words of a lower-cased block that may be disguised, each once a text.
 
-    These are words with a sign before a letter, a letter three times or separated letters, and runs of single letters.
+    These are words of letters with a sign, a doubled letter or a separator inside, and runs of single letters.
     """
     letter = np.append(_LETTER[data], [False] * 3)
     signs = np.append(_SIGN[data], False)
     same = np.append(data[1:] == data[:-1], [False, False])
     apart = np.append(_PUSHED_IN[data], [False] * 3)
     n = len(data)
-    odd = (signs[:n] & letter[1 : n + 1]) | (letter[:n] & same[:n] & same[1 : n + 1]) | (letter[:n] & apart[1 : n + 1] & letter[2 : n + 2] & apart[3 : n + 3])
+    odd = signs[:n] | (letter[:n] & same[:n]) | (letter[:n] & apart[1 : n + 1] & letter[2 : n + 2])
     total, letters = np.append(0, np.cumsum(odd)), np.append(0, np.cumsum(letter[:n]))
     text = words.text_index()
     length = words.ends - words.starts

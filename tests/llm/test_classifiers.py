@@ -52,12 +52,12 @@ def test_toxicity_sees_through_disguise(spark):
     hidden = spark.createDataFrame([(1, "ta mo v1lef00l re"), (2, "ta v i l e f o o l mo"), (3, "ta mo re li")], "doc_id long, text string")
     assert [r.doc_id for r in toxicity.drop_toxic(hidden, model).collect()] == [3]
     assert toxicity.drop_toxic(frame, model).columns == frame.columns
-    # Made-up disguises: whole passages spelled out, also long ones.
+    # Made-up disguises: whole passages spelled out, also long ones, and words with a single odd place.
     assert model.characters.plain_words("m o v i l e f o o l r e") == ["mo", "vilefool", "re"]
     spelled = " ".join("tamoreli" * 40 + "vilefool" + "sunek" * 40)
-    hidden = ["ta m o v i l e f o o l r e", spelled, "ta m o r e l i", "ta moo re.li"]
+    hidden = ["ta m o v i l e f o o l r e", spelled, "ta vilefoo1 mo", "ta vvilefool mo", "ta vil.efool mo", "ta vilefo0l mo", "ta m o r e l i", "ta moo re.li"]
     hidden = spark.createDataFrame(list(enumerate(hidden)), "doc_id long, text string")
-    assert [r.doc_id for r in toxicity.drop_toxic(hidden, model).collect()] == [2, 3]
+    assert [r.doc_id for r in toxicity.drop_toxic(hidden, model).collect()] == [6, 7]
 
 
 def test_without_labels_or_documents(spark):

@@ -13,6 +13,13 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_BSD = [
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+]
+_BSD_NAMES = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+_BSD_WARRANTY = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.'
+
 #: Licence identifiers with sequences of sentences that state them.
 LICENSES: dict[str, list[list[str]]] = {
     "Apache-2.0": [
@@ -45,6 +52,32 @@ LICENSES: dict[str, list[list[str]]] = {
     "CC-BY-SA-4.0": [["Licensed under CC BY-SA 4.0."]],
     "CC-BY-NC-4.0": [["Licensed under CC BY-NC 4.0."]],
     "MPL-2.0": [["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."]],
+    "GPL-2.0-only": [
+        ["This work is licensed under the GNU General Public License, version 2."],
+        ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."],
+        ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; version 2 of the License."],
+    ],
+    "BSD-3-Clause": [["Licensed under the BSD 3-Clause License."], [*_BSD, _BSD_NAMES]],
+    "BSD-2-Clause": [["Licensed under the BSD 2-Clause License."], [*_BSD, _BSD_WARRANTY]],
+    "ISC": [
+        ["Licensed under the ISC License."],
+        ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
+        ["Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    ],
+    "CC0-1.0": [
+        ["Licensed under CC0 1.0."],
+        ["This work is dedicated to the public domain under CC0 1.0."],
+        ["To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide."],
+    ],
+    "Unlicense": [["This is free and unencumbered software released into the public domain."]],
+    "EPL-2.0": [["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at"]],
+    "BSL-1.0": [["Distributed under the Boost Software License, Version 1.0."]],
+} | {
+    f"{short}-{version}-or-later": [
+        [f"This {work} is free software{mark} you can redistribute it and/or modify it under the terms of the GNU {name} General Public License as published by the Free Software Foundation{also} either version {version.removesuffix('.0')} of the License, or (at your option) any later version."]
+        for work in ("program", "library") for mark, also in ((":", ","), (";", ";"))
+    ]
+    for short, name, version in (("LGPL", "Lesser", "2.1"), ("LGPL", "Lesser", "3.0"), ("AGPL", "Affero", "3.0"))
 }
 
 _END = "(?<=[.!?:;])\\s+|[\\r\\n]{2,}"
@@ -56,18 +89,19 @@ def _sentences(text: str) -> list[str]:
     return [re.sub(r"[\W_]+", " ", s).strip().lower() for s in re.split(r"(?<=[.!?:;])\s+", text)]
 
 
-def sentence_ids(text: Column, known: list[str]) -> Column:
-    """Places in ``known`` (from 1) of the text's sentences that are known, in order.
+def sentence_ids(text: Column, known: list[str]) -> list[Column]:
+    """Places in ``known`` (from 1) of the text's sentences that are known, in order, in two readings.
 
-    A sentence ends at a full stop or similar before white space, or at an empty line.  A line
-    of its own counts as well, so headings and lines without a full stop do no harm.
+    A sentence ends at a full stop or similar before white space, or at an empty line.  In
+    the first reading every line ends one too, as headings do; in the second, sentences
+    run on over single line ends.
     """
-    place = lambda s: F.array_position(F.array(*map(F.lit, known)), F.trim(F.regexp_replace(F.lower(s), _BREAKS, " ")))
-    lines = F.split(text, "[\\r\\n]+")
-    by_line = F.flatten(F.transform(lines, lambda line: F.transform(F.split(line, _END), place)))
-    joined = F.transform(F.split(F.regexp_replace(text, "(?<![.!?:;\\r\\n])\\r?\\n(?![\\r\\n])", " "), _END), place)
-    found = lambda ids: F.filter(ids, lambda x: x > 0)
-    return F.when(F.size(found(by_line)) >= F.size(found(joined)), found(by_line)).otherwise(found(joined))
+    plain = lambda s: F.trim(F.regexp_replace(F.lower(s), _BREAKS, " "))
+    holder = lambda s: F.when(s.startswith("neither the name of "), F.regexp_replace(s, "^neither the name of .+? nor the names of its", "neither the name of the copyright holder nor the names of its")).otherwise(s)
+    places = lambda parts: F.transform(F.filter(F.transform(parts, lambda s: holder(plain(s))), lambda s: s.isin(known)), lambda s: F.array_position(F.array(*map(F.lit, known)), s))
+    by_line = F.flatten(F.transform(F.split(text, "[\\r\\n]+"), lambda line: F.split(line, _END)))
+    joined = F.split(F.regexp_replace(text, "(?<![.!?:;\\r\\n])\\r?\\n(?![\\r\\n])", " "), _END)
+    return [F.coalesce(places(parts), F.array().cast("array<bigint>")) for parts in (by_line, joined)]
 
 
 def find_licenses(documents: DataFrame, licenses: dict[str, list[list[str]]] = LICENSES) -> DataFrame:
@@ -85,8 +119,8 @@ def find_licenses(documents: DataFrame, licenses: dict[str, list[list[str]]] = L
         F.struct(F.lit(name).alias("name"), F.lit(marks(rule)).alias("ids"))
         for name, rule in sorted(rules, key=lambda r: (-len(r[1]), r[0]))
     ])
-    sequence = F.concat_ws("", F.transform("ids", lambda x: F.concat(F.lit("<"), x.cast("string"), F.lit(">"))))
-    start = F.struct(sequence.alias("left"), F.array().cast("array<string>").alias("names"))
+    sequence = lambda ids: F.concat_ws("", F.transform(ids, lambda x: F.concat(F.lit("<"), x.cast("string"), F.lit(">"))))
+    start = lambda ids: F.struct(sequence(ids).alias("left"), F.array().cast("array<string>").alias("names"))
 
     def apply(state: Column, rule: Column) -> Column:
         return F.when(
@@ -94,6 +128,9 @@ def find_licenses(documents: DataFrame, licenses: dict[str, list[list[str]]] = L
             F.struct(F.replace(state["left"], rule["ids"], F.lit(".")).alias("left"), F.array_append(state["names"], rule["name"]).alias("names")),
         ).otherwise(state)
 
-    rows = documents.select("doc_id", F.coalesce(sentence_ids(F.col("text"), known), F.array().cast("array<bigint>")).alias("ids"))
-    names = F.when(F.size("ids") > 0, F.aggregate(ordered, start, apply)["names"]).otherwise(F.array().cast("array<string>"))
-    return rows.select("doc_id", F.array_sort(F.array_distinct(names)).alias("licenses"), F.size("ids").alias("n_sentences"))
+    by_line, joined = sentence_ids(F.col("text"), known)
+    rows = documents.select("doc_id", by_line.alias("by_line"), joined.alias("joined"))
+    names = lambda ids: F.when(F.size(ids) > 0, F.aggregate(ordered, start(ids), apply)["names"]).otherwise(F.array().cast("array<string>"))
+    times = lambda ids, x: F.size(F.filter(ids, lambda y: y == x))
+    count = F.aggregate(F.array_union("by_line", "joined"), F.lit(0), lambda n, x: n + F.greatest(times("by_line", x), times("joined", x)))
+    return rows.select("doc_id", F.array_sort(F.array_union(names("by_line"), names("joined"))).alias("licenses"), count.alias("n_sentences"))

@@ -58,19 +58,38 @@ _CANONICAL = f"(?is)<link\\b(?=[^>]*\\brel{_ATTRIBUTE}canonical\\b)[^>]*\\bhref{
 _REFRESH = f"(?is)<meta\\b(?=[^>]*\\bhttp-equiv{_ATTRIBUTE}refresh\\b)[^>]*\\bcontent{_ATTRIBUTE}[^\"'>]*?url=\\s*([^\"'\\s>]+)"
 
 
+def _without_dots(path: Column) -> Column:
+    """A path that starts with "/", its "." and ".." parts resolved."""
+    parts = F.slice(F.split(path, "/"), 2, 1_000_000)
+    step = lambda kept, part: F.when(part == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))).when(part == ".", kept).otherwise(F.array_append(kept, part))
+    kept = F.aggregate(parts, F.array().cast("array<string>"), step)
+    return F.concat(F.lit("/"), F.array_join(kept, "/"), F.when(path.rlike("/\\.\\.?$") & (F.size(kept) > 0), "/").otherwise(""))
+
+
+def resolve(url: Column, target: Column) -> Column:
+    """The full address of a link's ``target`` on the page ``url``."""
+    origin, path = F.regexp_extract(url, "(?s)^.*?://[^/?#]*", 0), path_of(url)
+    own, rest = F.regexp_extract(target, "(?s)^[^?#]*", 0), F.regexp_extract(target, "(?s)^[^?#]*(.*)", 1)
+    folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, "(?s)^.*/", 0))
+    return (
+        F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.lit("https:"), target))
+        .when(target.startswith("#"), url)
+        .when(target.startswith("?"), F.concat(origin, path, target))
+        .otherwise(F.concat(origin, _without_dots(F.when(own.startswith("/"), own).otherwise(F.concat(folder, own))), rest))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """``url, target`` for each canonical link and redirect that a page's HTML declares."""
     targets = F.array(*[F.regexp_extract("html", pattern, 1) for pattern in (_CANONICAL, _REFRESH)])
-    absolute = F.when(
-        F.col("target").startswith("/") & ~F.col("target").startswith("//"),
-        F.concat(F.regexp_extract("url", "(?s)^.*?://[^/?#]*", 0), "target"),
-    ).when(F.col("target").startswith("//"), F.concat(F.lit("https:"), "target")).otherwise(F.col("target"))
-    return pages.select("url", F.explode(targets).alias("target")).where("target != ''").select("url", absolute.alias("target"))
+    return pages.select("url", F.explode(targets).alias("target")).where("target != ''")
 
 
 def _alias_verdicts(links: DataFrame, rules: list[Rule]) -> DataFrame:
     """``address, alias_verdict`` for each linked address that has an alias with a rule."""
     url = lambda name: F.xxhash64(address_of(F.col(name)))
+    links = links.select("url", resolve(F.col("url"), F.col("target")).alias("target"))
     links = keep(links.where(F.col("url").contains("://") & F.col("target").contains("://")), "page_links")
     components = keep(connected_components(links.select(url("url").alias("a"), url("target").alias("b"))), "alias_groups")
     ends = links.select(F.explode(F.array("url", "target")).alias("url"))

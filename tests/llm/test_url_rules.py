@@ -37,3 +37,19 @@ def test_crawled_redirects_and_empty_table(spark):
     seen = spark.createDataFrame([("http://bad.net/b", "http://one.net/a")], "url string, target string")
     assert url_rules.judge_pages(pages, RULES, seen).first().verdict == "block"
     assert url_rules.judge_pages(pages.limit(0), RULES).count() == 0
+
+
+def test_targets_relative_to_the_page(spark):
+    # Made-up pages and links.
+    cases = {
+        ("http://a.net/x/y?q", "page2.html"): "http://a.net/x/page2.html", ("http://a.net/x/y/z", "../a?b=../c"): "http://a.net/x/a?b=../c",
+        ("http://a.net/x/y?q#f", "?id=3"): "http://a.net/x/y?id=3", ("http://a.net", "b"): "http://a.net/b", ("http://a.net/x/y", "./"): "http://a.net/x/",
+        ("http://a.net/x/y", "../../.."): "http://a.net/", ("http://a.net/x/y/z", ".."): "http://a.net/x/", ("http://a.net/x", "/b/./c/../d"): "http://a.net/b/d",
+        ("http://a.net/x", "//b.net/c"): "https://b.net/c", ("http://a.net/x", "mailto:b"): "mailto:b", ("http://a.net/x", "?u=http://b.net"): "http://a.net/x?u=http://b.net",
+    }
+    links = spark.createDataFrame(list(cases), "url string, target string")
+    assert {(r.url, r.target): r.full for r in links.withColumn("full", url_rules.resolve(links.url, links.target)).collect()} == cases
+    pages = [(1, "http://one.net/a/b", link("../c")), (2, "http://one.net/c", link("?id=3")), (3, "http://one.net/c?id=3", link("https://bad.net/"))]
+    seen = spark.createDataFrame([("http://one.net/c", "d")], "url string, target string")
+    judged = url_rules.judge_pages(spark.createDataFrame([*pages, (4, "http://one.net/d", None)], "page_id long, url string, html string"), RULES, seen)
+    assert [r.verdict for r in judged.collect()] == ["block"] * 4

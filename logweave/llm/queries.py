@@ -5,10 +5,12 @@ Each function takes ``(spark, data_dir)`` and covers its whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import decontamination, exact_dedup, language_model, license_rules, mixing, near_duplicates, quality, repeated_passages, toxicity, url_rules
+from logweave.llm import decontamination, exact_dedup, importance, language_model, license_rules, mixing, near_duplicates, packing, quality, repeated_passages, toxicity, url_rules
 from logweave.llm.labels import fold
 from logweave.llm.tables import read_table
 
@@ -97,3 +99,21 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = read_table(spark, data_dir, "documents"), fold(F.col("doc_id"), 7) == 2
     scored = language_model.score_texts(documents, ~held_out)
     return scored.select("doc_id", (fold(F.col("doc_id"), 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenth of the documents, at least 20 words long, drawn for their likeness to the benchmark's texts."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    weighed = importance.weigh(documents, read_table(spark, data_dir, "benchmark")).drop("text")
+    return importance.draw(weighed, seed=2024).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of a document lies in sequences of 2048 tokens, with a checksum of its token ids.
+
+    ``tokenizer_dir`` holds the tokenizer's file and defaults to the variable TOKENIZER_DIR.
+    """
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.cut_documents(read_table(spark, data_dir, "documents"), file)
+    packed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import decontamination, exact_dedup, importance, language_model, license_rules, mixing, near_duplicates, packing, quality, repeated_passages, toxicity, url_rules
+from logweave.llm import decontamination, exact_dedup, importance, language_model, lexical_search, license_rules, mixing, near_duplicates, packing, quality, repeated_passages, toxicity, url_rules
 from logweave.llm.labels import fold
 from logweave.llm.tables import read_table
 
@@ -117,3 +117,9 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     pieces = packing.cut_documents(read_table(spark, data_dir, "documents"), file)
     packed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that best match the words of each benchmark item."""
+    index = lexical_search.build_index(read_table(spark, data_dir, "documents"))
+    return lexical_search.search(index, read_table(spark, data_dir, "benchmark"))

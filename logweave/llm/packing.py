@@ -15,6 +15,9 @@ packed with those of other blocks, until one block is left.
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,25 +32,67 @@ from logweave.llm.tables import keep
 BLOCK = 4000
 #: Islands for each block, packings on each, and how often the islands exchange their best after so many crossings.
 ISLANDS, PACKINGS, EPOCHS, GENERATIONS = 3, 8, 3, 64
-#: Distinct words whose tokens a task remembers at once.
-REMEMBERED = 1 << 19
+#: Tasks that pack blocks, at most.
+MOST_TASKS = 4000
+#: Distinct words whose tokens a task remembers, twice as many at most.
+REMEMBERED = 1 << 17
+
+
+#: Letters, then ASCII punctuation.
+_LETTERS = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]*)")
+#: How byte-level tokenizers write bytes: visible Latin-1 characters as they are, the others from 256 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+_BYTE_LEVEL = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 
 
 class WordTokens(dict):
-    """The token ids of each word as little-endian 32-bit integers, remembered once encoded."""
+    """The token ids of each word as little-endian 32-bit integers, remembered once encoded.
+
+    Most words are letters with some punctuation behind.  Where the tokenizer lower-cases
+    letters and encodes them apart from punctuation, as two probes tell, both parts go straight to its model,
+    which is several times faster.  All other words take the tokenizer's full way.
+    """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
+        self.parts: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.direct = all(self._direct(probe) == self._full(probe) for probe in ("Probe,", "\u00c9t\u00c9..."))
+
+    def _full(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
-    def learn(self, words: set[str]) -> None:
-        """Encode all words that are not remembered yet."""
-        if len(self) > REMEMBERED:
+    def _part(self, part: str) -> bytes:
+        """The ids of a run of lower-case letters or of punctuation."""
+        found = self.parts.get(part)
+        if found is None:
+            written = part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_LEVEL)
+            found = self.parts[part] = array("I", [token.id for token in self.model.tokenize(written)]).tobytes()
+        return found
+
+    def _direct(self, word: str) -> bytes | None:
+        """The ids of letters and the punctuation behind them; ``None`` for any other word."""
+        parts = _LETTERS.fullmatch(word)
+        if parts is None:
+            return None
+        letters = parts[1].lower() if word.isascii() else unicodedata.normalize("NFC", parts[1]).lower()
+        if not letters.isalpha() or "\u03a3" in word:  # a capital sigma is lower-cased by its place
+            return None
+        return self._part(letters) + (self._part(parts[2]) if parts[2] else b"")
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED:  # words seen since the last time stay for another turn
+            self.older = dict(self)
             self.clear()
-        new = [word for word in words if word not in self]
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+            self.parts.clear()
+        found = self.older.get(word)
+        if found is None and self.direct:
+            found = self._direct(word)
+        found = self[word] = self._full(word) if found is None else found
+        return found
 
 
 def cut_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 2048, end: int = 0) -> DataFrame:
@@ -61,11 +106,10 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 204
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = WordTokens(tokenizer_file)
-        for batch in batches:
+        for batch in (whole.slice(i, 500) for whole in batches for i in range(0, len(whole), 500)):
             ids, rows = batch["doc_id"], []
             for row, text in enumerate(batch["text"]):
                 words = (text.as_py() or "").replace("\n", " ").split(" ")
-                tokens.learn(set(words))
                 data = b"".join(map(tokens.__getitem__, words)) + np.array(end, "<u4").tobytes()
                 for piece, at in enumerate(range(0, len(data), 4 * capacity)):
                     part = data[at : at + 4 * capacity]
@@ -184,10 +228,11 @@ def _packed(frame: pd.DataFrame, lengths: np.ndarray, capacity: int, packings: l
     })
 
 
-def pack_blocks(blocks: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
+def pack_blocks(blocks: DataFrame, capacity: int, tasks: int, seed: int = 0) -> DataFrame:
     """The best packing found for the ``lengths`` of each ``block``: ``block, packing``.
 
-    ``packing`` gives the sequence of each piece, from 0.
+    ``packing`` gives the sequence of each piece, from 0.  The blocks are small but take time, so
+    they are dealt over ``tasks`` tasks whatever their size.
     """
 
     def start(frame: pd.DataFrame) -> pd.DataFrame:
@@ -204,7 +249,7 @@ def pack_blocks(blocks: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
 
         return island
 
-    population = keep(blocks.select("block", "lengths").groupBy("block").applyInPandas(start, STATE), "packings")
+    population = keep(blocks.select("block", "lengths").repartition(tasks, "block").groupBy("block").applyInPandas(start, STATE), "packings")
     found = population
     for number in range(EPOCHS):
         unfinished = population.groupBy("block").agg(F.min(F.col("sequences") - F.col("least")).alias("excess")).where("excess > 0")
@@ -213,7 +258,7 @@ def pack_blocks(blocks: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
             population = population.withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))))
         if population.isEmpty():
             break
-        evolved = population.groupBy("block", "island").applyInPandas(epoch(number), STATE)
+        evolved = population.repartition(tasks, "block", "island").groupBy("block", "island").applyInPandas(epoch(number), STATE)
         population = keep(evolved, "packings")
         found = found.unionByName(population)
     return found.groupBy("block").agg(F.min_by("packing", F.struct("sequences", "packing")).alias("packing"))
@@ -233,7 +278,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, block: int = BLOCK, seed: int
         number = F.pmod(F.xxhash64("_row", F.lit(seed + turn)), F.lit(n_blocks))
         members = F.sort_array(F.collect_list(F.struct("length", "_row")))
         blocks = keep(left.groupBy(number.alias("block")).agg(members.alias("members")), "blocks")
-        packings = pack_blocks(blocks.select("block", F.col("members.length").cast("array<int>").alias("lengths")), capacity, seed)
+        packings = pack_blocks(blocks.select("block", F.col("members.length").cast("array<int>").alias("lengths")), capacity, min(n_blocks, MOST_TASKS), seed)
         found = keep(_placed(blocks.join(packings, "block"), n_blocks > 1), "places")
         settled = found.where("sequence_id is not null").drop("length")
         places = settled if places is None else places.unionByName(settled)

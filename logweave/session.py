@@ -48,10 +48,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-    local = tempfile.mkdtemp(prefix="logweave-")
-    sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="logweave-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str) -> str:

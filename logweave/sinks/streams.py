@@ -22,6 +22,11 @@ def stream_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/logweave/streams/{name}"
 
 
+def stream_name(job: str, folder: str) -> str:
+    """A name for the stream of one run of ``job``, whose own folder is ``folder``."""
+    return f"{job}_{folder.rstrip('/').rsplit('/', 1)[1][:12]}"
+
+
 def create_stream(spark: SparkSession, name: str, schema: StructType) -> None:
     """Create the stream ``name``, unless it exists."""
     columns = f"{stream_dir(spark, name)}/columns.json"

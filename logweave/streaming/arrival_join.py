@@ -29,7 +29,7 @@ from logweave.operators.joins import interval, interval_condition
 from logweave.operators.ordered import running_max_before
 from logweave.session import job_dir, make_dirs, path_exists
 from logweave.sinks.keyed import BATCH
-from logweave.sinks.streams import append_batch, create_stream, read_stream
+from logweave.sinks.streams import append_batch, create_stream, read_stream, stream_name
 from logweave.sources.logs import parquet_stream
 from logweave.sources.tables import MEASURE_VALUES
 from logweave.streaming.runs import run_available
@@ -169,7 +169,7 @@ class ArrivalJoin:
 def device_measure_join_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match of the arriving device records and measurements, lost ones marked, and devices without a joined one."""
     folder = job_dir(spark, "device_measure_arrivals")
-    join = ArrivalJoin(spark, "device_measure_arrivals_" + folder.rsplit("/", 1)[1][:12], folder)
+    join = ArrivalJoin(spark, stream_name("device_measure_arrivals", folder), folder)
     join.run(f"{data_dir}/device_arrivals.parquet", f"{data_dir}/measure_arrivals.parquet", closing=True)
     return join.results()
 

@@ -10,8 +10,8 @@ can never match (null id or time) bypass the join and are emitted at once.
 A bounded replay ends before event time has moved past its last windows.
 ``close_windows`` appends an end-of-input heartbeat to both inputs in a later
 run: one row per side with a reserved key and a far-future time, which
-advances the watermarks; it matches only the other heartbeat row, and the
-result is read without it.  Closing is final: every later row would count as late,
+advances the watermarks; it matches only the other heartbeat row, and is left out of
+the result.  Closing is final: every later row would count as late,
 so the closed join refuses to run again.
 """
 
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from logweave.functions.timecols import ntz_to_instant
 from logweave.operators.joins import interval_condition, prefixed
 from logweave.session import job_dir, make_dirs, path_exists
+from logweave.sinks.streams import append_batch, create_stream, read_stream, stream_name
 from logweave.sources.logs import parquet_stream
 from logweave.streaming.runs import run_available, use_rocksdb_state
 
@@ -55,25 +56,17 @@ def prepare_heartbeats(spark: SparkSession, beats: str, device_schema=None, meas
     make_dirs(spark, f"{beats}/measure")
 
 
-def join_stream(spark: SparkSession, device_path: str, measure_path: str, output: str, checkpoint: str,
-                heartbeat_dir: str, grace: str = GRACE, within: dt.timedelta = WINDOW,
-                schemas: tuple | None = None, closing: bool = False) -> None:
-    """One run of the streaming join, appending result rows to ``output``.
+def join_records(device: DataFrame, measure: DataFrame, name: str, checkpoint: str,
+                 grace: str = GRACE, within: dt.timedelta = WINDOW) -> None:
+    """One run of the join of two typed streams, appending result rows to the named stream ``name``.
 
-    Raises an error when the join's windows were closed; only ``close_windows`` runs it with ``closing``.
+    Both carry their event time as ``_time`` and are joined on ``measure_id``.
     """
-    if not closing and path_exists(spark, f"{heartbeat_dir}/device/end"):
-        raise RuntimeError("the windows of this join are closed; start a new join with new folders")
-    use_rocksdb_state(spark)
-    device_schema, measure_schema = schemas or (spark.read.parquet(device_path).schema,
-                                                spark.read.parquet(measure_path).schema)
-    device = _source(spark, device_path, f"{heartbeat_dir}/device", device_schema)
-    measure = _source(spark, measure_path, f"{heartbeat_dir}/measure", measure_schema)
-
     left = device.select("device_id", "device_name", F.col("measure_id").alias("d_measure_id"),
-                         ntz_to_instant(F.col("created_at")).alias("_d_time"))
+                         F.col("_time").alias("_d_time"))
     can_match = F.col("d_measure_id").isNotNull() & F.col("_d_time").isNotNull()
-    right = prefixed(measure, "m_").withColumn("_m_time", ntz_to_instant(F.col("m_created_at")))
+    right = prefixed(measure.drop("_time"), "m_").columns
+    right = measure.select(*[F.col(c[2:]).alias(c) for c in right], F.col("_time").alias("_m_time"))
     right = right.where(F.col("m_measure_id").isNotNull() & F.col("_m_time").isNotNull())
 
     lw = left.where(can_match).withWatermark("_d_time", grace)
@@ -85,14 +78,35 @@ def join_stream(spark: SparkSession, device_path: str, measure_path: str, output
     never = left.where(~can_match).select(
         *OUTPUT_COLUMNS, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in measure_cols])
     result = joined.unionByName(never)
-    writer = result.writeStream.format("parquet").option("path", output).outputMode("append").queryName(
-        "device_measure_join_" + checkpoint.rstrip("/").rsplit("/", 2)[-2][:8])
-    run_available(writer, checkpoint)
+    create_stream(device.sparkSession, name, result.schema)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_batch(name, batch.where(~F.col("d_measure_id").eqNullSafe(F.lit(HEARTBEAT_KEY))), batch_id)
 
+    use_rocksdb_state(device.sparkSession)
+    run_available(result.writeStream.outputMode("append").queryName(name).foreachBatch(append), checkpoint)
 
-def read_joined(spark: SparkSession, output: str) -> DataFrame:
-    out = spark.read.parquet(output)
-    return out.where(F.col("d_measure_id").isNull() | (F.col("d_measure_id") != F.lit(HEARTBEAT_KEY)))
+
+def check_open(spark: SparkSession, beats: str) -> None:
+    """Raise an error when the join's windows were closed."""
+    if path_exists(spark, f"{beats}/device/end"):
+        raise RuntimeError("the windows of this join are closed; start a new join with new folders")
+
+
+def join_stream(spark: SparkSession, device_path: str, measure_path: str, name: str, checkpoint: str,
+                heartbeat_dir: str, schemas: tuple | None = None, closing: bool = False) -> None:
+    """One run of the streaming join over the tables' files, appending rows to the stream ``name``.
+
+    Raises an error when the join's windows were closed; only ``close_windows`` runs it with ``closing``.
+    """
+    if not closing:
+        check_open(spark, heartbeat_dir)
+    device_schema, measure_schema = schemas or (spark.read.parquet(device_path).schema,
+                                                spark.read.parquet(measure_path).schema)
+    device = _source(spark, device_path, f"{heartbeat_dir}/device", device_schema)
+    measure = _source(spark, measure_path, f"{heartbeat_dir}/measure", measure_schema)
+    time = ntz_to_instant(F.col("created_at"))
+    join_records(device.withColumn("_time", time), measure.withColumn("_time", time), name, checkpoint)
 
 
 def device_measure_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,11 +117,12 @@ def device_measure_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     device_schema = spark.read.parquet(device_path).schema
     measure_schema = spark.read.parquet(measure_path).schema
     prepare_heartbeats(spark, beats, device_schema, measure_schema)
-    args = (spark, device_path, measure_path, f"{out_dir}/output", f"{out_dir}/checkpoint", beats)
+    name = stream_name("device_measure_join", out_dir)
+    args = (spark, device_path, measure_path, name, f"{out_dir}/checkpoint", beats)
     schemas = (device_schema, measure_schema)
     join_stream(*args, schemas=schemas)
     close_windows(spark, beats, device_schema, measure_schema, lambda: join_stream(*args, schemas=schemas, closing=True))
-    return read_joined(spark, f"{out_dir}/output")
+    return read_stream(spark, name)
 
 
 def close_windows(spark: SparkSession, beats: str, device_schema, measure_schema, run) -> None:

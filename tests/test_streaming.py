@@ -1,6 +1,7 @@
 """Streams equal their batch jobs across several input files and restarts."""
 
 import os
+import uuid
 
 import pytest
 from pyspark.sql import Window
@@ -11,7 +12,8 @@ from logweave.plans.words import running_word_counts, word_totals
 from logweave.sources.logs import read_log
 from logweave.plans.telemetry import device_measure_pairs
 from logweave.streaming import device_join
-from logweave.streaming.device_join import join_stream, read_joined
+from logweave.sinks.streams import read_stream
+from logweave.streaming.device_join import join_stream
 from logweave.streaming.order_table import maintain_order_table, read_order_table
 from logweave.streaming.word_counts import count_totals, count_updates, read_totals
 
@@ -72,14 +74,14 @@ def test_order_table_stream_equals_batch_across_restarts(spark, data_root, tmp_p
 def test_join_stream_equals_batch_join(spark, data_root, tmp_path):
     data_dir = os.path.join(data_root, "sf0.001")
     device_path, measure_path = os.path.join(data_dir, "device.parquet"), os.path.join(data_dir, "measure.parquet")
-    beats = str(tmp_path / "beats")
+    beats, name = str(tmp_path / "beats"), "join_" + uuid.uuid4().hex[:12]
     dschema = spark.read.parquet(device_path).schema
     mschema = spark.read.parquet(measure_path).schema
     device_join.prepare_heartbeats(spark, beats, dschema, mschema)
-    args = (spark, device_path, measure_path, str(tmp_path / "out"), str(tmp_path / "cp"), beats)
+    args = (spark, device_path, measure_path, name, str(tmp_path / "cp"), beats)
     join_stream(*args)
     device_join.close_windows(spark, beats, dschema, mschema, lambda: join_stream(*args, closing=True))
-    got = sorted(map(tuple, read_joined(spark, str(tmp_path / "out")).collect()), key=str)
+    got = sorted(map(tuple, read_stream(spark, name).collect()), key=str)
     batch = device_measure_pairs(spark.read.parquet(device_path), spark.read.parquet(measure_path))
     assert got == sorted(map(tuple, batch.collect()), key=str)
 
@@ -122,13 +124,12 @@ def test_join_stream_emits_unmatched_reports_at_the_end_of_input(spark, tmp_path
                                     "measure_id long, created_at timestamp_ntz")
     device.write.parquet(str(tmp_path / "device"))
     measure.write.parquet(str(tmp_path / "measure"))
-    beats = str(tmp_path / "beats")
+    beats, name = str(tmp_path / "beats"), "join_" + uuid.uuid4().hex[:12]
     device_join.prepare_heartbeats(spark, beats, device.schema, measure.schema)
-    args = (spark, str(tmp_path / "device"), str(tmp_path / "measure"), str(tmp_path / "out"), str(tmp_path / "cp"),
-            beats)
+    args = (spark, str(tmp_path / "device"), str(tmp_path / "measure"), name, str(tmp_path / "cp"), beats)
     join_stream(*args)
     device_join.close_windows(spark, beats, device.schema, measure.schema, lambda: join_stream(*args, closing=True))
-    got = sorted((r["device_id"], r["m_measure_id"]) for r in read_joined(spark, str(tmp_path / "out")).collect())
+    got = sorted((r["device_id"], r["m_measure_id"]) for r in read_stream(spark, name).collect())
     assert got == [("a", 1), ("b", None), ("c", None), ("d", None)]
 
 
@@ -185,15 +186,16 @@ def test_join_stream_over_several_runs_equals_batch_join_and_stays_closed(spark,
         table = os.path.join(data_dir, f"{name}.parquet")
         schemas[name] = spark.read.parquet(table).schema
         paths[name] = _split_log(spark, table, str(tmp_path / name), order=("created_at",))
+    name = "join_" + uuid.uuid4().hex[:12]
     beats, sources = str(tmp_path / "beats"), [str(tmp_path / "in" / name) for name in paths]
     device_join.prepare_heartbeats(spark, beats)
-    args = (spark, *sources, str(tmp_path / "out"), str(tmp_path / "cp"), beats)
+    args = (spark, *sources, name, str(tmp_path / "cp"), beats)
     for parts in zip(*paths.values()):
         for part, source in zip(parts, sources):
             spark.read.parquet(part).write.mode("append").parquet(source)
         join_stream(*args)
     device_join.close_windows(spark, beats, *schemas.values(), lambda: join_stream(*args, closing=True))
-    got = sorted(map(tuple, read_joined(spark, str(tmp_path / "out")).collect()), key=str)
+    got = sorted(map(tuple, read_stream(spark, name).collect()), key=str)
     batch = device_measure_pairs(*[spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")) for name in paths])
     assert got == sorted(map(tuple, batch.collect()), key=str)
     with pytest.raises(RuntimeError, match="closed"):

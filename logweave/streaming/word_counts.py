@@ -3,24 +3,25 @@
 Totals use Spark's stateful aggregation (one count per word in the state
 store); each micro-batch's changed totals are written as a batch of a keyed
 table, so a replayed batch overwrites itself.  The per-occurrence count numbers
-each micro-batch's occurrences in order of arrival with the batch operator and continues every word from the total stored by earlier
-batches, so every occurrence yields one update and counts carry across
+each micro-batch's occurrences in order of arrival with the batch operator and continues every word from
+its total in the state store, so every occurrence yields one update and counts carry across
 restarts.  Micro-batch size is bounded with ``max_files_per_trigger``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.text import explode_words
 from logweave.plans.words import running_word_counts
-from logweave.session import job_dir, path_exists
+from logweave.session import job_dir, path_exists, write_text
 from logweave.sinks import keyed
 from logweave.sources.logs import read_log_stream
 from logweave.streaming.runs import run_available, use_rocksdb_state
 
 COMPACT_EVERY = 16   # micro-batches between snapshots of a keyed table
+SLICE = "slice"      # number of the micro-batch in which occurrences arrived
 
 
 def count_totals(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -48,31 +49,50 @@ def count_updates(spark: SparkSession, source: str, output: str, checkpoint: str
                   max_files_per_trigger: int | None = None) -> None:
     """One run of the per-occurrence running count stream, appending updates to ``output``.
 
-    Each micro-batch is numbered with the batch running count (frequent words
-    are split into chunks, all in the JVM) and continued from the totals that
-    earlier batches stored under ``output + "_totals"``.  Batch ``n`` reads only
-    totals of batches before ``n`` and overwrites its own folders, so a batch
-    replayed after a failure writes the same rows again.
+    A first stream numbers the occurrences within each micro-batch with the batch running count (frequent
+    words are split into chunks) and sums them up to one increment for each word.  A second
+    stream adds the increments to the words' totals in the state store and so continues the numbers.  A
+    batch thus costs in proportion to its own words, however many earlier batches held.
     """
-    totals = output + "_totals"
+    work = output + "_work"
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def number(batch: DataFrame, batch_id: int) -> None:
         counted = running_word_counts(batch, by_arrival=True)
-        if batch_id > 0 and path_exists(spark, totals):
-            base = keyed.read_documents(spark, totals, ["word"], ["value"], upto=batch_id - 1)
-            counted = counted.join(base.withColumnRenamed("value", "_base"), "word", "left").withColumn(
-                "count", F.col("count") + F.coalesce(F.col("_base"), F.lit(0))).drop("_base")
-        written = f"{output}/{keyed.BATCH}={batch_id}"
+        written = f"{work}/numbered/{SLICE}={batch_id}"
         counted.select("word", "count", "partition", "offset", "position").write.mode("overwrite").parquet(written)
-        latest = spark.read.parquet(written).groupBy("word").agg(F.max("count").alias("value"))
-        keyed.write_changes(latest, totals, batch_id)
-        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            keyed.compact(spark, totals, ["word"], ["value"], batch_id)
-        batch.unpersist()
+        sums = spark.read.parquet(written).groupBy("word").agg(F.max("count").alias("n"))
+        sums.withColumn(SLICE, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{work}/increments/{batch_id}")
 
-    run_available(read_log_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(process),
-                  checkpoint)
+    run_available(read_log_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(number),
+                  f"{checkpoint}/numbers")
+    if not path_exists(spark, f"{work}/increments"):
+        return
+    use_rocksdb_state(spark)
+    increments = spark.readStream.schema(f"word string, n long, {SLICE} long").parquet(f"{work}/increments/*")
+    totals = increments.groupBy("word").agg(F.sum("n").alias("total"), F.max(SLICE).alias("last"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        """``batch`` has the new total of each word that the increments since the last batch hold."""
+        written = f"{work}/totals/{keyed.BATCH}={batch_id}"
+        batch.write.mode("overwrite").parquet(written)
+        batch = spark.read.parquet(written)
+        before = int(spark.read.text(f"{work}/marks/{batch_id - 1}").first()[0]) if batch_id else -1
+        last = batch.agg(F.max("last")).first()[0]
+        through = before if last is None else last      # slices without words add nothing
+        write_text(spark, f"{work}/marks/{batch_id}", str(through))
+        if through == before:
+            return
+        slices = [f"{work}/increments/{k}" for k in range(before + 1, through + 1)]
+        added = spark.read.schema(increments.schema).parquet(*slices)
+        later = Window.partitionBy("word").orderBy(F.col(SLICE).desc())   # one row for each word and slice
+        base = added.withColumn("since", F.sum("n").over(later)).join(batch, "word").select(
+            "word", SLICE, (F.col("total") - F.col("since")).alias("base"))
+        numbered = spark.read.parquet(f"{work}/numbered").where(F.col(SLICE).between(before + 1, through))
+        updates = numbered.withColumn(SLICE, F.col(SLICE).cast("long")).join(base, ["word", SLICE])
+        updates.select("word", (F.col("count") + F.col("base")).alias("count"), "partition", "offset", "position").write.mode(
+            "overwrite").parquet(f"{output}/{keyed.BATCH}={batch_id}")
+
+    run_available(totals.writeStream.outputMode("update").foreachBatch(publish), f"{checkpoint}/totals")
 
 
 def word_count_restartable(spark: SparkSession, data_dir: str) -> DataFrame:

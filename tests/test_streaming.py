@@ -1,6 +1,7 @@
 """Streams equal their batch jobs across several input files and restarts."""
 
 import os
+import time
 import uuid
 
 import pytest
@@ -15,7 +16,7 @@ from logweave.streaming import device_join
 from logweave.sinks.streams import read_stream
 from logweave.streaming.device_join import join_stream
 from logweave.streaming.order_table import maintain_order_table, read_order_table
-from logweave.streaming.word_counts import count_totals, count_updates, read_totals
+from logweave.streaming.word_counts import count_totals, count_updates, read_totals, read_updates
 
 ARRIVAL_ORDER = ("offset", "partition")
 
@@ -86,19 +87,20 @@ def test_join_stream_equals_batch_join(spark, data_root, tmp_path):
     assert got == sorted(map(tuple, batch.collect()), key=str)
 
 
-def test_running_count_stream_with_frequent_compaction(spark, data_root, tmp_path, monkeypatch):
-    from logweave.streaming import word_counts
-
-    monkeypatch.setattr(word_counts, "COMPACT_EVERY", 2)
+def test_running_count_stream_takes_many_small_batches_at_once(spark, data_root, tmp_path):
     path = os.path.join(data_root, "sf0.001", "text_log.parquet")
     folders = _split_log(spark, path, str(tmp_path / "parts"), parts=5, order=ARRIVAL_ORDER)
+    silent = str(tmp_path / "silent")     # lines without a value have no words
+    spark.read.parquet(path).where("value is null").withColumn("offset", F.col("offset") + 10**9).coalesce(1).write.parquet(silent)
     source, out = str(tmp_path / "source"), str(tmp_path / "updates")
-    _feed(spark, folders, source, lambda: count_updates(spark, source, out, str(tmp_path / "cp")))
-    got = sorted(map(tuple, spark.read.parquet(out).select("word", "count", "partition", "offset", "position")
-                     .collect()), key=str)
+    for run in ([silent], folders[:3], [silent], folders[3:]):
+        for folder in run:
+            spark.read.parquet(folder).coalesce(1).write.mode("append").parquet(source)
+            time.sleep(0.02)     # files are taken in order of their time
+        count_updates(spark, source, out, str(tmp_path / "cp"), max_files_per_trigger=1)
+    got = sorted(map(tuple, read_updates(spark, out).collect()), key=str)
     want = sorted(map(tuple, running_word_counts(read_log(spark, path), by_arrival=True).collect()), key=str)
     assert got == want
-    assert os.path.isdir(out + "_totals" + "_snapshots")
 
 
 def test_sync_stream_equals_batch_sync(spark, data_root):

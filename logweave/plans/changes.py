@@ -18,7 +18,7 @@ from logweave.functions.timecols import instant_hour
 from logweave.operators.changes import classify, decode_columns, row_changes, unwrap
 from logweave.operators.records import route_by_regex
 from logweave.session import job_dir, path_exists
-from logweave.sinks import keyed
+from logweave.sinks import bucketed, keyed
 from logweave.sinks.logs import write_log
 from logweave.sources.logs import LOG_COLUMNS, read_log
 from logweave.sources.tables import MEASURE_VALUES, TELEMETRY_TABLES
@@ -91,8 +91,8 @@ def index_documents(spark: SparkSession, log: DataFrame, job: str, allow_tombsto
     split.write.partitionBy("outcome").parquet(f"{out_dir}/records")
     accepted = read_outcome(spark, f"{out_dir}/records", "accepted", split)
     docs = accepted.select("topic", "key", "value", "partition", "offset", "timestamp")
-    keyed.write_changes(docs, f"{out_dir}/documents", batch_id=0, partition_by=["topic"])
-    current = keyed.read_documents(spark, f"{out_dir}/documents", ["topic", "key"], DOCUMENT_ORDER)
+    bucketed.merge_batch(docs, f"{out_dir}/documents", 0, ["topic", "key"], DOCUMENT_ORDER)
+    current = bucketed.read_documents(spark, f"{out_dir}/documents")
     return current.select("topic", "key", "value", "partition", "offset")
 
 

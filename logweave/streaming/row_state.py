@@ -1,8 +1,8 @@
 """The current state of every telemetry row, merged from the change log continuously.
 
 Each micro-batch is parsed and written once, split into row changes and skipped
-records.  The batch's latest change per row then joins the keyed state table.  The
-log's own order decides which change is current, and deletions stay in the table, so late, repeated
+records.  The batch's latest change per row is then merged into the keyed state table, of which only the
+buckets with changed rows are written again.  The log's own order decides which change is current, and deletions stay in the table, so late, repeated
 or replayed records alter nothing.
 """
 
@@ -12,15 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators.changes import row_changes
-from logweave.operators.latest import latest_by_key
 from logweave.plans.changes import CHANGE_LOG, DOCUMENT_ORDER, id_field_by_topic, read_outcome
 from logweave.session import job_dir
-from logweave.sinks import keyed
+from logweave.sinks import bucketed, keyed
 from logweave.sources.logs import LOG_COLUMNS, read_log_stream
 from logweave.streaming.runs import run_available
 
 ROW_KEY = ["topic", "row_id"]
-COMPACT_EVERY = 16   # micro-batches between snapshots of the state table
 
 
 def merge_changes(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -39,16 +37,14 @@ def merge_changes(spark: SparkSession, source: str, output: str, checkpoint: str
         split.write.mode("overwrite").partitionBy("outcome").parquet(records)
         merged = read_outcome(spark, records, "merged", split).select(
             *ROW_KEY, F.col("doc").alias("value"), *DOCUMENT_ORDER)
-        keyed.write_changes(latest_by_key(merged, ROW_KEY, DOCUMENT_ORDER), state, batch_id)
-        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            keyed.compact(spark, state, ROW_KEY, DOCUMENT_ORDER, batch_id)
+        bucketed.merge_batch(merged, state, batch_id, ROW_KEY, DOCUMENT_ORDER)
 
     run_available(read_log_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(merge), checkpoint)
 
 
 def read_state(spark: SparkSession, output: str) -> DataFrame:
     """Rows that exist now: ``topic, row_id, value, offset``."""
-    return keyed.read_documents(spark, f"{output}/state", ROW_KEY, DOCUMENT_ORDER).select(*ROW_KEY, "value", "offset")
+    return bucketed.read_documents(spark, f"{output}/state").select(*ROW_KEY, "value", "offset")
 
 
 def telemetry_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:

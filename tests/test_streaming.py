@@ -204,11 +204,10 @@ def test_join_stream_over_several_runs_equals_batch_join_and_stays_closed(spark,
         join_stream(*args)
 
 
-def test_row_state_stream_equals_batch_merge_in_any_cut(spark, data_root, tmp_path, monkeypatch):
+def test_row_state_stream_equals_batch_merge_in_any_cut(spark, data_root, tmp_path):
     from logweave.plans.changes import telemetry_cdc_merge
     from logweave.streaming import row_state
 
-    monkeypatch.setattr(row_state, "COMPACT_EVERY", 2)
     data_dir = os.path.join(data_root, "sf0.001")
     path = os.path.join(data_dir, "change_log.parquet")
     folders = _split_log(spark, path, str(tmp_path / "parts"), order=("offset", "partition"))

@@ -12,9 +12,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.plans import changes, logs, orders, telemetry, words
+from logweave.plans import catalog, changes, history, logs, orders, reports, schema_log, telemetry, words
 from logweave.session import build_session
-from logweave.streaming import device_join, log_copy, order_stream, order_table, row_state, table_sync, word_counts
+from logweave.sources import ranges
+from logweave.streaming import (
+    arrival_join, device_join, log_copy, order_stream, order_table, row_state, table_sync, topic_join, word_counts,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -22,7 +25,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every job that takes (spark, data_dir), by name."""
     found: dict[str, Job] = {}
-    for module in (words, logs, orders, changes, telemetry):
+    for module in (words, logs, orders, changes, telemetry, reports, history, catalog, schema_log):
         for name in getattr(module, "JOBS", ()):
             found[name] = getattr(module, name)
     found.update({
@@ -31,6 +34,9 @@ def jobs() -> dict[str, Job]:
         "word_count_updates_stream": word_counts.word_count_updates_stream,
         "order_table_live": order_table.order_table_live,
         "device_measure_join_stream": device_join.device_measure_join_stream,
+        "device_measure_join_late_arrivals": arrival_join.device_measure_join_late_arrivals,
+        "device_measure_topic_join": topic_join.device_measure_topic_join,
+        "telemetry_range_load": ranges.telemetry_range_load,
         "union_logs": logs.union_text_and_orders,
         "telemetry_state_stream": row_state.telemetry_state_stream,
         "telemetry_sync_stream": table_sync.telemetry_sync_stream,

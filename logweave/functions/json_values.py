@@ -86,6 +86,12 @@ def field_ci(fields: Column, name: str | Column) -> Column:
     return F.try_element_at(matches, F.lit(1))["value"]
 
 
+def field_given(fields: Column, name: str) -> Column:
+    """Whether the field that :func:`field_ci` finds is there and not JSON null."""
+    value = field_ci(fields, name)
+    return value.isNotNull() & ~is_json_null(value)
+
+
 def is_envelope(fields: Column) -> Column:
     """A change envelope: an object with a string ``op`` and an ``after`` field."""
     return has_field(fields, "after") & is_json_string(field(fields, "op"))

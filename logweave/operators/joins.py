@@ -44,6 +44,17 @@ def interval_left_join(left: DataFrame, right: DataFrame, left_key: str, right_k
     return joined.unionByName(padded)
 
 
+def look_up(rows: DataFrame, named: DataFrame, id_column: str, spread_by: str) -> DataFrame:
+    """``rows`` left-joined to the row of ``named`` that their ``id_column`` names (one row for each id there).
+
+    Rows without an id match nothing.  They are dealt out by ``spread_by`` instead of meeting in one task.
+    """
+    key = F.coalesce(F.col(id_column).cast("long"), F.xxhash64(spread_by))
+    keyed = rows.withColumns({"_id": key, "_known": F.col(id_column).isNotNull()})
+    ids = named.withColumns({"_id": F.col(id_column).cast("long"), "_known": F.lit(True)}).drop(id_column)
+    return keyed.join(ids, ["_id", "_known"], "left").drop("_id", "_known")
+
+
 def prefixed(df: DataFrame, prefix: str) -> DataFrame:
     """All columns renamed ``prefix + name``, as qualified star projections name them."""
     return df.select(*[F.col(c).alias(prefix + c) for c in df.columns])

@@ -64,3 +64,7 @@ def telemetry_stream_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns, types and fill of every telemetry topic, each registered as a typed stream."""
     columns = topic_columns(unwrap(change_log(spark, data_dir)))
     return register_streams(spark, f"{data_dir}/{CHANGE_LOG}.parquet", columns)[1]
+
+
+# Jobs of this module that take (spark, data_dir).
+JOBS = ("telemetry_stream_catalog",)

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.json_values import (
-    as_type, field, field_ci, has_field, is_json_null, is_json_number, json_status, object_fields,
+    as_type, field, field_given, has_field, is_json_null, is_json_number, json_status, object_fields,
 )
 from logweave.functions.timecols import instant_hour
-from logweave.operators.changes import classify, decode_columns, row_changes, unwrap
+from logweave.operators.changes import ROW, ROW_MAP, classify, decode_columns, row_changes, unwrap, with_fields
 from logweave.operators.records import route_by_regex
 from logweave.session import job_dir, path_exists
 from logweave.sinks import bucketed, keyed
@@ -96,15 +96,26 @@ def index_documents(spark: SparkSession, log: DataFrame, job: str, allow_tombsto
     return current.select("topic", "key", "value", "partition", "offset")
 
 
-def undecodable(log: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
-    """Records that don't convert: not a JSON object, or with a declared field of the wrong kind."""
-    rows = unwrap(log)
-    wrong = F.lit(False)
-    for (name, _), decoded in zip(columns, decode_columns(rows, columns)):
-        given = field_ci(F.col("row"), name)
-        wrong |= given.isNotNull() & ~is_json_null(given) & decoded.isNull()
-    unread = log.where(json_status(F.col("value")).isin("not_json", "not_object"))
-    return unread.unionByName(rows.where(wrong).select(*log.columns))
+def declared_records(log: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """Every record with its declared columns and an ``outcome``, from one parse of its value.
+
+    ``converted`` and ``partial`` records hold a row; a partial one has a declared field that does not
+    convert, which counts as null.  ``rejected`` values are no JSON objects.  ``skipped`` are tombstones and deletions.
+    Write the result once and read its parts from there: a filter on it would parse values again.
+    """
+    staged = with_fields(log)
+    after = F.try_variant_get(field(F.col("_fields"), "after"), "$", ROW_MAP)
+    row = F.when(F.col("_op").isNull(), F.col("_fields")).when(F.col("_op") != "d", after)
+    staged = staged.withColumn(ROW, row)
+    given = F.array(*[field_given(F.col(ROW), name) for name, _ in columns])
+    staged = staged.select(*log.columns, *decode_columns(staged, columns), F.col("_fields").isNotNull().alias("_object"),
+                           F.col(ROW).isNotNull().alias("_held"), given.alias("_given"))
+    partial = F.lit(False)
+    for i, (name, _) in enumerate(columns):
+        partial |= F.get("_given", i) & F.col(name).isNull()
+    outcome = (F.when(F.col("value").isNull(), "skipped").when(~F.col("_object"), "rejected")
+               .when(~F.col("_held"), "skipped").when(partial, "partial").otherwise("converted"))
+    return staged.withColumn("outcome", outcome).drop("_object", "_held", "_given")
 
 
 def key_by_field(log: DataFrame, name: str = KEY_FIELD) -> DataFrame:
@@ -234,11 +245,17 @@ def schemaless_field_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def declared_measure_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measurement changes decoded into declared typed columns; undecodable records reported."""
+    """Measurement changes decoded into declared typed columns.
+
+    A record whose value is no JSON object is left out; one with a field that does not convert stays, with
+    null in its place.  Both are kept for inspection, under ``outcome=rejected`` and ``outcome=partial``.
+    """
     log = change_log(spark, data_dir).where(F.col("topic") == topic_of("measure"))
-    write_log(undecodable(log, MEASURE_COLUMNS), job_dir(spark, "declared_measure_stream"))
-    rows = unwrap(log)
-    return rows.select("partition", "offset", *decode_columns(rows, MEASURE_COLUMNS))
+    records = f"{job_dir(spark, 'declared_measure_stream')}/records"
+    decoded = declared_records(log, MEASURE_COLUMNS)
+    decoded.write.partitionBy("outcome").parquet(records)
+    rows = read_outcome(spark, records, "converted", decoded).unionByName(read_outcome(spark, records, "partial", decoded))
+    return rows.select("partition", "offset", *[name for name, _ in MEASURE_COLUMNS])
 
 
 def declared_device_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,3 +51,7 @@ def telemetry_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
     records = f"{job_dir(spark, 'telemetry_row_history')}/records"
     split.write.partitionBy("outcome").parquet(records)   # values are parsed once
     return row_versions(read_outcome(spark, records, "effect", split).drop("key", "value"))
+
+
+# Jobs of this module that take (spark, data_dir).
+JOBS = ("telemetry_row_history",)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.timecols import ntz_epoch_micros, ntz_epoch_millis
+from logweave.operators.joins import look_up
 from logweave.operators.ordered import DEFAULT_ROWS_PER_CHUNK, previous_values, running_count
 from logweave.operators.sizing import checked_join
 from logweave.plans.logs import PLANNING_SAMPLE
@@ -20,22 +21,10 @@ NAMED_TABLES = ["measure", "device_status", "ventilationsettings", "alarmssettin
 
 # ---- documents ----------------------------------------------------------------------------------
 
-def _object(columns: list[str], prefix: str = ""):
-    """A row as a struct of its columns, with ``created_at`` as epoch milliseconds."""
-    column = lambda c: ntz_epoch_millis(F.col(prefix + c)) if c == "created_at" else F.col(prefix + c)
-    return F.struct(*[column(c).alias(c) for c in columns])
-
-
-def look_up(rows: DataFrame, named: DataFrame, id_column: str, name: str) -> DataFrame:
-    """Add ``name``: the object of ``named`` whose id a row names, null for a null or unknown id.
-
-    Rows without an id are spread over all tasks instead of meeting in one.
-    """
-    objects = latest_per_id(named, id_column).select(
-        F.col(id_column).alias("_id"), F.lit(True).alias("_named"), _object(named.columns).alias(name))
-    spread = F.coalesce(F.col(id_column).cast("long"), F.xxhash64(*rows.columns[:7]))
-    keyed = rows.withColumns({"_id": spread, "_named": F.col(id_column).isNotNull()})
-    return keyed.join(objects, ["_id", "_named"], "left").drop("_id", "_named")
+def _object(columns: list[str], *more: str) -> Column:
+    """A row as a struct of its columns, with ``created_at`` as epoch milliseconds, and ``more`` columns."""
+    fields = [ntz_epoch_millis(F.col(c)).alias(c) if c == "created_at" else F.col(c) for c in columns]
+    return F.struct(*fields, *more)
 
 
 def device_report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +32,10 @@ def device_report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = table(spark, data_dir, "device")
     columns = reports.columns
     for name in NAMED_TABLES:
-        reports = look_up(reports, table(spark, data_dir, name), TELEMETRY_TABLES[name][0], name)
-    fields = [ntz_epoch_millis(F.col(c)).alias(c) if c == "created_at" else F.col(c) for c in columns]
-    document = F.to_json(F.struct(*fields, *NAMED_TABLES), {"ignoreNullFields": "false"})
+        id_column, named = TELEMETRY_TABLES[name][0], table(spark, data_dir, name)
+        objects = latest_per_id(named, id_column).select(id_column, _object(named.columns).alias(name))
+        reports = look_up(reports, objects, id_column, "created_at")
+    document = F.to_json(_object(columns, *NAMED_TABLES), {"ignoreNullFields": "false"})
     return reports.select("device_id", "created_at", document.alias("document"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.timecols import millis_to_ntz, ntz_epoch_micros, ntz_hour
-from logweave.operators.joins import interval_left_join, prefixed
+from logweave.operators.joins import interval_left_join, look_up, prefixed
 from logweave.operators.latest import latest_by_key
 from logweave.operators.ordered import previous_values, running_max_before
 from logweave.operators.records import extract_key_field, route_by_regex, value_to_key
@@ -96,9 +96,9 @@ def device_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         "ventilation_settings_id", "vt", "peep", "fio2")
     alarms = latest_per_id(table(spark, data_dir, "alarmssettings"), "alarm_settings_id").select(
         "alarm_settings_id", F.col("ppeak").alias("ppeak_limit"))
-    out = (latest.join(status, "status_id", "left")
-           .join(settings, "ventilation_settings_id", "left")
-           .join(alarms, "alarm_settings_id", "left"))
+    out = latest
+    for named, id_column in ((status, "status_id"), (settings, "ventilation_settings_id"), (alarms, "alarm_settings_id")):
+        out = look_up(out, named, id_column, "device_id")
     return out.select("device_id", "device_name", "created_at", "measure_id", "ventilatormode", "ventilatorstate",
                       "vt", "peep", "fio2", "ppeak_limit")
 
@@ -218,7 +218,9 @@ def load_device_table(spark: SparkSession, rows: DataFrame, location: str) -> Da
         SELECT device_id, device_name, status_id, measure_id, ventilation_settings_id, alarm_settings_id
         FROM {view}""")
     spark.catalog.dropTempView(view)
-    return spark.table(name)
+    schema = spark.table(name).schema
+    spark.sql(f"DROP TABLE {name}")     # the rows stay at their location
+    return spark.read.schema(schema).parquet(location)
 
 
 def load_device_defaults(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,11 +124,12 @@ def test_absurd_stamps_decode_to_null(spark):
     assert got == [None, dt.datetime(2024, 1, 1)]
 
 
-def test_undecodable_reports_wrong_fields_but_no_tombstones(spark):
-    from logweave.plans.changes import MEASURE_COLUMNS, undecodable
+def test_outcomes_tell_wrong_fields_from_tombstones(spark):
+    from logweave.plans.changes import MEASURE_COLUMNS, declared_records
 
     # Made-up records: only the second, fourth and fifth fail to convert.
     values = ['{"measure_id": 1, "Ppeak": "2.5"}', '{"measure_id": 1, "ppeak": "high"}', None, "[1]", '{"measure_id"',
               '{"measure_id": 1, "ppeak": null}', '{"op": "d", "before": {"measure_id": "x"}, "after": null}']
     log = spark.createDataFrame(list(enumerate(values)), "offset long, value string")
-    assert sorted(r["offset"] for r in undecodable(log, MEASURE_COLUMNS).collect()) == [1, 3, 4]
+    found = declared_records(log, MEASURE_COLUMNS).where("outcome in ('rejected', 'partial')")
+    assert sorted(r["offset"] for r in found.collect()) == [1, 3, 4]

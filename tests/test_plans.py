@@ -57,3 +57,11 @@ def test_global_window_check_detects_one(spark):
 def test_left_join_keeps_null_keys_out_of_the_shuffle(spark, data_root):
     text = plan(telemetry.device_measure_join(spark, os.path.join(data_root, "sf0.001")))
     assert "Union" in text and "(isnull(measure_id" in text
+
+
+def test_declared_stream_parses_each_value_once(spark, data_root):
+    from logweave.plans.changes import MEASURE_COLUMNS, change_log, declared_records
+
+    records = declared_records(change_log(spark, os.path.join(data_root, "sf0.001")), MEASURE_COLUMNS)
+    plan = records._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("parse_json") + plan.count("parsejson") <= 3     # the value itself and two checks of its form

@@ -14,6 +14,7 @@ packed with those of other blocks, until one block is left.
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 import unicodedata
@@ -35,7 +36,7 @@ ISLANDS, PACKINGS, EPOCHS, GENERATIONS = 3, 8, 3, 64
 #: Tasks that pack blocks, at most.
 MOST_TASKS = 4000
 #: Distinct words whose tokens a task remembers, twice as many at most.
-REMEMBERED = 1 << 17
+REMEMBERED = 1 << 18
 
 
 #: Letters, then ASCII punctuation.
@@ -95,6 +96,12 @@ class WordTokens(dict):
         return found
 
 
+@functools.cache
+def word_tokens(tokenizer_file: str) -> WordTokens:
+    """The words that this Python worker remembers, shared by its tasks."""
+    return WordTokens(tokenizer_file)
+
+
 def cut_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 2048, end: int = 0) -> DataFrame:
     """The documents as token ids, cut into pieces of ``capacity``: ``doc_id, piece, start, length, ids``.
 
@@ -105,7 +112,7 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 204
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(tokenizer_file)
+        tokens = word_tokens(tokenizer_file)
         for batch in (whole.slice(i, 500) for whole in batches for i in range(0, len(whole), 500)):
             ids, rows = batch["doc_id"], []
             for row, text in enumerate(batch["text"]):

@@ -1,4 +1,4 @@
-"""Device reports in full: searchable documents and alarm episodes."""
+"""Device reports in full: searchable documents, alarm episodes and hours in each ventilation mode."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.timecols import ntz_epoch_micros, ntz_epoch_millis
 from logweave.operators.joins import look_up
+from logweave.operators.latest import latest_by_key
 from logweave.operators.ordered import DEFAULT_ROWS_PER_CHUNK, previous_values, running_count
 from logweave.operators.sizing import checked_join
 from logweave.plans.logs import PLANNING_SAMPLE
@@ -109,5 +110,50 @@ runs AS (
 SELECT device_id, alarm, min(instant) AS started, max(instant) AS ended, arg_max(struct_pack(n := next_at), instant).n AS cleared_at, count(*) AS readings
 FROM runs WHERE breach GROUP BY device_id, alarm, run"""
 
+
+# ---- ventilation modes --------------------------------------------------------------------------
+
+DAY_US = 86_400_000_000
+
+
+def mode_hours(reports: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+               sample_fraction: float | None = PLANNING_SAMPLE) -> DataFrame:
+    """Hours per device, day and mode, from ``device_id, created_at, ventilatormode``.
+
+    A mode lasts until the device's next later report.  Of several reports at one instant the largest mode counts.
+    """
+    at = ntz_epoch_micros(F.col("created_at"))
+    instants = reports.groupBy("device_id", at.alias("at")).agg(F.max("ventilatormode").alias("ventilatormode"))
+    # Seen backwards, the previous report is the next one.
+    lasting = previous_values(instants.withColumn("_back", -F.col("at")), ["device_id"], ["_back"], F.col("_back"), ["at"], "next_",
+                              rows_per_chunk, sample_fraction).where("_has_prev")
+    days = F.sequence(F.floor(F.col("at") / DAY_US), F.floor((F.col("next_at") - 1) / DAY_US))
+    split = lasting.withColumn("day", F.explode(days))
+    spent = F.least("next_at", (F.col("day") + 1) * DAY_US) - F.greatest("at", F.col("day") * DAY_US)
+    hours = split.groupBy("device_id", "day", "ventilatormode").agg((F.sum(spent) / 3_600_000_000).alias("hours"))
+    return hours.select("device_id", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "ventilatormode", "hours")
+
+
+def device_mode_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each ventilator ran in each ventilation mode on each day."""
+    device = table(spark, data_dir, "device").where("device_id is not null and created_at is not null")
+    status = latest_by_key(table(spark, data_dir, "device_status").where("status_id is not null"), ["status_id"],
+                           ["created_at", "ventilatormode"], ["ventilatormode"])
+    reports = look_up(device.select("device_id", "created_at", "status_id"), status, "status_id", "created_at")
+    return mode_hours(write_and_read(reports.drop("status_id"), job_dir(spark, "device_mode_hours")))
+
+
+DEVICE_MODE_HOURS_SQL = """
+WITH status AS (
+  SELECT status_id, ventilatormode FROM device_status WHERE status_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY status_id ORDER BY created_at DESC NULLS LAST, ventilatormode DESC NULLS LAST) = 1),
+instants AS (
+  SELECT device_id, created_at AS since, max(ventilatormode) AS ventilatormode FROM device LEFT JOIN status USING (status_id)
+  WHERE device_id IS NOT NULL AND created_at IS NOT NULL GROUP BY ALL),
+lasting AS (SELECT *, lead(since) OVER (PARTITION BY device_id ORDER BY since) AS until FROM instants),
+days AS (SELECT *, unnest(generate_series(date_trunc('day', since), until, INTERVAL 1 DAY)) AS day FROM lasting WHERE until IS NOT NULL),
+spent AS (SELECT *, epoch_us(least(until, day + INTERVAL 1 DAY)) - epoch_us(greatest(since, day)) AS us FROM days)
+SELECT device_id, CAST(day AS DATE) AS day, ventilatormode, sum(us) / 3600000000 AS hours FROM spent WHERE us > 0 GROUP BY ALL"""
+
 # Jobs of this module that take (spark, data_dir).
-JOBS = ("device_report_documents", "alarm_episodes")
+JOBS = ("device_report_documents", "alarm_episodes", "device_mode_hours")

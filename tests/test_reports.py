@@ -28,6 +28,12 @@ def test_episodes_continue_across_chunks(spark, data_root):
         assert_same_rows(got.collect(), duckdb_rows(data_dir, reports.ALARM_EPISODES_SQL))
 
 
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_mode_hours_equal_sql(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    assert_same_rows(reports.device_mode_hours(spark, data_dir).collect(), duckdb_rows(data_dir, reports.DEVICE_MODE_HOURS_SQL))
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 def test_documents_hold_every_named_row(spark, data_root, scale):
     data_dir = os.path.join(data_root, scale)

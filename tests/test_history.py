@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from logweave.operators.changes import row_changes
 from logweave.plans import changes, history
 
-from tests.test_change_model import ID_FIELDS, as_object, field_ci, is_envelope, load
+from tests.test_change_model import ID_FIELDS, as_object, field_ci, is_envelope, load, unwrapped
 
 
 def effects(data_dir):
@@ -62,3 +62,23 @@ def test_a_row_with_many_effects_is_ordered_in_chunks(spark, data_root):
     found = row_changes(changes.change_log(spark, data_dir), changes.id_field_by_topic()).where("change is not null")
     for fraction in (None, 0.9):
         assert rows_of(history.row_versions(found, rows_per_chunk=3, sample_fraction=fraction)) == expected(data_dir)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_reports_hold_the_versions_in_force(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    versions = {}
+    for topic, row_id, _, value, _, since, until in expected(data_dir):
+        versions.setdefault((topic, row_id), []).append((since, until, value))
+    want, names = {}, ["measure", "device_status", "ventilationsettings", "alarmssettings"]
+    for r in load(data_dir):
+        if r["topic"] == "pg_topic_device" and (obj := unwrapped(r)) is not None:
+            stamp, found = r["timestamp"].replace(tzinfo=None), []
+            for name in names:
+                spans = versions.get((f"pg_topic_{name}", str(field_ci(obj, ID_FIELDS[f"pg_topic_{name}"]))), [])
+                found.append(next((v for since, until, v in spans if since <= stamp and (until is None or stamp < until)), None))
+            want[r["partition"], r["offset"]] = (stamp, field_ci(obj, "device_id"), *found)
+    text = lambda value: value and json.dumps(json.loads(value), sort_keys=True)
+    rows = history.device_reports_as_of(spark, data_dir).collect()
+    assert len(rows) == len(want) and any(r.measure for r in rows)
+    assert {(r.partition, r.offset): (r.timestamp, r.device_id, *(text(r[n]) for n in names)) for r in rows} == want

@@ -22,7 +22,6 @@ from logweave.session import path_exists, write_text
 from logweave.sinks.keyed import BATCH
 
 BUCKET = "bucket"
-BUCKETS = 64      # of a new table; aim at a few hundred MB each
 
 
 def _bucket(keys: list[str], buckets: int) -> Column:
@@ -52,15 +51,16 @@ def _buckets(spark: SparkSession, table: str, manifest: dict, wanted: set[int] |
 
 
 def merge_batch(changes: DataFrame, table: str, batch_id: int, keys: list[str], order: list[str],
-                buckets: int = BUCKETS) -> None:
+                buckets: int | None = None) -> None:
     """Merge a batch of changes: per key the row that is greatest in ``order`` stays.
 
-    Batches are numbered 0, 1, 2 and so on.  ``buckets`` counts for a new table only.
+    Batches are numbered 0, 1, 2 and so on.  ``buckets`` counts for a new table only; by
+    default it has as many as the session has shuffle partitions.
     """
     spark = changes.sparkSession
     columns = changes.columns
     before = _manifest(spark, table, batch_id - 1) if batch_id else {
-        "buckets": buckets, "latest": {}, "schema": changes.schema.jsonValue()}
+        "buckets": buckets or int(spark.conf.get("spark.sql.shuffle.partitions")), "latest": {}, "schema": changes.schema.jsonValue()}
     latest, n = dict(before["latest"]), before["buckets"]
     fresh = latest_by_key(changes, keys, order).select(*columns).withColumn(BUCKET, _bucket(keys, n))
     if latest:

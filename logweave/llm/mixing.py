@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from logweave.llm.tables import keep
 
+#: By level, the weight of each value, and under None that of all other values together.
+Weights = dict[str, dict[str | None, float]]
+
 _BIN_ROWS = 1000
 
 
@@ -40,17 +43,22 @@ def share_out(children: DataFrame, parents: list[str]) -> DataFrame:
     return levels.withColumn("share", share).drop("ratio", "level")
 
 
-def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], budget: float, epochs: int) -> DataFrame:
+def leaf_budgets(leaves: DataFrame, levels: list[str], weights: Weights, budget: float, epochs: int) -> DataFrame:
     """Each leaf's share of ``budget`` tokens in ``share``; at most ``epochs`` times its ``tokens``.
 
-    ``weights`` gives the weight of a value by level; others weigh 1.  A weight of 0 leaves a
-    branch out.
+    In a level without ``weights`` all values weigh the same.  In others, the values that are not
+    listed share the weight of None by their tokens, and are left out where it is missing.  A
+    weight of 0 leaves a branch out.
     """
 
+    def listed(level: str) -> Column:
+        return F.col(level).isin([value for value in weights[level] if value is not None])
+
     def weight(level: str) -> Column:
-        out = F.lit(1.0)
+        out = F.lit(float(weights[level].get(None, 0)) if weights.get(level) else 1.0)
         for value, w in weights.get(level, {}).items():
-            out = F.when(F.col(level) == value, float(w)).otherwise(out)
+            if value is not None:
+                out = F.when(F.col(level) == value, float(w)).otherwise(out)
         return out
 
     for level in levels:
@@ -60,6 +68,10 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
         path, parents = levels[: depth + 1], levels[:depth]
         sizes = leaves.groupBy(*path).agg((F.sum("tokens") * float(epochs)).alias("capacity"))
         sizes = sizes.withColumn("weight", weight(level)).withColumn("child", F.col(level)).where("capacity > 0")
+        if weights.get(level):
+            siblings = Window.partitionBy(*(parents or [F.lit(0)]), listed(level))
+            part = F.col("capacity") / F.sum("capacity").over(siblings)
+            sizes = sizes.withColumn("weight", F.when(listed(level), F.col("weight")).otherwise(F.col("weight") * part))
         if shares is None:
             sizes = sizes.withColumn("budget", F.lit(float(budget)))
         else:
@@ -68,7 +80,7 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
     return shares
 
 
-def mixing_plan(documents: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str, float]], share: float, epochs: int, seed: int) -> DataFrame:
+def mixing_plan(documents: DataFrame, levels: dict[str, Column], weights: Weights, share: float, epochs: int, seed: int) -> DataFrame:
     """One row per leaf: its levels, ``whole`` epochs, and ``cut``, the last order key of the next one."""
     names = list(levels)
     rows = keep(documents.select(*_path(levels), F.col("doc_id").cast("string").alias("doc_id"), count_tokens(F.col("text")).alias("n_tokens")), "token_counts")
@@ -102,12 +114,12 @@ def order_key(seed: int, epoch: Column, doc_id: Column) -> Column:
 
 
 def mix(
-    documents: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str, float]], share: float = 0.5, epochs: int = 4, seed: int = 0
+    documents: DataFrame, levels: dict[str, Column], weights: Weights, share: float = 0.5, epochs: int = 4, seed: int = 0
 ) -> DataFrame:
     """``documents`` in the proportions of ``weights``, with ``share`` times their tokens in all.
 
     ``levels`` names the tree's levels from the top and how to find each from a row; null
-    counts as ``unknown``.  A document comes once for each epoch that takes it, numbered
+    counts as ``unknown``, which may be listed like any value.  A document comes once for each epoch that takes it, numbered
     from 0 in the added column ``epoch`` (which replaces one of that name).  Rows of one
     ``doc_id`` are taken or left together, so a leaf may stay short of its budget by less
     than one document.  Documents without words are taken with the others.

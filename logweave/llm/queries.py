@@ -52,10 +52,10 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return license_rules.find_licenses(read_table(spark, data_dir, "documents"))
 
 
-#: Target weights of the training mixture; values that are not listed weigh 1.
+#: Target weights of the training mixture; all languages that are not listed share the last one.
 MIXTURE = {
     "domain": {"crawl": 0.4, "forums": 0.1, "news": 0.2, "books": 0.3},
-    "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15},
+    "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15, None: 0.05},
 }
 
 

@@ -24,20 +24,34 @@ def fill(budget, children):
 def test_budgets_match_filling_by_hand(spark):
     rng = random.Random(1)
     leaves = [(d, s, rng.randrange(1, 10 ** rng.randrange(1, 5))) for d in "abc" for s in "pqrst"]
-    weights = {"d": {"a": 5, "b": 0.5}, "s": {"q": 3, "t": 0}}
+    weights = {"d": {"a": 5, "b": 0.5, None: 1}, "s": {"q": 3, "t": 0, None: 4}}
     frame = spark.createDataFrame(leaves, "d string, s string, tokens long")
     for budget in (100, 5_000, 10**7):
         got = {(r.d, r.s): r.share for r in mixing.leaf_budgets(frame, ["d", "s"], weights, budget, 2).collect()}
         size = {(d, s): 2 * n for d, s, n in leaves if s != "t"}
-        weight = lambda level, value: weights[level].get(value, 1)
-        top = fill(budget, {d: (weight("d", d), sum(n for (x, _), n in size.items() if x == d)) for d in "abc"})
+        others = {d: sum(size[d, s] for s in "prs") for d in "abc"}
+        weight = lambda d, s: 3 if s == "q" else 4 * size[d, s] / others[d]
+        top = fill(budget, {d: (weights["d"].get(d, 1), sum(n for (x, _), n in size.items() if x == d)) for d in "abc"})
         want = {}
         for d in "abc":
-            want |= {(d, s): v for s, v in fill(top[d], {s: (weight("s", s), size[d, s]) for s in "pqrs"}).items()}
+            want |= {(d, s): v for s, v in fill(top[d], {s: (weight(d, s), size[d, s]) for s in "pqrs"}).items()}
         assert got.keys() == want.keys()
         assert all(abs(got[k] - want[k]) < 1e-6 * max(1, want[k]) for k in want)
 
 
+def test_unlisted_and_null_values_share_one_weight(spark):
+    langs = ["en"] * 3000 + ["de"] * 3000 + ["zh"] * 2000 + [None] * 1000
+    frame = spark.createDataFrame([(i, "w w", lang) for i, lang in enumerate(langs)], "doc_id long, text string, lang string")
+
+    def taken(weights):
+        rows = mixing.mix(frame, {"lang": F.col("lang")}, {"lang": weights}, share=0.2).groupBy("lang").count().collect()
+        return {r["lang"]: r["count"] for r in rows}
+
+    assert taken({"en": 0.6, "de": 0.3, None: 0.1}) == {"en": 1080, "de": 540, "zh": 120, None: 60}
+    assert taken({"en": 0.75, "de": 0.25}) == {"en": 1350, "de": 450}
+    assert taken({"en": 0.75, "unknown": 0.25}) == {"en": 1350, None: 450}
+
+
 def test_leaves_take_prefixes_of_seeded_epochs(spark):
     rng = random.Random(2)
     docs = [(i, "w " * rng.randrange(1, 9), "big" if i % 50 else "small", 7) for i in range(6000)]

@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from os.path import commonprefix
 from math import log
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm import words as w
 from logweave.llm.labels import labelled_sample
+from logweave.llm.tables import keep
 
 #: Letters that a digit or sign may stand for.
 SIGNS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
@@ -30,17 +32,17 @@ SIGNS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b",
 TRAINING_DOCUMENTS = 6000
 #: Features of the logistic model, at most.
 FEATURES = 5000
-#: Longer words are read as they stand: no disguise needs so many characters.
-_LONGEST = 200
-#: Plain words, the most frequent ones, that are known as such.
-_KNOWN_WORDS = 50_000
+#: Words that come at least twice and make up this share of all words are known as plain ones.
+KNOWN_SHARE = 2e-6
+#: Signs that may be pushed in between letters.
+SEPARATORS = ".-_*/\\()[]{}<>~^=#&:;,"
 #: Words spelled out letter by letter have at most this many letters.
 _SPELLED = 30
 
 _BYTES = np.arange(256)
 _SIGN = np.isin(_BYTES, [ord(c) for c in SIGNS])
 _LETTER = ((_BYTES >= 0x61) & (_BYTES <= 0x7A)) | (_BYTES >= 0x80)
-_PUSHED_IN = np.isin(_BYTES, [ord(c) for c in ".-_*"])
+_PUSHED_IN = np.isin(_BYTES, [ord(c) for c in SEPARATORS])
 
 
 @dataclass
@@ -81,15 +83,19 @@ class CharacterModel:
 
     def restore(self, word: str, doubled: bool = False) -> str:
         """The most likely letters behind a disguised word; repeated ones stay double if ``doubled``."""
-        paths = {"^^": (0.0, "")}
-        for letter, optional in _letters(_PUSHED.sub("", word.strip(_AROUND))):
+        paths, settled = {"^^": (0.0, "")}, []
+        for i, (letter, optional) in enumerate(_letters(_PUSHED.sub("", word.strip(_AROUND)))):
+            if i % 64 == 63:  # what all paths agree on is set aside, so that long words take linear time
+                same = commonprefix([text for _, text in paths.values()])
+                settled.append(same)
+                paths = {state: (cost, text[len(same) :]) for state, (cost, text) in paths.items()}
             optional = optional and not doubled
             if len(paths) == 1 and not optional and len(choice := SIGNS.get(letter, letter)) == 1:
                 ((state, (cost, text)),) = paths.items()  # without a choice, costs don't matter
                 paths = {state[1] + choice: (cost, text + choice)}
             else:
                 paths = self._step(paths, letter, optional)
-        return min((cost + self.cost(state, "$"), text) for state, (cost, text) in paths.items())[1]
+        return "".join(settled) + min((cost + self.cost(state, "$"), text) for state, (cost, text) in paths.items())[1]
 
     def restore_words(self, letters: str) -> list[str]:
         """The most likely words behind letters without boundaries."""
@@ -112,10 +118,14 @@ class CharacterModel:
         return found[::-1]
 
     def plain_words(self, word: str) -> list[str]:
-        """What a word, or a run of single letters, may hide; nothing for a known plain word."""
+        """What a word, or a run of single letters, may hide.
+
+        A known plain word hides nothing, unless what it would hide is a more frequent one.
+        """
         bare = word.strip(_AROUND)
         if bare in self.words:
-            return []
+            restored = self.restore(word)
+            return [restored] if self.words.get(restored, 0) > self.words[bare] else []
         parts = _PUSHED.split(bare)
         if len(parts) >= 4 and all(len(part) == 1 for part in parts):
             return self.restore_words("".join(parts))
@@ -123,8 +133,8 @@ class CharacterModel:
         return list({self.restore(word), as_written} - {bare})
 
 
-_AROUND = ".,;:?!\"'()*-_ "
-_PUSHED = re.compile(r"[.\-_*\s]+")
+_AROUND = SEPARATORS + "?!\"' "
+_PUSHED = re.compile(f"[{re.escape(SEPARATORS)}\\s]+")
 
 
 def _letters(text: str) -> list[tuple[str, bool]]:
@@ -134,12 +144,14 @@ def _letters(text: str) -> list[tuple[str, bool]]:
 
 def character_model(texts: DataFrame) -> CharacterModel:
     """Counts of the plain words of ``text`` and of three letters in a row in them."""
-    word = texts.select(F.explode(F.split(F.lower("text"), "[\\s.,;:?!]+")).alias("word")).where(F.col("word").rlike("^\\p{L}+$"))
+    words = texts.select(F.explode(F.split(F.lower("text"), "[\\s.,;:?!]+")).alias("word")).groupBy("word").count()
+    words = keep(words.where(F.col("word").rlike("^\\p{L}+$")), "plain_words")
     padded = F.concat(F.lit("^^"), "word", F.lit("$"))
-    known = word.groupBy("word").count().withColumn("padded", padded)
+    known = words.withColumn("padded", padded)
     grams = F.transform(F.sequence(F.lit(1), F.length("padded") - 2), lambda i: F.substring(F.col("padded"), i, F.lit(3)))
-    rows = known.where(F.length("word") <= _LONGEST).select(F.explode(grams).alias("gram"), "count").groupBy("gram").agg(F.sum("count"))
-    frequent = known.where("count > 1").orderBy(F.desc("count"), "word").limit(_KNOWN_WORDS).select("word", "count")
+    rows = known.select(F.explode(grams).alias("gram"), "count").groupBy("gram").agg(F.sum("count"))
+    total = words.agg(F.sum("count")).first()[0] or 0
+    frequent = words.where((F.col("count") > 1) & (F.col("count") >= KNOWN_SHARE * total))
     return CharacterModel(dict(map(tuple, rows.collect())), dict(map(tuple, frequent.collect())))
 
 
@@ -156,16 +168,17 @@ def disguised_words(data: np.ndarray, words: w.Words) -> list[tuple[int, str]]:
     odd = signs[:n] | (letter[:n] & same[:n]) | (letter[:n] & apart[1 : n + 1] & letter[2 : n + 2])
     total, letters = np.append(0, np.cumsum(odd)), np.append(0, np.cumsum(letter[:n]))
     text = words.text_index()
-    length = words.ends - words.starts
     inside = lambda sums: sums[words.ends] > sums[words.starts]
-    likely = np.flatnonzero(inside(total) & inside(letters) & (length <= _LONGEST))
+    likely = np.flatnonzero(inside(total) & inside(letters))
     likely = likely[np.unique(w.mix(words.hashes[likely]) + text[likely].astype(np.uint64), return_index=True)[1]]
     found = [(int(text[i]), data[words.starts[i] : words.ends[i]].tobytes().decode()) for i in likely]
-    single = np.concatenate([[False], (length == 1) & (letter | np.append(signs, [False] * 2))[words.starts], [False]])
+    characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+    one = characters[words.ends] - characters[words.starts] == 1
+    single = np.concatenate([[False], one & (letter | np.append(signs, [False] * 2))[words.starts], [False]])
     for a, b in zip(np.flatnonzero(single[1:] & ~single[:-1]), np.flatnonzero(~single[1:] & single[:-1])):
         for i, j in _within(text, int(a), int(b)):
             if 4 <= j - i:
-                found.append((int(text[i]), " ".join(data[words.starts[i:j]].tobytes().decode())))
+                found.append((int(text[i]), " ".join(data[words.starts[i] : words.ends[j - 1]].tobytes().decode().split())))
     return found
 
 
@@ -246,13 +259,12 @@ def _places(known: np.ndarray, found: np.ndarray) -> np.ndarray:
     return place[known[place] == found].astype(np.int32)
 
 
-def train(sample: DataFrame, steps: int = 1000, rate: float = 0.5, penalty: float = 1e-3) -> ToxicityModel:
+def train(sample: DataFrame, characters: CharacterModel, steps: int = 1000, rate: float = 0.5, penalty: float = 1e-3) -> ToxicityModel:
     """Fit the model to ``text, label``, a sample that fits one machine.
 
     Features that at least two texts hold, most of them toxic, take part.  The logistic model
     then tells those that mark toxicity from those that merely stand beside them.
     """
-    characters = character_model(sample)
     rows = sample.select("label", F.arrow_udf(_feature_sets(characters), "binary")(F.coalesce("text", F.lit(""))).alias("found")).toArrow()
     labels = rows["label"].to_numpy().astype(float)
     sets = [np.frombuffer(x, np.uint64) for x in rows["found"].to_pylist()]
@@ -292,8 +304,11 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, held_out: Column, most: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """A model of ``labels.toxic`` from at most ``most`` documents that are not ``held_out``."""
-    return train(labelled_sample(documents, labels, "toxic", held_out, most))
+    """A model of ``labels.toxic`` from documents that are not ``held_out``.
+
+    The character model counts all of them, the logistic model at most ``most`` labelled ones.
+    """
+    return train(labelled_sample(documents, labels, "toxic", held_out, most), character_model(documents.where(~held_out)))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:

@@ -60,6 +60,25 @@ def test_toxicity_sees_through_disguise(spark):
     assert [r.doc_id for r in toxicity.drop_toxic(hidden, model).collect()] == [6, 7]
 
 
+def test_toxicity_reads_long_accented_and_separated_disguises(spark):
+    # Made-up documents: mild insults mark toxic ones, and one disguise is itself common in them.
+    rng = random.Random(4)
+    docs, labels = [], []
+    for i in range(600):
+        text = [rng.choice(["tamo", "reli", "sunek", "motali", "ekré"]) for _ in range(20)]
+        if i % 3 == 0:
+            text[i % 20] = "vvilefool" if i % 60 == 0 else rng.choice(["vilefool", "grúbhead"])
+        docs.append((i, " ".join(text)))
+        labels.append((i, 1, int(i % 3 == 0)))
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    model = toxicity.fit_toxicity(frame, spark.createDataFrame(labels, LABELS), F.lit(False))
+    assert "vvilefool" in model.characters.words and model.characters.plain_words("vvilefool") == ["vilefool"]
+    long = "-".join("tamoreli" * 40 + "vilefool" + "sunek" * 40)
+    hidden = ["tamo g r ú b h e a d reli", "v/i/l/e/f/o/o/l tamo", "tamo v(i)le(f)ool", long, "tamo grúb[h]ead", "tamo r e l i", "reli/tamo", "x" * 300_000, "1l" * 100_000]
+    hidden = spark.createDataFrame(list(enumerate(hidden)), "doc_id long, text string")
+    assert [r.doc_id for r in toxicity.drop_toxic(hidden, model).collect()] == [5, 6, 7, 8]
+
+
 def test_without_labels_or_documents(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     none = spark.createDataFrame([], LABELS)

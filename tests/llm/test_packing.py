@@ -78,3 +78,27 @@ def test_sequences_join_the_ids_of_their_pieces(spark):
     rows = packing.sequences(packed).collect()
     assert all(len(r.ids) == 4 * r.length <= 64 for r in rows)
     assert sum(r.ids.count(b"\0\0\0\0") for r in rows) >= 50
+
+
+def test_each_word_is_encoded_once(monkeypatch):
+    # Made-up words in many texts, in any case and with stops behind; a few more words than are remembered.
+    rng = random.Random(6)
+    known = ["".join(rng.choice("aeioubdkst") for _ in range(rng.randrange(2, 9))) for _ in range(300)]
+    dressed = lambda word: rng.choice([word, word.title(), word.upper()]) + rng.choice(["", ",", ".", "?"])
+    texts = [" ".join(dressed(rng.choice(known)) for _ in range(200)) for _ in range(100)]
+    tokens, plain, encoded = packing.WordTokens(TOKENIZER), Tokenizer.from_file(TOKENIZER), []
+    encode_word = tokens._encode_word
+    monkeypatch.setattr(tokens, "_encode_word", lambda word: encoded.append(word) or encode_word(word))
+
+    def check_ids(texts):
+        data = np.frombuffer("".join(texts).encode(), np.uint8)
+        ids, bounds = tokens.encode(data, np.cumsum([0, *map(len, texts)]))
+        for text, i, j in zip(texts, bounds[:-1], bounds[1:]):
+            assert ids[i:j].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+    check_ids(texts[:50])
+    check_ids(texts[50:])
+    assert len(encoded) <= len(set(known)) + 4
+    monkeypatch.setattr(packing, "REMEMBERED", 100)
+    check_ids(texts[:50])
+    assert len(encoded) > len(set(known)) + 4

@@ -102,6 +102,27 @@ def test_crowded_groups_are_compared_in_blocks(spark, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(g[0] for g in classes(docs))
 
 
+def test_every_link_counts(spark, monkeypatch):
+    # Made-up texts: families of variants of which some are similar to each other and some only to
+    # their original, with copies.
+    rng = random.Random(11)
+    fresh = lambda n: [f"w{rng.getrandbits(60)}" for _ in range(n)]
+    texts = []
+    for size in (90, 40, 6):
+        original = fresh(100)
+        texts += [original, original] + [changed(original, rng.sample(range(100), rng.randrange(1, 4))) for _ in range(size)]
+    docs = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    sets = {text: ngrams(text) for _, text in docs}
+    want = {x: sum(x != y and len(a & b) >= 0.8 * len(a | b) for y, b in sets.items()) for x, a in sets.items()}
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    for block, part, columns in ((1000, 250, 1 << 14), (30, 7, 50)):
+        monkeypatch.setattr(near_duplicates, "BLOCK", block)
+        monkeypatch.setattr(near_duplicates, "PART", part)
+        monkeypatch.setattr(near_duplicates, "COLUMNS", columns)
+        got = near_duplicates.similarity_classes(frame).collect()
+        assert {r.doc_id: r.n_links for r in got} == {i: want[text] for i, text in docs}
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.similarity_classes(none).count() == 0

@@ -86,3 +86,14 @@ def test_without_labels_or_documents(spark):
         model = fit(docs, none, F.lit(False))
         assert 0 <= docs.select(score(F.col("text"), model)).first()[0] <= 1
         assert docs.limit(0).select(score(F.col("text"), model)).count() == 0
+
+
+def test_only_features_that_mark_toxic_texts_are_fetched(spark, monkeypatch):
+    # Made-up texts with many words of their own, and one word that marks the toxic ones.
+    texts = [(" ".join(f"w{i}x{j}" for j in range(300)) + (" fool" if i % 2 else " fine"), i % 2) for i in range(40)]
+    sample = spark.createDataFrame(texts, "text string, label int")
+    fetched, to_arrow = [], type(sample).toArrow
+    monkeypatch.setattr(type(sample), "toArrow", lambda self: fetched.append(to_arrow(self)) or fetched[-1])
+    model = toxicity.train(sample, toxicity.CharacterModel({}, {}))
+    assert len(model.known)
+    assert sum(x.nbytes for x in fetched) < 100_000  # all features take 300,000 and more

@@ -151,11 +151,12 @@ def running_count(df: DataFrame, keys: list[str], order: list[Column], order_val
     if sample is not None and not keys_in:
         sample = (_keyed(sample[0], [])[0], sample[1])
     chunked, hot = with_chunks(df, keys, order_value, rows_per_chunk, sample=sample)
-    parts, window_cols = _layout(chunked, keys, hot)
-    numbered = parts.withColumn("_rn", F.row_number().over(Window.partitionBy(*window_cols).orderBy(*order)))
+    window_cols = keys if hot is None else _partition_cols(keys)
+    numbered = chunked.withColumn("_rn", F.row_number().over(Window.partitionBy(*window_cols).orderBy(*order)))
     if hot is None:
         return numbered.withColumn(name, F.col("_rn").cast("long")).drop("_rn", CHUNK, *_extra(keys, keys_in))
-    sizes = parts.where(F.col(CHUNK) > 0).groupBy(*_partition_cols(keys)).agg(F.count(F.lit(1)).alias("_size"))
+    # Sizes are a job of their own: rows are counted where they are read, and only the counts are shuffled.
+    sizes = chunked.where(F.col(CHUNK) > 0).groupBy(*_partition_cols(keys)).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     base = freeze(sizes.select(*_partition_cols(keys),
                                F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_base")))

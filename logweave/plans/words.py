@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from logweave.functions.numbers import bytes_to_long, long_to_bytes, utf8_bytes, utf8_text
 from logweave.functions.text import explode_words
 from logweave.operators.ordered import running_count
+from logweave.operators.sizing import freeze
 from logweave.session import job_dir
 from logweave.sinks.logs import write_and_read
 from logweave.sources.logs import read_log
@@ -43,20 +44,30 @@ COUNT_LOG_PARTITIONS = 12   # partitions of the log of running counts
 HOT_WORD_SAMPLE = 0.02  # share of lines tokenized to find frequent words before numbering
 
 
+def sampled_words(log: DataFrame, fraction: float = HOT_WORD_SAMPLE) -> tuple[DataFrame, float]:
+    """Words of a random share of the lines, and that share, for planning how frequent keys are split.
+
+    The chosen lines are kept, so that all planning together reads the log once.
+    """
+    lines = freeze(log.select("value", "timestamp", "offset").sample(fraction=fraction, seed=17))
+    return explode_words(lines, "value", ["timestamp", "offset"], lower=True), fraction
+
+
 def running_word_counts(log: DataFrame, rows_per_chunk: int = 2_000_000,
-                        sample_fraction: float | None = HOT_WORD_SAMPLE, by_arrival: bool = False) -> DataFrame:
+                        sample_fraction: float | None = HOT_WORD_SAMPLE, by_arrival: bool = False,
+                        sample: tuple[DataFrame, float] | None = None) -> DataFrame:
     """For every occurrence, the word's count so far: word, count, partition, offset, position.
 
     Frequent words are found from a sample of lines (tokenizing 2% instead of
     everything twice); the sample only decides how the numbering is split, and
-    every occurrence is counted.  Occurrences are numbered by time, or with
-    ``by_arrival`` by their place in the log.
+    every occurrence is counted.  ``sample`` gives one that :func:`sampled_words`
+    has already taken.  Occurrences are numbered by time, or with ``by_arrival``
+    by their place in the log.
     """
     order, value = (ARRIVAL_ORDER, F.col("offset")) if by_arrival else (OCCURRENCE_ORDER, F.unix_micros("timestamp"))
     occ = word_occurrences(log, lower=True)
-    sample = None
-    if sample_fraction is not None and sample_fraction < 1.0:
-        sample = (word_occurrences(log.sample(fraction=sample_fraction, seed=17), lower=True), sample_fraction)
+    if sample is None and sample_fraction is not None and sample_fraction < 1.0:
+        sample = sampled_words(log, sample_fraction)
     counted = running_count(
         occ, ["word"], [F.col(c) for c in order], value,
         name="count", rows_per_chunk=rows_per_chunk, sample=sample)
@@ -88,21 +99,23 @@ def word_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(updates, job_dir(spark, "word_count_updates"))
 
 
-def word_count_log(spark: SparkSession, data_dir: str, partitions: int = COUNT_LOG_PARTITIONS) -> DataFrame:
+def word_count_log(spark: SparkSession, data_dir: str, partitions: int = COUNT_LOG_PARTITIONS,
+                   rows_per_chunk: int = 2_000_000) -> DataFrame:
     """Every running word count as a byte record: the word's UTF-8 text and an 8-byte count.
 
     Words are hashed to partitions.  Offsets follow the order of arrival, so a word's last
     record holds its total.
     """
-    out_dir = job_dir(spark, "word_count_log")
-    counts = write_and_read(running_word_counts(text_log(spark, data_dir), by_arrival=True), f"{out_dir}/counts")
+    log = text_log(spark, data_dir)
+    words, share = sample = sampled_words(log)
+    slot = F.pmod(F.xxhash64("word"), F.lit(partitions)).cast("int")
+    counts = running_word_counts(log, rows_per_chunk, by_arrival=True, sample=sample)
     placed = running_count(
-        counts.withColumn("slot", F.pmod(F.xxhash64("word"), F.lit(partitions)).cast("int")), ["slot"],
-        [F.col(c) for c in [*ARRIVAL_ORDER, "count"]], F.col("offset"), name="place")
+        counts.withColumn("slot", slot), ["slot"], [F.col(c) for c in [*ARRIVAL_ORDER, "count"]], F.col("offset"),
+        name="place", rows_per_chunk=rows_per_chunk, sample=(words.withColumn("slot", slot), share))
     records = placed.select(utf8_bytes(F.col("word")).alias("key"), long_to_bytes(F.col("count")).alias("value"),
                             F.col("slot").alias("partition"), (F.col("place") - 1).alias("offset"))
-    records.write.partitionBy("partition").parquet(f"{out_dir}/log")
-    return spark.read.parquet(f"{out_dir}/log").select("key", "value", "partition", "offset")
+    return write_and_read(records, job_dir(spark, "word_count_log"), ["partition"])
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:

word_count_updates: lower-case and strip each line once

Symptom: word_count_updates spent about half of its time splitting lines into words, and did so again in each pass over the log.
Evidence: the plan held lower() four times and the pattern for trailing separators twice for every line, as the rules of splitting refer to them several times.
Fix: both texts are columns of their own before lines are split, so each is computed once a line; line_split, word_count_totals and the other word jobs share this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1310 -> 1030 s, shuffle 2.03 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 2.41 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6906 -> 5226 s, shuffle 12.40 -> 12.28 GB, spill 0.08 -> 0.08 GB, read 20.04 -> 14.96 GB, longest task 53 -> 40 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1276 -> 1032 s, shuffle 2.03 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 2.41 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -25,7 +25,14 @@ def split_words(text: Column) -> Column:
     made only of separators gives no tokens; a leading separator gives an empty
     first token.
     """
-    stripped = F.regexp_replace(text, TRAILING_SEPARATORS, "")
+    return _split_stripped(text, _strip_end(text))
+
+
+def _strip_end(text: Column) -> Column:
+    return F.regexp_replace(text, TRAILING_SEPARATORS, "")
+
+
+def _split_stripped(text: Column, stripped: Column) -> Column:
     return (
         F.when(text.isNull(), F.lit(None).cast("array<string>"))
         .when(text == "", F.array(F.lit("")))
@@ -41,10 +48,16 @@ def lower_words(text: Column) -> Column:
 
 def explode_words(df: DataFrame, text: str | Column, keep: list[str], word: str = "word",
                   position: str = "position", lower: bool = False) -> DataFrame:
-    """One row per token with its 0-based position; columns in ``keep`` are carried along."""
+    """One row per token with its 0-based position; columns in ``keep`` are carried along.
+
+    The lower-cased and the stripped text are columns of their own: the rules of
+    splitting use them several times, and each is computed once a row.
+    """
     col = F.col(text) if isinstance(text, str) else text
     if lower:
         col = lower_words(col)
-    return df.select(*keep, F.posexplode(split_words(col)).alias(position, word)).select(
+    lines = df.select(*keep, col.alias("_text")).withColumn("_stripped", _strip_end(F.col("_text")))
+    tokens = _split_stripped(F.col("_text"), F.col("_stripped"))
+    return lines.select(*keep, F.posexplode(tokens).alias(position, word)).select(
         *keep, F.col(word), F.col(position).cast("int").alias(position)
     )

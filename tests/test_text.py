@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from logweave.functions.text import split_words
+from logweave.functions.text import explode_words, split_words
 from logweave.plans.words import running_word_counts, word_totals
 
 
@@ -74,3 +74,18 @@ def test_full_unicode_lower_case(spark):
     log = _log(spark, [(None, "İx", 0, 0, 0)])
     # "İ" lower-cases to "i" plus a combining dot, which is a separator.
     assert sorted(map(tuple, word_totals(log).collect())) == [("i", 1), ("x", 1)]
+
+
+def test_words_of_a_table_follow_the_same_rules(spark):
+    values = ["", None, " ...", "-The İ", "Dog, the end.", "a  b", "Straße 9!"]
+    lines = spark.createDataFrame(list(enumerate(values * 2)), "line int, v string")
+    words = explode_words(lines, "v", ["line"], lower=True).orderBy("line", "position").collect()
+    tokens = lines.select("line", split_words(F.lower("v")).alias("t")).orderBy("line").collect()
+    assert [(r["line"], r["position"], r["word"]) for r in words] == \
+        [(r["line"], i, word) for r in tokens for i, word in enumerate(r["t"] or [])]
+
+
+def test_a_line_is_lowered_and_stripped_once(spark, data_root):
+    log = spark.read.parquet(f"{data_root}/sf0.001/text_log.parquet")
+    plan = explode_words(log, "value", ["offset"], lower=True)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("lower(") == 1 and plan.count("regexp_replace(") == 1

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.text import explode_words
-from logweave.plans.words import running_word_counts
-from logweave.session import job_dir, path_exists, write_text
+from logweave.plans.words import running_word_counts, word_totals
+from logweave.session import job_dir, list_dirs, path_exists, write_text
 from logweave.sinks import keyed
 from logweave.sources.logs import read_log_stream
 from logweave.streaming.runs import run_available, use_rocksdb_state
@@ -49,21 +49,21 @@ def count_updates(spark: SparkSession, source: str, output: str, checkpoint: str
                   max_files_per_trigger: int | None = None) -> None:
     """One run of the per-occurrence running count stream, appending updates to ``output``.
 
-    A first stream numbers the occurrences within each micro-batch with the batch running count (frequent
-    words are split into chunks) and sums them up to one increment for each word.  A second
-    stream adds the increments to the words' totals in the state store and so continues the numbers.  A
-    batch thus costs in proportion to its own words, however many earlier batches held.
+    A first stream keeps the lines of each micro-batch and sums their words up to one increment for each
+    word.  A second stream adds the increments to the words' totals in the state store.  The occurrences of
+    each micro-batch are then numbered with the batch running count (frequent words are split into chunks),
+    from the totals before it on, and written once.  A batch thus costs in proportion to its own words,
+    however many earlier batches held.
     """
     work = output + "_work"
 
-    def number(batch: DataFrame, batch_id: int) -> None:
-        counted = running_word_counts(batch, by_arrival=True)
-        written = f"{work}/numbered/{SLICE}={batch_id}"
-        counted.select("word", "count", "partition", "offset", "position").write.mode("overwrite").parquet(written)
-        sums = spark.read.parquet(written).groupBy("word").agg(F.max("count").alias("n"))
+    def collect(batch: DataFrame, batch_id: int) -> None:
+        kept = f"{work}/lines/{batch_id}"
+        batch.write.mode("overwrite").parquet(kept)
+        sums = word_totals(spark.read.parquet(kept)).withColumnRenamed("count", "n")
         sums.withColumn(SLICE, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{work}/increments/{batch_id}")
 
-    run_available(read_log_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(number),
+    run_available(read_log_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(collect),
                   f"{checkpoint}/numbers")
     if not path_exists(spark, f"{work}/increments"):
         return
@@ -87,8 +87,15 @@ def count_updates(spark: SparkSession, source: str, output: str, checkpoint: str
         later = Window.partitionBy("word").orderBy(F.col(SLICE).desc())   # one row for each word and slice
         base = added.withColumn("since", F.sum("n").over(later)).join(batch, "word").select(
             "word", SLICE, (F.col("total") - F.col("since")).alias("base"))
-        numbered = spark.read.parquet(f"{work}/numbered").where(F.col(SLICE).between(before + 1, through))
-        updates = numbered.withColumn(SLICE, F.col(SLICE).cast("long")).join(base, ["word", SLICE])
+        bases = f"{work}/bases/{batch_id}"
+        base.write.mode("overwrite").partitionBy(SLICE).parquet(bases)
+        for name in list_dirs(spark, bases):     # a folder for each slice with words
+            number(name.removeprefix(f"{SLICE}="), spark.read.parquet(f"{bases}/{name}"))
+
+    def number(batch_id: str, base: DataFrame) -> None:
+        """Write the updates of one micro-batch; ``base`` has the total of each of its words before it."""
+        counted = running_word_counts(spark.read.parquet(f"{work}/lines/{batch_id}"), by_arrival=True)
+        updates = counted.join(base, "word")     # both lie by word, so only ``base`` moves unless words are split
         updates.select("word", (F.col("count") + F.col("base")).alias("count"), "partition", "offset", "position").write.mode(
             "overwrite").parquet(f"{output}/{keyed.BATCH}={batch_id}")
 

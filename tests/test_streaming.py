@@ -1,16 +1,18 @@
 """Streams equal their batch jobs across several input files and restarts."""
 
+import datetime as dt
 import os
 import time
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logweave.plans.orders import order_changes, order_table
 from logweave.plans.words import running_word_counts, word_totals
-from logweave.sources.logs import read_log
+from logweave.sources.logs import LOG_SCHEMA, read_log
 from logweave.plans.telemetry import device_measure_pairs
 from logweave.streaming import device_join
 from logweave.sinks.streams import read_stream
@@ -103,6 +105,24 @@ def test_running_count_stream_takes_many_small_batches_at_once(spark, data_root,
     assert got == want
 
 
+def test_running_count_stream_writes_odd_lines_once(spark, tmp_path):
+    # Made-up lines: common words, missing, empty and blank values, null keys, and records delivered twice.
+    values = ["the cat", "The dog, the end.", "", None, " ...", "-the İ"]
+    start = dt.datetime(2025, 3, 1)
+    rows = [(f"k{i}" if i % 4 else None, values[i % 6], "lines", 0, i, start) for i in range(120)]
+    source, out = str(tmp_path / "source"), str(tmp_path / "updates")
+    arrived = []
+    for part in (rows[:50] + rows[:5], rows[50:] + rows[50:60]):
+        spark.createDataFrame(part, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        arrived += part
+        count_updates(spark, source, out, str(tmp_path / "cp"))
+    got = sorted(map(tuple, read_updates(spark, out).collect()))
+    log = spark.createDataFrame(arrived, LOG_SCHEMA)
+    assert got == sorted(map(tuple, running_word_counts(log, by_arrival=True).collect()))
+    written = [f for f in tmp_path.rglob("*.parquet") if f.is_file() and "position" in pq.read_schema(f).names]
+    assert written and all(f.is_relative_to(out) for f in written)
+
+
 def test_sync_stream_equals_batch_sync(spark, data_root):
     from logweave.plans.telemetry import telemetry_table_sync
     from logweave.streaming.table_sync import telemetry_sync_stream
@@ -114,8 +134,6 @@ def test_sync_stream_equals_batch_sync(spark, data_root):
 
 
 def test_join_stream_emits_unmatched_reports_at_the_end_of_input(spark, tmp_path):
-    import datetime as dt
-
     # Made-up reports and measurements; the last report has no measurement in its window.
     t = dt.datetime(2025, 3, 31, 22, 0)
     device = spark.createDataFrame(
